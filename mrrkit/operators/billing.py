@@ -67,6 +67,7 @@ def resolved_line_pricing(lines: DataFrame, prices: DataFrame) -> DataFrame:
         F.col("recurring_interval_count").alias("lp_interval_count"),
         F.when(F.col("product.livemode"), F.col("product.product_id")).alias("product_id"),
         F.when(F.col("product.livemode"), F.col("product.name")).alias("product_name"),
+        F.coalesce(F.col("product.livemode"), F.lit(False)).alias("lp_live_product"),
     )
     live_plan = F.col("plan").isNotNull() & F.coalesce(F.col("plan.livemode"), F.lit(False))
     joined = lines.join(price, lines["price_id"] == price["lp_price_id"], "left")
@@ -77,9 +78,9 @@ def resolved_line_pricing(lines: DataFrame, prices: DataFrame) -> DataFrame:
                                                          F.when(live_plan, F.col("plan.interval"))))
             .withColumn("interval_count", F.coalesce(F.col("lp_interval_count"),
                                                      F.when(live_plan, F.col("plan.interval_count"))))
-            .withColumn("product_type", F.when(F.col("product_id").isNotNull(),
+            .withColumn("product_type", F.when(F.coalesce(F.col("lp_live_product"), F.lit(False)),
                                                product_type(F.col("product_name"))))
-            .drop("lp_price_id", "lp_unit_amount", "lp_interval", "lp_interval_count"))
+            .drop("lp_price_id", "lp_unit_amount", "lp_interval", "lp_interval_count", "lp_live_product"))
 
 
 def invoice_coupons(invoices: DataFrame, coupons: DataFrame) -> DataFrame:

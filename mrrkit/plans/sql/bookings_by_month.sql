@@ -1,0 +1,6 @@
+WITH {{contracted}}
+SELECT CAST(date_trunc('month', o.close_date) AS DATE) AS month, o.type,
+       COUNT(DISTINCT o.opportunity_id) AS deals, COUNT(*) AS lines, SUM(l.total_price) AS bookings
+FROM won o JOIN opportunity_lines l ON l.opportunity_id = o.opportunity_id
+WHERE o.close_date IS NOT NULL
+GROUP BY 1, 2

@@ -1,0 +1,4 @@
+WITH {{periods}}, {{billing}}
+SELECT s.subscription_id, s.month_of, s.mrr, p.first_contracted_date, p.last_contracted_date
+FROM self_serve s JOIN periods p ON p.subscription_id = s.subscription_id
+ AND p.first_contracted_date <= s.month_of AND s.month_of <= p.last_contracted_date

@@ -1,0 +1,4 @@
+WITH {{contracted}}
+SELECT account_id, account_name, opportunity_id, opportunity_name, contract_id, subscription_id, line_id,
+       product_type, line_mrr, effective_date, end_date
+FROM cl

@@ -1,0 +1,2 @@
+WITH {{contracted}}
+SELECT account_id, account_name, product_type, month FROM grid

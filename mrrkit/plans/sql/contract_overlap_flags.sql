@@ -1,0 +1,13 @@
+WITH {{periods}}, {{billing}},
+flags AS (
+  SELECT b.line_id, b.invoice_id, b.subscription_id, b.period_start, b.period_end,
+         COALESCE(p.subscription_id IS NOT NULL
+                  AND CAST(timezone('UTC', b.period_start) AS DATE) < p.last_contracted_date + 3
+                  AND CAST(timezone('UTC', b.period_end) AS DATE) > p.first_contracted_date - 3, false) AS is_contracted,
+         p.first_contracted_date, p.last_contracted_date
+  FROM billing_lines b LEFT JOIN periods p ON p.subscription_id = b.subscription_id
+)
+SELECT line_id, invoice_id, subscription_id, period_start, period_end, is_contracted,
+       CASE WHEN is_contracted THEN first_contracted_date END AS first_contracted_date,
+       CASE WHEN is_contracted THEN last_contracted_date END AS last_contracted_date
+FROM flags

@@ -1,0 +1,2 @@
+WITH {{contracted}}
+SELECT * FROM summary

@@ -1,0 +1,2 @@
+WITH {{contracted}}
+SELECT * FROM contracted ORDER BY account_name, product_type, month_of

@@ -1,0 +1,5 @@
+WITH {{contracted}}
+SELECT account_name, product_type, strftime(month, '%Y-%m-01') AS month_of,
+       CASE WHEN is_active THEN COALESCE(product_mrr, 0.0) ELSE 0.0 END AS mrr, account_id, contract_id,
+       subscription_id, opportunity_id, opportunity_name
+FROM winners

@@ -1,0 +1,5 @@
+WITH {{contracted}}
+SELECT account_id, account_name, product_type, strftime(month, '%Y-%m-01') AS month_of,
+       COALESCE(SUM(CASE WHEN is_active THEN product_mrr END), 0.0) AS mrr,
+       COUNT(CASE WHEN is_active THEN 1 END) AS contracts
+FROM cand GROUP BY account_id, account_name, product_type, month

@@ -1,0 +1,4 @@
+WITH {{periods}}, {{billing}}
+SELECT coupon_id, COUNT(*) AS lines, SUM(amount) AS gross_amount, SUM(net_amount) AS net_amount,
+       SUM(amount) - SUM(net_amount) AS discount_amount
+FROM line_mrr WHERE coupon_id IS NOT NULL GROUP BY coupon_id

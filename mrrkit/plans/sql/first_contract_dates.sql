@@ -1,0 +1,4 @@
+WITH {{contracted}}
+SELECT account_id, account_name, product_type, first_effective_date,
+       CAST(date_trunc('month', first_effective_date) AS DATE) AS first_month
+FROM combos

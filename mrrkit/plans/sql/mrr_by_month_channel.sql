@@ -1,0 +1,4 @@
+WITH {{periods}}, {{billing}}, {{contracted}}
+SELECT CAST(month_of AS DATE) AS month, 'contracted' AS channel, SUM(mrr) AS mrr FROM contracted GROUP BY 1
+UNION ALL
+SELECT CAST(date_trunc('month', month_of) AS DATE), 'self_serve', SUM(mrr) FROM self_serve GROUP BY 1

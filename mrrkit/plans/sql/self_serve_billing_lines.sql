@@ -1,0 +1,5 @@
+WITH {{periods}}, {{billing}}
+SELECT account_id, customer_id, subscription_id, invoice_id, line_id, amount, period_start, period_end,
+       unit_amount, recurring_interval, interval_count, product_name, product_type, coupon_id, percent_off,
+       amount_off, invoice_total
+FROM billing_lines

@@ -1,0 +1,2 @@
+WITH {{periods}}, {{billing}}
+SELECT account_id, customer_id, subscription_id, product_type, product_name, month_of, mrr FROM self_serve

@@ -1,0 +1,4 @@
+WITH {{periods}}, {{billing}}
+SELECT CAST(date_trunc('month', month_of) AS DATE) AS month, recurring_interval, interval_count,
+       SUM(mrr) AS mrr, COUNT(DISTINCT subscription_id) AS subscriptions
+FROM self_serve GROUP BY 1, 2, 3

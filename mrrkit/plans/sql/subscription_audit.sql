@@ -1,0 +1,14 @@
+WITH {{periods}}, {{billing}},
+links AS (SELECT DISTINCT subscription_id FROM crm_subscription_links WHERE subscription_id IS NOT NULL)
+SELECT acc.account_name, cus.customer_name, ss.customer_id, ss.subscription_id, ss.product_type, ss.product_name,
+       MAX(ss.mrr) AS max_mrr, MIN(ss.month_of) AS min_month, MAX(ss.month_of) AS max_month,
+       l.subscription_id AS crm_subscription_id,
+       'https://crm.example/lightning/r/Account/' || acc.account_id || '/related/Contracts/view' AS account_url
+FROM self_serve ss
+LEFT JOIN crm_accounts acc ON acc.account_id = ss.account_id
+LEFT JOIN billing_customers cus ON cus.customer_id = ss.customer_id
+LEFT JOIN links l ON l.subscription_id = ss.subscription_id
+WHERE ss.month_of >= DATE '2020-01-01'
+GROUP BY acc.account_name, cus.customer_name, ss.customer_id, ss.subscription_id, ss.product_type,
+         ss.product_name, l.subscription_id, acc.account_id
+ORDER BY max_mrr DESC

@@ -1,0 +1,6 @@
+WITH {{periods}}, {{billing}},
+m AS (SELECT subscription_id, CAST(date_trunc('month', month_of) AS DATE) AS month, SUM(mrr) AS mrr
+      FROM self_serve WHERE subscription_id IS NOT NULL GROUP BY 1, 2)
+SELECT subscription_id, MIN(month) AS first_month, MAX(month) AS last_month, COUNT(*) AS months_billed,
+       MAX(mrr) AS peak_month_mrr, SUM(mrr) AS total_mrr
+FROM m GROUP BY subscription_id

@@ -1,0 +1,5 @@
+WITH {{periods}}, {{billing}}
+SELECT subscription_id, customer_id, SUM(mrr) AS total_mrr,
+       COUNT(DISTINCT date_trunc('month', month_of)) AS months,
+       CAST(MAX(date_trunc('month', month_of)) AS DATE) AS last_month
+FROM self_serve WHERE account_id IS NULL GROUP BY 1, 2

@@ -1,0 +1,4 @@
+WITH {{contracted}}
+SELECT contract_id, account_id, opportunity_id, subscription_id, status, contract_effective_date, start_date,
+       contract_term, is_deleted
+FROM vc
