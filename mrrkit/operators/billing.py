@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mrrkit.functions.products import product_type
@@ -114,12 +114,17 @@ def self_serve_billing_lines(invoice_lines: DataFrame, invoices: DataFrame,
 
     The invoice-level context (countable invoice x current version x external
     customer x CRM account x live coupon) is assembled first, at invoice grain;
-    the much larger line table then joins it once on ``invoice_id``. The
-    invoice total is a pre-aggregated sum per invoice joined back on the same
-    key, so both steps reuse the ``invoice_id`` partitioning and a very large
-    invoice is summed map-side instead of in one task. Fan-out from two
-    current versions, two coupons or two accounts multiplies rows and inflates
-    the total, by definition of the revenue rules. The line's currency is
+    the much larger line table then joins it once on ``invoice_id``.
+
+    Every line of an invoice pairs with every context row of that invoice, so
+    the invoice total over the joined rows is (context rows of the invoice) x
+    (sum of the invoice's line amounts). Both factors are computed before the
+    line join: the context count is a window over the few context rows of one
+    invoice, and the line sum is a partial (map-side) aggregate of the line
+    table. The big join is therefore never re-run or regrouped for the total,
+    and one invoice with very many lines is summed in parallel. Fan-out from
+    two current versions, two coupons or two accounts multiplies rows and
+    inflates the total, as the revenue rules define. The line's currency is
     carried as an extra column for currency conversion.
     """
     inv = countable_invoices(invoices)
@@ -136,16 +141,20 @@ def self_serve_billing_lines(invoice_lines: DataFrame, invoices: DataFrame,
                .drop("v_subscription_id", "x_customer_id", "a_subscription_id"))
     cpn = invoice_coupons(inv, coupons).withColumnRenamed("invoice_id", "c_invoice_id")
     context = (context.join(cpn, F.col("invoice_id") == F.col("c_invoice_id"), "left")
-               .drop("c_invoice_id"))
+               .drop("c_invoice_id")
+               .withColumn("_fanout", F.count(F.lit(1)).over(Window.partitionBy("invoice_id"))))
+
+    charges = subscription_lines(invoice_lines)
+    line_sums = (charges.groupBy(F.col("invoice_id").alias("s_invoice_id"))
+                 .agg(F.sum("amount").alias("_line_sum")))
+    context = (context.join(line_sums, F.col("invoice_id") == F.col("s_invoice_id"), "inner")
+               .withColumn("invoice_total", F.col("_fanout") * F.col("_line_sum"))
+               .drop("s_invoice_id", "_fanout", "_line_sum"))
 
     lines = resolved_line_pricing(
-        subscription_lines(invoice_lines).select(
+        charges.select(
             F.col("invoice_id").alias("l_invoice_id"), "line_id", "amount", "currency", "price_id",
             "plan", "period_start", "period_end"),
         prices)
     joined = lines.join(context, F.col("l_invoice_id") == F.col("invoice_id"), "inner").drop("l_invoice_id")
-    totals = (joined.groupBy(F.col("invoice_id").alias("t_invoice_id"))
-              .agg(F.sum("amount").alias("invoice_total")))
-    with_total = (joined.join(totals, F.col("invoice_id") == F.col("t_invoice_id"), "inner")
-                  .drop("t_invoice_id"))
-    return with_total.select(*BILLING_LINE_COLUMNS, "currency")
+    return joined.select(*BILLING_LINE_COLUMNS, "currency")

@@ -124,32 +124,39 @@ def _dense_account_months(account_mrr: DataFrame) -> DataFrame:
     """Account totals with an explicit previous-month value (absent = 0).
 
     Each row also emits a zero-valued 'next month' row, so the month after an
-    account's last month (where it churns) exists without a calendar grid."""
+    account's last month (where it churns) exists without a calendar grid.
+    ``present`` marks (account, month) rows that exist in the input."""
     base = known_accounts(account_mrr).select("account_id", "month", "total_mrr")
-    cur = base.select("account_id", "month", F.col("total_mrr").alias("cur"), F.lit(0.0).alias("prev"))
+    cur = base.select("account_id", "month", F.col("total_mrr").alias("cur"), F.lit(0.0).alias("prev"),
+                      F.lit(1).alias("present"))
     nxt = base.select("account_id", F.add_months(F.col("month"), 1).alias("month"),
-                      F.lit(0.0).alias("cur"), F.col("total_mrr").alias("prev"))
+                      F.lit(0.0).alias("cur"), F.col("total_mrr").alias("prev"), F.lit(0).alias("present"))
     return (cur.unionByName(nxt).groupBy("account_id", "month")
-            .agg(F.sum("cur").alias("cur"), F.sum("prev").alias("prev")))
+            .agg(F.sum("cur").alias("cur"), F.sum("prev").alias("prev"), F.max("present").alias("present")))
+
+
+# A window with no partition key over one row per calendar month: its input
+# is bounded by the number of months in the history, never by the data size.
+def _all_months():
+    return Window.partitionBy()
 
 
 def mrr_waterfall(account_mrr: DataFrame) -> DataFrame:
     """Monthly MRR movement from account totals: new, reactivated, expansion,
     contraction and churned MRR, with starting and ending MRR.
 
-    Whether an earlier positive month exists is a running flag per account
-    (a window over the account's own months), so reactivation is told apart
-    from new revenue without joining all history."""
+    One pass over the account totals: whether an account had an earlier
+    positive month is a running flag over the account's own months, the
+    movement sums are one aggregation per month, and the first month present
+    is found over the per-month rows."""
     rows = _dense_account_months(account_mrr)
-    known = known_accounts(account_mrr)
-    present = known.select(F.col("month").alias("p_month")).distinct()
-    first_month = known.agg(F.min("month")).scalar()
     w = Window.partitionBy("account_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("had_positive", F.coalesce(F.max((F.col("cur") > 0).cast("int")).over(w),
                                                       F.lit(0)) > 0)
     cur, prev = F.col("cur"), F.col("prev")
     starts = (prev <= 0) & (cur > 0)
     agg = rows.groupBy("month").agg(
+        F.max("present").alias("present"),
         F.sum(F.when(prev > 0, prev).otherwise(0.0)).alias("starting_mrr"),
         F.sum(F.when(starts & ~F.col("had_positive"), cur).otherwise(0.0)).alias("new_mrr"),
         F.sum(F.when(starts & F.col("had_positive"), cur).otherwise(0.0)).alias("reactivation_mrr"),
@@ -158,8 +165,9 @@ def mrr_waterfall(account_mrr: DataFrame) -> DataFrame:
         F.sum(F.when((prev > 0) & (cur <= 0), prev).otherwise(0.0)).alias("churned_mrr"),
         F.sum(F.when(cur > 0, cur).otherwise(0.0)).alias("ending_mrr"),
     )
-    bounded = (agg.filter(F.col("month") > first_month)
-               .join(present, F.col("month") == F.col("p_month"), "left_semi"))
+    present = agg.filter(F.col("present") == 1)
+    bounded = present.withColumn("_first", F.min("month").over(_all_months())).filter(
+        F.col("month") > F.col("_first"))
     return bounded.select("month", "starting_mrr", "new_mrr", "reactivation_mrr", "expansion_mrr",
                           "contraction_mrr", "churned_mrr", "ending_mrr")
 
@@ -168,46 +176,55 @@ def net_revenue_retention(account_mrr: DataFrame) -> DataFrame:
     """Twelve-month net revenue retention per month.
 
     The base of month m is the accounts with positive total MRR in m - 12.
-    Each base row is shifted 12 months forward and paired with the same
-    account's total in m by an equi join on (account, month)."""
+    Each positive row is also emitted twelve months later as a base row, and
+    one aggregation per (account, month) pairs it with the account's total in
+    m; a second aggregation per month sums the base."""
     known = known_accounts(account_mrr)
+    cur = known.select("account_id", "month", F.col("total_mrr").alias("cur"),
+                       F.lit(None).cast("double").alias("base"), F.lit(1).alias("present"))
     base = (known.filter(F.col("total_mrr") > 0)
             .select("account_id", F.add_months(F.col("month"), 12).alias("month"),
-                    F.col("total_mrr").alias("base_total")))
-    later = known.select(F.col("account_id").alias("l_account_id"), F.col("month").alias("l_month"),
-                         F.col("total_mrr").alias("later_total"))
-    paired = base.join(later, (F.col("account_id") == F.col("l_account_id"))
-                       & (F.col("month") == F.col("l_month")), "left")
-    months = known.select(F.col("month").alias("p_month")).distinct()
-    agg = (paired.groupBy("month")
-           .agg(F.count(F.lit(1)).alias("base_accounts"), F.sum("base_total").alias("base_mrr"),
-                F.sum(F.coalesce(F.col("later_total"), F.lit(0.0))).alias("retained_mrr")))
-    return (agg.join(months, F.col("month") == F.col("p_month"), "left_semi")
-            .withColumn("nrr", F.col("retained_mrr") / F.col("base_mrr")))
+                    F.lit(None).cast("double").alias("cur"), F.col("total_mrr").alias("base"),
+                    F.lit(0).alias("present")))
+    per_account = (cur.unionByName(base).groupBy("account_id", "month")
+                   .agg(F.sum("cur").alias("cur"), F.sum("base").alias("base"),
+                        F.max("present").alias("present")))
+    per_month = per_account.groupBy("month").agg(
+        F.max("present").alias("present"),
+        F.count("base").alias("base_accounts"), F.sum("base").alias("base_mrr"),
+        F.sum(F.when(F.col("base").isNotNull(), F.coalesce(F.col("cur"), F.lit(0.0)))).alias("retained_mrr"))
+    return (per_month.filter((F.col("present") == 1) & (F.col("base_accounts") > 0))
+            .select("month", "base_accounts", "base_mrr", "retained_mrr",
+                    (F.col("retained_mrr") / F.col("base_mrr")).alias("nrr")))
 
 
 def revenue_retention_cohorts(account_mrr: DataFrame) -> DataFrame:
     """MRR and active accounts of each first-positive-month cohort in every
     later month up to the latest month present.
 
-    Activity is aggregated per (cohort, month) first; the dense
-    cohort x months_since frame is generated per cohort from its own range,
-    so its size is the output size."""
+    The cohort month is a minimum over each account's own months (a window
+    per account). Activity is aggregated per (cohort, months since) together
+    with the latest month seen; the dense cohort x months_since frame is then
+    generated per cohort from that small aggregate, so its size is the output
+    size."""
     known = known_accounts(account_mrr)
-    positive = known.filter(F.col("total_mrr") > 0)
-    cohort = positive.groupBy("account_id").agg(F.min("month").alias("cohort_month"))
-    latest = known.agg(F.max("month")).scalar()
-    activity = (positive.join(cohort, "account_id")
-                .withColumn("months_since",
-                            F.months_between(F.col("month"), F.col("cohort_month")).cast("int"))
-                .groupBy("cohort_month", "months_since")
-                .agg(F.count(F.lit(1)).alias("active_accounts"), F.sum("total_mrr").alias("mrr")))
-    start = (activity.filter(F.col("months_since") == 0)
-             .select(F.col("cohort_month").alias("s_cohort"), F.col("mrr").alias("cohort_start_mrr")))
-    dense = start.select("s_cohort", "cohort_start_mrr", F.explode(F.sequence(
-        F.lit(0), F.months_between(latest, F.col("s_cohort")).cast("int"))).alias("k"))
-    joined = dense.join(activity, (F.col("s_cohort") == F.col("cohort_month"))
-                        & (F.col("k") == F.col("months_since")), "left")
+    per_account = Window.partitionBy("account_id")
+    rows = (known.withColumn("cohort_month", F.min(F.when(F.col("total_mrr") > 0, F.col("month")))
+                             .over(per_account))
+            .withColumn("months_since", F.months_between(F.col("month"), F.col("cohort_month")).cast("int")))
+    positive = (F.col("total_mrr") > 0) & F.col("cohort_month").isNotNull()
+    activity = (rows.groupBy("cohort_month", "months_since")
+                .agg(F.count(F.when(positive, 1)).alias("active_accounts"),
+                     F.sum(F.when(positive, F.col("total_mrr"))).alias("mrr"),
+                     F.max("month").alias("_latest"))
+                .withColumn("_latest", F.max("_latest").over(_all_months())))
+    starts = (activity.filter(F.col("months_since") == 0)
+              .select(F.col("cohort_month").alias("s_cohort"), F.col("mrr").alias("cohort_start_mrr"),
+                      F.explode(F.sequence(F.lit(0), F.months_between(F.col("_latest"), F.col("cohort_month"))
+                                           .cast("int"))).alias("k")))
+    joined = starts.join(activity.filter(F.col("active_accounts") > 0),
+                         (F.col("s_cohort") == F.col("cohort_month")) & (F.col("k") == F.col("months_since")),
+                         "left")
     return joined.select(
         F.col("s_cohort").alias("cohort_month"), F.col("k").cast("int").alias("months_since"),
         F.coalesce(F.col("active_accounts"), F.lit(0)).cast("long").alias("active_accounts"),
@@ -215,18 +232,20 @@ def revenue_retention_cohorts(account_mrr: DataFrame) -> DataFrame:
 
 
 def self_serve_to_contracted_moves(account_mrr: DataFrame) -> DataFrame:
-    """Accounts that paid self-serve before their first contracted month."""
-    known = known_accounts(account_mrr)
-    firsts = known.groupBy("account_id").agg(
-        F.min(F.when(F.col("contracted_mrr") > 0, F.col("month"))).alias("first_contracted_month"),
-        F.min(F.when(F.col("self_serve_mrr") > 0, F.col("month"))).alias("first_self_serve_month"))
-    moves = firsts.filter(F.col("first_self_serve_month") < F.col("first_contracted_month"))
-    prior = known.select(F.col("account_id").alias("p_account_id"), F.col("month").alias("p_month"),
-                         F.col("self_serve_mrr").alias("p_ss"))
-    joined = moves.join(prior, (F.col("account_id") == F.col("p_account_id"))
-                        & (F.col("p_month") == F.add_months(F.col("first_contracted_month"), -1)), "left")
-    return joined.select("account_id", "first_self_serve_month", "first_contracted_month",
-                         F.coalesce(F.col("p_ss"), F.lit(0.0)).alias("prior_self_serve_mrr"))
+    """Accounts that paid self-serve before their first contracted month.
+
+    First months are window minimums over each account's own months; one
+    aggregation per account then picks the self-serve MRR of the month before
+    the first contracted month."""
+    per_account = Window.partitionBy("account_id")
+    rows = (known_accounts(account_mrr)
+            .withColumn("fc", F.min(F.when(F.col("contracted_mrr") > 0, F.col("month"))).over(per_account))
+            .withColumn("fs", F.min(F.when(F.col("self_serve_mrr") > 0, F.col("month"))).over(per_account))
+            .filter(F.col("fs") < F.col("fc")))
+    prior = F.when(F.col("month") == F.add_months(F.col("fc"), -1), F.col("self_serve_mrr"))
+    return (rows.groupBy("account_id")
+            .agg(F.first("fs").alias("first_self_serve_month"), F.first("fc").alias("first_contracted_month"),
+                 F.coalesce(F.sum(prior), F.lit(0.0)).alias("prior_self_serve_mrr")))
 
 
 def coupon_discount_impact(line_mrr: DataFrame) -> DataFrame:

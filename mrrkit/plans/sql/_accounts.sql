@@ -1,0 +1,11 @@
+c_month AS (SELECT account_id, CAST(month_of AS DATE) AS month, SUM(mrr) AS mrr FROM contracted GROUP BY 1, 2),
+s_month AS (SELECT account_id, CAST(date_trunc('month', month_of) AS DATE) AS month, SUM(mrr) AS mrr
+            FROM self_serve GROUP BY 1, 2),
+acct_month AS (
+  SELECT COALESCE(c.account_id, s.account_id) AS account_id, COALESCE(c.month, s.month) AS month,
+         COALESCE(c.mrr, 0.0) AS contracted_mrr, COALESCE(s.mrr, 0.0) AS self_serve_mrr,
+         COALESCE(c.mrr, 0.0) + COALESCE(s.mrr, 0.0) AS total_mrr
+  FROM c_month c FULL OUTER JOIN s_month s
+    ON c.account_id IS NOT DISTINCT FROM s.account_id AND c.month = s.month
+),
+known AS (SELECT * FROM acct_month WHERE account_id IS NOT NULL)

@@ -1,0 +1,4 @@
+WITH {{periods}}, {{billing}}, {{contracted}}, {{accounts}}
+SELECT account_id, contracted_mrr * 12 AS contracted_arr, self_serve_mrr * 12 AS self_serve_arr,
+       total_mrr * 12 AS arr
+FROM known WHERE month = DATE '2024-12-01' AND total_mrr > 0

@@ -1,0 +1,22 @@
+WITH {{periods}}, {{billing}}, {{contracted}}, {{accounts}},
+months AS (SELECT DISTINCT month FROM known),
+accts AS (SELECT DISTINCT account_id FROM known),
+cells AS (
+  SELECT a.account_id, m.month,
+         COALESCE((SELECT k.total_mrr FROM known k WHERE k.account_id = a.account_id AND k.month = m.month), 0.0) AS cur,
+         COALESCE((SELECT k.total_mrr FROM known k WHERE k.account_id = a.account_id
+                   AND k.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)), 0.0) AS prev,
+         EXISTS (SELECT 1 FROM known k WHERE k.account_id = a.account_id AND k.month < m.month AND k.total_mrr > 0)
+           AS had_positive
+  FROM accts a CROSS JOIN months m
+  WHERE m.month > (SELECT MIN(month) FROM months)
+)
+SELECT month,
+  SUM(CASE WHEN prev > 0 THEN prev ELSE 0 END) AS starting_mrr,
+  SUM(CASE WHEN prev <= 0 AND cur > 0 AND NOT had_positive THEN cur ELSE 0 END) AS new_mrr,
+  SUM(CASE WHEN prev <= 0 AND cur > 0 AND had_positive THEN cur ELSE 0 END) AS reactivation_mrr,
+  SUM(CASE WHEN prev > 0 AND cur > prev THEN cur - prev ELSE 0 END) AS expansion_mrr,
+  SUM(CASE WHEN cur > 0 AND cur < prev THEN prev - cur ELSE 0 END) AS contraction_mrr,
+  SUM(CASE WHEN prev > 0 AND cur <= 0 THEN prev ELSE 0 END) AS churned_mrr,
+  SUM(CASE WHEN cur > 0 THEN cur ELSE 0 END) AS ending_mrr
+FROM cells GROUP BY month

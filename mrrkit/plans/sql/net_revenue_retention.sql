@@ -1,0 +1,10 @@
+WITH {{periods}}, {{billing}}, {{contracted}}, {{accounts}},
+months AS (SELECT DISTINCT month FROM known),
+base AS (
+  SELECT m.month, b.account_id, b.total_mrr AS base_total,
+         COALESCE((SELECT k.total_mrr FROM known k WHERE k.account_id = b.account_id AND k.month = m.month), 0.0) AS later
+  FROM months m JOIN known b ON b.month = CAST(m.month - INTERVAL 12 MONTH AS DATE) AND b.total_mrr > 0
+)
+SELECT month, COUNT(*) AS base_accounts, SUM(base_total) AS base_mrr, SUM(later) AS retained_mrr,
+       SUM(later) / SUM(base_total) AS nrr
+FROM base GROUP BY month

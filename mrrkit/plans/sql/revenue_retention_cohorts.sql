@@ -1,0 +1,19 @@
+WITH {{periods}}, {{billing}}, {{contracted}}, {{accounts}},
+cohort AS (SELECT account_id, MIN(month) AS cohort_month FROM known WHERE total_mrr > 0 GROUP BY account_id),
+cohorts AS (SELECT DISTINCT cohort_month FROM cohort),
+latest AS (SELECT MAX(month) AS latest FROM known),
+cells AS (
+  SELECT c.cohort_month, CAST(k AS INTEGER) AS months_since
+  FROM cohorts c, latest l,
+       generate_series(0, CAST(date_diff('month', c.cohort_month, l.latest) AS BIGINT)) AS g(k)
+),
+act AS (
+  SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, k.month) AS INTEGER) AS months_since,
+         COUNT(*) AS n, SUM(k.total_mrr) AS mrr
+  FROM known k JOIN cohort c ON c.account_id = k.account_id WHERE k.total_mrr > 0 GROUP BY 1, 2
+)
+SELECT cells.cohort_month, cells.months_since, COALESCE(act.n, 0) AS active_accounts,
+       COALESCE(act.mrr, 0.0) AS mrr,
+       (SELECT a0.mrr FROM act a0 WHERE a0.cohort_month = cells.cohort_month AND a0.months_since = 0)
+         AS cohort_start_mrr
+FROM cells LEFT JOIN act ON act.cohort_month = cells.cohort_month AND act.months_since = cells.months_since

@@ -1,0 +1,10 @@
+WITH {{periods}}, {{billing}}, {{contracted}}, {{accounts}},
+firsts AS (
+  SELECT account_id, MIN(CASE WHEN self_serve_mrr > 0 THEN month END) AS first_self_serve_month,
+         MIN(CASE WHEN contracted_mrr > 0 THEN month END) AS first_contracted_month
+  FROM known GROUP BY account_id
+)
+SELECT f.account_id, f.first_self_serve_month, f.first_contracted_month,
+       COALESCE((SELECT k.self_serve_mrr FROM known k WHERE k.account_id = f.account_id
+                 AND k.month = CAST(f.first_contracted_month - INTERVAL 1 MONTH AS DATE)), 0.0) AS prior_self_serve_mrr
+FROM firsts f WHERE f.first_self_serve_month < f.first_contracted_month

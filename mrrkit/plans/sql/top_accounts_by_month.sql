@@ -1,0 +1,6 @@
+WITH {{periods}}, {{billing}}, {{contracted}}, {{accounts}}
+SELECT month, rank, account_id, total_mrr FROM (
+  SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY total_mrr DESC, account_id) AS INTEGER) AS rank,
+         account_id, total_mrr
+  FROM known)
+WHERE rank <= 10
