@@ -36,11 +36,16 @@ class Sources:
         self.spark = spark
         self.source_dir = source_dir
         self._overrides = dict(overrides or {})
+        self._scans: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._overrides:
             return self._overrides[name]
-        return read_source(self.spark, self.source_dir, name)
+        # One scan object per table and job: the file listing happens once and
+        # identical scan subtrees let Spark reuse their exchanges.
+        if name not in self._scans:
+            self._scans[name] = read_source(self.spark, self.source_dir, name)
+        return self._scans[name]
 
     def with_tables(self, **frames: DataFrame) -> "Sources":
         merged = dict(self._overrides)
