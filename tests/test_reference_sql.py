@@ -21,18 +21,27 @@ def job(name):
     raise LookupError(name)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+# The sf0.01 tables, and a small copy of them with NULLs, repeated rows and
+# repeated keys.
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def source(request):
+    from conftest import data_dir
+
+    folder = str(data_dir() / request.param)
     con = duckdb.connect()
     for t in SOURCE_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_path(sf001, t)}')")
-    yield con
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_path(folder, t)}')")
+    yield folder, con
     con.close()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(name, spark, sf001, duck):
-    df = job(name)(spark, sf001)
+def test_matches_reference_sql(name, spark, source):
+    folder, duck = source
+    df = job(name)(spark, folder)
     expected = duck.execute(SQL[name])
     exp_cols = [d[0] for d in expected.description]
     exp_rows = expected.fetchall()
