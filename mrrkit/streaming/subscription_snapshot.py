@@ -25,16 +25,17 @@ def merge_latest_versions(snapshot: DataFrame | None, batch: DataFrame) -> DataF
 
 def current_subscriptions_stream(spark: SparkSession, source_dir: str, output_root: str | None = None,
                                  max_files_per_trigger: int | None = None,
-                                 pattern: str | None = None) -> DataFrame:
+                                 pattern: str | None = None, history_dir: str | None = None) -> DataFrame:
     """Run the snapshot stream over everything available and return the
     maintained snapshot.
 
     Each micro-batch reads the last committed snapshot, merges the batch and
     commits the result as a new snapshot version tagged with the batch id.
     Progress lives in a streaming checkpoint next to the store, so a stopped
-    run resumes where it left off; a replayed batch is skipped."""
+    run resumes where it left off; a replayed batch is skipped. ``history_dir``
+    is the folder the history files land in (default: the source folder)."""
     store = store_for(spark, source_dir, output_root)
-    stream = stream_table(spark, source_dir, "subscription_history",
+    stream = stream_table(spark, history_dir or source_dir, "subscription_history",
                           pattern or "subscription_history*.parquet", max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:

@@ -3,6 +3,7 @@ the refresh publishes every table atomically and reruns identically."""
 
 import os
 import random
+import shutil
 
 import pyarrow.parquet as pq
 
@@ -38,10 +39,10 @@ def test_stream_equals_batch_across_restart(spark, sf001, scratch_dir):
     store_root = os.path.join(scratch_dir, "store")
     # First run sees half of the files, then stops.
     for f in files[:2]:
-        os.rename(f, os.path.join(landing, os.path.basename(f)))
+        shutil.copyfile(f, os.path.join(landing, os.path.basename(f)))
     self_serve_mrr_stream(spark, sf001, output_root=store_root, lines_dir=landing, max_files_per_trigger=1)
     for f in files[2:]:
-        os.rename(f, os.path.join(landing, os.path.basename(f)))
+        shutil.copyfile(f, os.path.join(landing, os.path.basename(f)))
     got = self_serve_mrr_stream(spark, sf001, output_root=store_root, lines_dir=landing, max_files_per_trigger=1)
     expected = builders.self_serve_rows_of(Sources(spark, sf001))
     assert same_bag(got, expected)
@@ -54,7 +55,8 @@ def test_snapshot_stream_keeps_latest_version(spark, sf001, scratch_dir):
     landing = os.path.join(scratch_dir, "history")
     split_table(sf001, "subscription_history", landing, 3)
     got = current_subscriptions_stream(spark, sf001, output_root=os.path.join(scratch_dir, "store"),
-                                       max_files_per_trigger=1, pattern="subscription_history-*.parquet")
+                                       max_files_per_trigger=1, pattern="subscription_history-*.parquet",
+                                       history_dir=landing)
     history = Sources(spark, sf001)["subscription_history"]
     expected = latest_delivery(history.select(*got.columns), key="subscription_id", order="valid_from")
     assert got.count() == history.select("subscription_id").distinct().count()
