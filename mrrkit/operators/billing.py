@@ -108,7 +108,8 @@ BILLING_LINE_COLUMNS = (
 def self_serve_billing_lines(invoice_lines: DataFrame, invoices: DataFrame,
                              subscription_history: DataFrame, customers: DataFrame,
                              prices: DataFrame, coupons: DataFrame, links: DataFrame,
-                             internal_domain: str = DEFAULT_INTERNAL_DOMAIN) -> DataFrame:
+                             internal_domain: str = DEFAULT_INTERNAL_DOMAIN,
+                             periods: DataFrame | None = None) -> DataFrame:
     """Live recurring lines with invoice, subscription, customer, pricing,
     coupons and CRM account, plus the invoice total over the joined rows.
 
@@ -126,6 +127,12 @@ def self_serve_billing_lines(invoice_lines: DataFrame, invoices: DataFrame,
     two current versions, two coupons or two accounts multiplies rows and
     inflates the total, as the revenue rules define. The line's currency is
     carried as an extra column for currency conversion.
+
+    With ``periods`` (the contracted periods table, one row per subscription)
+    each context row also carries its subscription's ``first_contracted_date``
+    and ``last_contracted_date``. The span is attached at invoice grain, so the
+    contracted-overlap test later runs as a row filter on the joined lines
+    instead of a second shuffle of the line stream by subscription.
     """
     inv = countable_invoices(invoices)
     versions = current_subscriptions(subscription_history).select(
@@ -139,6 +146,11 @@ def self_serve_billing_lines(invoice_lines: DataFrame, invoices: DataFrame,
                .join(external, F.col("customer_id") == F.col("x_customer_id"), "inner")
                .join(accounts, F.col("subscription_id") == F.col("a_subscription_id"), "left")
                .drop("v_subscription_id", "x_customer_id", "a_subscription_id"))
+    if periods is not None:
+        spans = periods.select(F.col("subscription_id").alias("p_subscription_id"),
+                               "first_contracted_date", "last_contracted_date")
+        context = (context.join(spans, F.col("subscription_id") == F.col("p_subscription_id"), "left")
+                   .drop("p_subscription_id"))
     cpn = invoice_coupons(inv, coupons).withColumnRenamed("invoice_id", "c_invoice_id")
     context = (context.join(cpn, F.col("invoice_id") == F.col("c_invoice_id"), "left")
                .drop("c_invoice_id")
@@ -157,4 +169,5 @@ def self_serve_billing_lines(invoice_lines: DataFrame, invoices: DataFrame,
             "plan", "period_start", "period_end"),
         prices)
     joined = lines.join(context, F.col("l_invoice_id") == F.col("invoice_id"), "inner").drop("l_invoice_id")
-    return joined.select(*BILLING_LINE_COLUMNS, "currency")
+    spans = ("first_contracted_date", "last_contracted_date") if periods is not None else ()
+    return joined.select(*BILLING_LINE_COLUMNS, "currency", *spans)

@@ -135,6 +135,24 @@ def _overlap(lines: DataFrame, periods: DataFrame, grace_days: int):
             & (end > F.date_sub(periods["first_contracted_date"], grace_days)))
 
 
+def overlaps_span(grace_days: int) -> F.Column:
+    """Whether a line (with its subscription's span attached as
+    ``first_contracted_date`` / ``last_contracted_date``) overlaps the span
+    widened by ``grace_days``; false when there is no span or a date is NULL."""
+    start = utc_date(F.col("period_start"))
+    end = utc_date(F.col("period_end"))
+    return F.coalesce((start < F.date_add(F.col("last_contracted_date"), grace_days))
+                      & (end > F.date_sub(F.col("first_contracted_date"), grace_days)), F.lit(False))
+
+
+def drop_contracted(lines_with_span: DataFrame, grace_days: int = 3) -> DataFrame:
+    """Lines whose attached span does not overlap them; the span columns are
+    dropped. Equal to ``exclude_contracted`` when the span came from a periods
+    table with one row per subscription."""
+    return (lines_with_span.filter(~overlaps_span(grace_days))
+            .drop("first_contracted_date", "last_contracted_date"))
+
+
 def contract_overlap_flags(lines: DataFrame, periods: DataFrame, grace_days: int = 3) -> DataFrame:
     """Flag billing lines that overlap their subscription's contracted span,
     widened by ``grace_days`` on both sides. Dates are kept only when flagged."""

@@ -206,15 +206,13 @@ def grace_period_sensitivity(spark: SparkSession, source_dir: str, settings=P.GR
                              internal_domain: str = P.INTERNAL_DOMAIN) -> DataFrame:
     """Self-serve rows and MRR kept, and lines removed, for several grace periods.
 
-    All settings are evaluated in one pass: each positive-MRR billing line is
-    paired once with its subscription's span, gets one overlap flag per
+    All settings are evaluated in one pass: each positive-MRR billing line
+    carries its subscription's span from the invoice context, gets one overlap flag per
     setting and its number of covered months (array functions, no explode),
     and a single aggregation sums every setting side by side."""
     src = Sources(spark, source_dir)
-    lines = self_serve.with_line_mrr(builders.billing_lines_of(src, internal_domain))
-    p = builders.periods_of(src).select(F.col("subscription_id").alias("p_sub"),
-                                        "first_contracted_date", "last_contracted_date")
-    joined = lines.join(p, F.col("subscription_id") == F.col("p_sub"), "left")
+    joined = self_serve.with_line_mrr(
+        builders.billing_lines_of(src, internal_domain, builders.periods_of(src)))
     start, end = utc_date(F.col("period_start")), utc_date(F.col("period_end"))
     n = billed_months(F.col("recurring_interval"), F.col("interval_count"))
     span = F.floor(F.months_between(end, start)).cast("long") + F.lit(2)
@@ -224,9 +222,7 @@ def grace_period_sensitivity(spark: SparkSession, source_dir: str, settings=P.GR
     months = F.size(F.filter(offsets, lambda k: F.add_months(start, k.cast("int")) < end)).cast("long")
     aggs = []
     for g in settings:
-        hit = F.coalesce(F.col("p_sub").isNotNull()
-                         & (start < F.date_add(F.col("last_contracted_date"), g))
-                         & (end > F.date_sub(F.col("first_contracted_date"), g)), F.lit(False))
+        hit = periods.overlaps_span(g)
         aggs += [F.sum(F.when(~hit, F.col("_m")).otherwise(0)).alias(f"rows_{g}"),
                  F.sum(F.when(~hit, F.col("_m") * F.col("mrr")).otherwise(0.0)).alias(f"mrr_{g}"),
                  F.count(F.when(hit, 1)).alias(f"excl_{g}")]

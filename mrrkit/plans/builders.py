@@ -26,16 +26,20 @@ def capped_terms_of(src: Sources) -> DataFrame:
     return periods.churn_capped_terms(periods.shortest_contract_terms(subs), src["subscription_history"])
 
 
-def billing_lines_of(src: Sources, internal_domain: str = P.INTERNAL_DOMAIN) -> DataFrame:
+def billing_lines_of(src: Sources, internal_domain: str = P.INTERNAL_DOMAIN,
+                     periods_df: DataFrame | None = None) -> DataFrame:
     return billing.self_serve_billing_lines(
         src["invoice_lines"], src["invoices"], src["subscription_history"], src["billing_customers"],
-        src["prices"], src["coupons"], src["crm_subscription_links"], internal_domain)
+        src["prices"], src["coupons"], src["crm_subscription_links"], internal_domain, periods_df)
 
 
 def line_mrr_of(src: Sources, grace_days: int = P.GRACE_DAYS, internal_domain: str = P.INTERNAL_DOMAIN,
                 periods_df: DataFrame | None = None) -> DataFrame:
+    """Self-serve lines with MRR. The contracted spans ride along with the
+    invoice context, so the overlap test is a filter, not a second join."""
     p = periods_df if periods_df is not None else periods_of(src)
-    return self_serve.self_serve_line_mrr(billing_lines_of(src, internal_domain), p, grace_days)
+    lines = billing_lines_of(src, internal_domain, p)
+    return self_serve.with_line_mrr(periods.drop_contracted(lines, grace_days))
 
 
 def self_serve_rows_of(src: Sources, grace_days: int = P.GRACE_DAYS,
