@@ -27,8 +27,9 @@ def latest_delivery(df: DataFrame, key: str = "line_id", order: str = "synced_at
 
 def duplicate_invoice_lines(invoice_lines: DataFrame) -> DataFrame:
     """Line ids that arrived more than once: copies, distinct full rows and the
-    first and last sync time. Full rows are compared through a hash-free
-    two-level aggregation: distinct rows per id first, then per id."""
+    first and last sync time. Full rows are compared by grouping on every
+    column (NULLs equal), then the distinct rows are counted per id; both
+    levels are partial aggregates, so a much-repeated id is reduced map-side."""
     cols = invoice_lines.columns
     per_row = (invoice_lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")))
     per_id = per_row.groupBy("line_id").agg(
@@ -135,27 +136,26 @@ SOURCE_LINKS = (
 
 
 def table_checks(name: str, df: DataFrame) -> DataFrame:
-    """null_key, duplicate_row and duplicate_key counts of one table, in one
-    pass: rows are grouped by all columns first, so repeated rows collapse
-    before the key-level counts."""
+    """null_key, duplicate_row and duplicate_key counts of one table in one
+    aggregation chain: rows are grouped by all columns first (repeated rows
+    collapse map-side), then a single global aggregate counts rows, distinct
+    rows, NULL keys and distinct keys."""
     key = df.columns[0]
     by_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    by_key = by_row.groupBy(key).agg(F.sum("_n").alias("_n"))
-    row_stats = by_row.agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-    key_stats = by_key.agg(
-        F.sum(F.when(F.col(key).isNull(), F.col("_n")).otherwise(0)).alias("null_rows"),
-        F.sum(F.when(F.col(key).isNotNull(), F.col("_n")).otherwise(0)).alias("keyed_rows"),
-        F.count(F.col(key)).alias("distinct_keys"))
-    r = row_stats.select(F.coalesce(F.col("rows"), F.lit(0)).alias("rows"), "distinct_rows")
-    k = key_stats.select(F.coalesce(F.col("null_rows"), F.lit(0)).alias("null_rows"),
-                         F.coalesce(F.col("keyed_rows"), F.lit(0)).alias("keyed_rows"), "distinct_keys")
-    rows_minus_distinct = r.select(F.lit(name).alias("table_name"), F.lit("duplicate_row").alias("check_name"),
-                                   (F.col("rows") - F.col("distinct_rows")).cast("long").alias("violations"))
-    nulls = k.select(F.lit(name).alias("table_name"), F.lit("null_key").alias("check_name"),
-                     F.col("null_rows").cast("long").alias("violations"))
-    dup_keys = k.select(F.lit(name).alias("table_name"), F.lit("duplicate_key").alias("check_name"),
-                        (F.col("keyed_rows") - F.col("distinct_keys")).cast("long").alias("violations"))
-    return nulls.unionByName(rows_minus_distinct).unionByName(dup_keys)
+    stats = by_row.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).alias("null_rows"),
+        F.coalesce(F.sum(F.when(F.col(key).isNotNull(), F.col("_n"))), F.lit(0)).alias("keyed_rows"),
+        F.countDistinct(F.col(key)).alias("distinct_keys"))
+    checks = F.array(
+        F.struct(F.lit("null_key").alias("check_name"), F.col("null_rows").cast("long").alias("violations")),
+        F.struct(F.lit("duplicate_row").alias("check_name"),
+                 (F.col("rows") - F.col("distinct_rows")).cast("long").alias("violations")),
+        F.struct(F.lit("duplicate_key").alias("check_name"),
+                 (F.col("keyed_rows") - F.col("distinct_keys")).cast("long").alias("violations")))
+    return stats.select(F.lit(name).alias("table_name"), F.explode(checks).alias("c")).select(
+        "table_name", "c.check_name", "c.violations")
 
 
 def dangling_references(name: str, df: DataFrame, column: str, target: DataFrame, target_column: str) -> DataFrame:
