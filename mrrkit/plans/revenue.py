@@ -82,3 +82,10 @@ def revenue_retention_cohorts(spark: SparkSession, source_dir: str, as_of=P.AS_O
 def self_serve_to_contracted_moves(spark: SparkSession, source_dir: str, as_of=P.AS_OF) -> DataFrame:
     """Accounts that moved from self-serve to a contract."""
     return reports.self_serve_to_contracted_moves(_account_mrr(spark, source_dir, as_of))
+
+
+def mrr_forecast(spark: SparkSession, source_dir: str, as_of=P.AS_OF, horizon: int = 12,
+                 window_months: int = 24) -> DataFrame:
+    """Twelve-month linear-trend forecast of MRR per channel from the monthly series."""
+    monthly = reports.mrr_by_month_channel(*_both(spark, source_dir, as_of, P.GRACE_DAYS, P.INTERNAL_DOMAIN))
+    return reports.mrr_forecast(monthly, as_of, horizon, window_months)
