@@ -41,9 +41,9 @@ def duplicate_invoice_lines(invoice_lines: DataFrame) -> DataFrame:
 def invoice_sync_lag(invoice_lines: DataFrame, late_days: int = 30) -> DataFrame:
     """Per billing month: lines, lines synced more than ``late_days`` after
     their period began, and the largest lag in whole days (toward zero)."""
-    lag_seconds = F.unix_micros(F.col("synced_at")) - F.unix_micros(F.col("period_start"))
-    lag_days = (lag_seconds / F.lit(86_400_000_000)).cast("long")
-    late = lag_seconds > F.lit(late_days * 86_400_000_000)
+    lag_micros = F.unix_micros(F.col("synced_at")) - F.unix_micros(F.col("period_start"))
+    lag_days = (lag_micros / F.lit(86_400_000_000)).cast("long")
+    late = lag_micros > F.lit(late_days * 86_400_000_000)
     return (invoice_lines.withColumn("period_month", month_start(utc_date(F.col("period_start"))))
             .groupBy("period_month")
             .agg(F.count(F.lit(1)).alias("lines"),

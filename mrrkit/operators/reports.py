@@ -76,11 +76,14 @@ def arr_by_account(account_mrr: DataFrame, as_of) -> DataFrame:
 
 
 def paying_customers_by_month(contracted: DataFrame, self_serve: DataFrame) -> DataFrame:
-    """Distinct paying self-serve customers and contracted accounts per month."""
+    """Distinct paying self-serve customers and contracted accounts per month,
+    for every month present in either table (a month whose contracted rows all
+    have zero MRR counts 0 accounts)."""
     s = self_serve_by_month(self_serve).select(
         "month", F.col("customer_id").alias("s_id"), F.lit(None).cast("string").alias("c_id"))
-    c = (contracted_by_month(contracted).filter(F.col("mrr") > 0)
-         .select("month", F.lit(None).cast("string").alias("s_id"), F.col("account_id").alias("c_id")))
+    c = contracted_by_month(contracted).select(
+        "month", F.lit(None).cast("string").alias("s_id"),
+        F.when(F.col("mrr") > 0, F.col("account_id")).alias("c_id"))
     return (s.unionByName(c).groupBy("month")
             .agg(F.countDistinct("s_id").alias("self_serve_customers"),
                  F.countDistinct("c_id").alias("contracted_accounts")))

@@ -1,7 +1,8 @@
 WITH {{periods}}, {{billing}}, {{contracted}},
 s AS (SELECT CAST(date_trunc('month', month_of) AS DATE) AS month, COUNT(DISTINCT customer_id) AS n
       FROM self_serve GROUP BY 1),
-c AS (SELECT CAST(month_of AS DATE) AS month, COUNT(DISTINCT account_id) AS n FROM contracted WHERE mrr > 0 GROUP BY 1)
+c AS (SELECT CAST(month_of AS DATE) AS month, COUNT(DISTINCT CASE WHEN mrr > 0 THEN account_id END) AS n
+      FROM contracted GROUP BY 1)
 SELECT COALESCE(s.month, c.month) AS month, COALESCE(s.n, 0) AS self_serve_customers,
        COALESCE(c.n, 0) AS contracted_accounts
 FROM s FULL OUTER JOIN c ON s.month = c.month
