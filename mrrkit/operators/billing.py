@@ -71,16 +71,15 @@ def resolved_line_pricing(lines: DataFrame, prices: DataFrame) -> DataFrame:
     )
     live_plan = F.col("plan").isNotNull() & F.coalesce(F.col("plan.livemode"), F.lit(False))
     joined = lines.join(price, lines["price_id"] == price["lp_price_id"], "left")
-    return (joined
-            .withColumn("unit_amount", F.coalesce(F.col("lp_unit_amount"),
-                                                  F.when(live_plan, F.col("plan.amount"))))
-            .withColumn("recurring_interval", F.coalesce(F.col("lp_interval"),
-                                                         F.when(live_plan, F.col("plan.interval"))))
-            .withColumn("interval_count", F.coalesce(F.col("lp_interval_count"),
-                                                     F.when(live_plan, F.col("plan.interval_count"))))
-            .withColumn("product_type", F.when(F.coalesce(F.col("lp_live_product"), F.lit(False)),
-                                               product_type(F.col("product_name"))))
-            .drop("lp_price_id", "lp_unit_amount", "lp_interval", "lp_interval_count", "lp_live_product"))
+    resolved = {
+        "unit_amount": F.coalesce(F.col("lp_unit_amount"), F.when(live_plan, F.col("plan.amount"))),
+        "recurring_interval": F.coalesce(F.col("lp_interval"), F.when(live_plan, F.col("plan.interval"))),
+        "interval_count": F.coalesce(F.col("lp_interval_count"), F.when(live_plan, F.col("plan.interval_count"))),
+        "product_type": F.when(F.coalesce(F.col("lp_live_product"), F.lit(False)),
+                               product_type(F.col("product_name"))),
+    }
+    keep = [c for c in lines.columns if c not in resolved] + ["product_id", "product_name"]
+    return joined.select(*keep, *[expr.alias(name) for name, expr in resolved.items()])
 
 
 def invoice_coupons(invoices: DataFrame, coupons: DataFrame) -> DataFrame:
@@ -140,34 +139,34 @@ def self_serve_billing_lines(invoice_lines: DataFrame, invoices: DataFrame,
     external = external_customers(customers, internal_domain).select(
         F.col("customer_id").alias("x_customer_id"))
     accounts = account_map(links).withColumnRenamed("subscription_id", "a_subscription_id")
+    cpn = invoice_coupons(inv, coupons).withColumnRenamed("invoice_id", "c_invoice_id")
+    span_cols = []
 
     context = (inv.select("invoice_id", "subscription_id")
                .join(versions, F.col("subscription_id") == F.col("v_subscription_id"), "inner")
                .join(external, F.col("customer_id") == F.col("x_customer_id"), "inner")
-               .join(accounts, F.col("subscription_id") == F.col("a_subscription_id"), "left")
-               .drop("v_subscription_id", "x_customer_id", "a_subscription_id"))
+               .join(accounts, F.col("subscription_id") == F.col("a_subscription_id"), "left"))
     if periods is not None:
         spans = periods.select(F.col("subscription_id").alias("p_subscription_id"),
                                "first_contracted_date", "last_contracted_date")
-        context = (context.join(spans, F.col("subscription_id") == F.col("p_subscription_id"), "left")
-                   .drop("p_subscription_id"))
-    cpn = invoice_coupons(inv, coupons).withColumnRenamed("invoice_id", "c_invoice_id")
+        context = context.join(spans, F.col("subscription_id") == F.col("p_subscription_id"), "left")
+        span_cols = ["first_contracted_date", "last_contracted_date"]
     context = (context.join(cpn, F.col("invoice_id") == F.col("c_invoice_id"), "left")
-               .drop("c_invoice_id")
-               .withColumn("_fanout", F.count(F.lit(1)).over(Window.partitionBy("invoice_id"))))
+               .select("invoice_id", "subscription_id", "customer_id", "account_id", "coupon_id",
+                       "percent_off", "amount_off", *span_cols,
+                       F.count(F.lit(1)).over(Window.partitionBy("invoice_id")).alias("_fanout")))
 
     charges = subscription_lines(invoice_lines)
     line_sums = (charges.groupBy(F.col("invoice_id").alias("s_invoice_id"))
                  .agg(F.sum("amount").alias("_line_sum")))
     context = (context.join(line_sums, F.col("invoice_id") == F.col("s_invoice_id"), "inner")
-               .withColumn("invoice_total", F.col("_fanout") * F.col("_line_sum"))
-               .drop("s_invoice_id", "_fanout", "_line_sum"))
+               .select(*[c for c in context.columns if c != "_fanout"],
+                       (F.col("_fanout") * F.col("_line_sum")).alias("invoice_total")))
 
     lines = resolved_line_pricing(
         charges.select(
             F.col("invoice_id").alias("l_invoice_id"), "line_id", "amount", "currency", "price_id",
             "plan", "period_start", "period_end"),
         prices)
-    joined = lines.join(context, F.col("l_invoice_id") == F.col("invoice_id"), "inner").drop("l_invoice_id")
-    spans = ("first_contracted_date", "last_contracted_date") if periods is not None else ()
-    return joined.select(*BILLING_LINE_COLUMNS, "currency", *spans)
+    joined = lines.join(context, F.col("l_invoice_id") == F.col("invoice_id"), "inner")
+    return joined.select(*BILLING_LINE_COLUMNS, "currency", *span_cols)

@@ -20,10 +20,8 @@ def with_line_mrr(lines: DataFrame) -> DataFrame:
     daily, fully discounted and zero-count lines drop out here."""
     net = discounted_amount(F.col("amount"), F.col("percent_off"), F.col("amount_off"),
                             F.col("invoice_total"))
-    monthly = monthly_minor_units(F.col("net_amount"), F.col("recurring_interval"),
-                                  F.col("interval_count"))
-    return (lines.withColumn("net_amount", net)
-            .withColumn("mrr", mrr_major_units(monthly))
+    monthly = monthly_minor_units(net, F.col("recurring_interval"), F.col("interval_count"))
+    return (lines.withColumns({"net_amount": net, "mrr": mrr_major_units(monthly)})
             .filter(F.col("mrr") > 0))
 
 
@@ -51,11 +49,13 @@ def expand_months(line_mrr: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     n_capped = F.least(n, F.coalesce(span, n))
     offsets = F.when(n_capped >= 1, F.sequence(F.lit(0).cast("long"), n_capped - 1)).otherwise(
         F.array().cast("array<bigint>"))
-    exploded = line_mrr.select("*", start.alias("_start"), end.alias("_end"),
+    carried = [c for c in SELF_SERVE_MRR_COLUMNS if c != "month_of"] + list(keep)
+    exploded = line_mrr.select(*carried, start.alias("_start"), end.alias("_end"),
                                F.explode(offsets).alias("_k"))
     month_of = F.add_months(F.col("_start"), F.col("_k").cast("int"))
-    out = exploded.withColumn("month_of", month_of).filter(F.col("month_of") < F.col("_end"))
-    return out.select(*SELF_SERVE_MRR_COLUMNS, *keep)
+    return (exploded.select(*carried, month_of.alias("month_of"), "_end")
+            .filter(F.col("month_of") < F.col("_end"))
+            .select(*SELF_SERVE_MRR_COLUMNS, *keep))
 
 
 def self_serve_mrr(billing_lines: DataFrame, periods: DataFrame, grace_days: int = 3,
