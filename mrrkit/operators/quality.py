@@ -54,9 +54,13 @@ def invoice_sync_lag(invoice_lines: DataFrame, late_days: int = 30) -> DataFrame
 def quarantine_reason(invoice_lines: DataFrame, invoices: DataFrame) -> DataFrame:
     """Add ``reason``: the first check an invoice line fails, NULL when usable.
 
-    The invoice existence test is a left join to the distinct invoice ids."""
+    The invoice existence test is a left join to the distinct invoice ids.
+    Lines without an invoice id skip the join (they would all hash to one
+    partition), and get their reason directly."""
     ids = invoices.select(F.col("invoice_id").alias("_known")).distinct()
-    joined = invoice_lines.join(ids, F.col("invoice_id") == F.col("_known"), "left")
+    keyed = invoice_lines.filter(F.col("invoice_id").isNotNull())
+    unkeyed = invoice_lines.filter(F.col("invoice_id").isNull()).withColumn("_known", F.lit(None).cast("string"))
+    joined = keyed.join(ids, F.col("invoice_id") == F.col("_known"), "left").unionByName(unkeyed)
     reason = (F.when(F.col("invoice_id").isNull(), "no_invoice")
               .when(F.col("_known").isNull(), "unknown_invoice")
               .when(F.col("amount").isNull(), "no_amount")
