@@ -11,11 +11,13 @@ def mrr_in_usd(mrr: DataFrame, fx_rates: DataFrame) -> DataFrame:
 
     ``currency`` must be present (upper-case ISO code). USD converts at 1; any
     other currency uses the rate whose type is '<CUR> to USD' at the last day
-    of the row's month, and is NULL without one. The rate table is small and
-    bounded (one row per month and pair), so it is broadcast."""
-    rates = F.broadcast(fx_rates.select(
+    of the row's month, and is NULL without one. The rate table has one row
+    per month and currency pair; Spark's size check broadcasts it (the
+    built-in table is a local relation of known size), and a caller's larger
+    history falls back to a shuffle join."""
+    rates = fx_rates.select(
         F.col("month_ending").alias("r_month_ending"), F.col("type").alias("r_type"),
-        F.col("exchange_rate").cast("double").alias("r_rate")))
+        F.col("exchange_rate").cast("double").alias("r_rate"))
     cond = ((F.last_day(F.col("month_of")) == F.col("r_month_ending"))
             & (F.concat(F.col("currency"), F.lit(" to USD")) == F.col("r_type")))
     joined = mrr.join(rates, cond, "left")

@@ -11,6 +11,7 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FX_RATES_SCHEMA = T.StructType([
@@ -226,5 +227,8 @@ def fx_rate_rows() -> list[tuple[dt.date, str, Decimal]]:
 
 
 def fx_rates_table(spark: SparkSession) -> DataFrame:
-    """The rate table as a DataFrame (192 rows, unique by month_ending and type)."""
-    return spark.createDataFrame(fx_rate_rows(), FX_RATES_SCHEMA)
+    """The rate table as a DataFrame (192 rows, unique by month_ending and type).
+
+    Its size is fixed by the list above, so it carries a broadcast hint: joins
+    against it never shuffle the revenue rows."""
+    return F.broadcast(spark.createDataFrame(fx_rate_rows(), FX_RATES_SCHEMA))
