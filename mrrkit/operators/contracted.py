@@ -114,6 +114,16 @@ def _as_of_month(as_of) -> F.Column:
     return F.trunc(F.lit(as_of), "month")
 
 
+def month_spine(summary: DataFrame, as_of) -> DataFrame:
+    """First-of-month dates from the earliest contract month of all summary
+    rows through the as_of month, inclusive (empty when there is none or it is
+    later). One global minimum, computed as a partial aggregate, then a local
+    explode: the spine has one row per calendar month."""
+    first = summary.agg(F.min(month_start(F.col("effective_date"))).alias("first_month"))
+    return (first.filter(F.col("first_month").isNotNull())
+            .select(F.explode(month_sequence(F.col("first_month"), _as_of_month(as_of))).alias("month")))
+
+
 def contract_month_grid(first_dates: DataFrame, as_of) -> DataFrame:
     """Dense first-of-month grid from each account-product's first contract
     month through the as_of month; nothing when the first month is later."""
@@ -122,7 +132,7 @@ def contract_month_grid(first_dates: DataFrame, as_of) -> DataFrame:
                     F.explode(month_sequence(F.col("first_month"), _as_of_month(as_of))).alias("month")))
 
 
-def _rank_key(prefix: str = "") -> F.Column:
+def _rank_key() -> F.Column:
     """Ranking struct: later effective date, then later end, then contract id,
     then MRR, all descending with NULLs last (``max`` of a struct orders field
     by field with NULL lowest), followed by the carried attributes."""

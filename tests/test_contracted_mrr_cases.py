@@ -124,3 +124,12 @@ def test_grid_is_dense_and_unique(spark, sf001):
         for a, b in zip(ds, ds[1:]):
             assert (b.year * 12 + b.month) - (a.year * 12 + a.month) == 1
         assert ds[-1] == D(2024, 12, 1)
+
+
+def test_month_spine_covers_first_contract_to_as_of(spark):
+    w = crm_world(spark, [("c1", D(2024, 3, 15), [("Chat", 1200.0, 12.0)], False),
+                          ("c2", D(2024, 9, 1), [("Feed", 1200.0, 12.0)], False)])
+    summary = builders.summary_of(w.sources())
+    assert [r["month"] for r in C.month_spine(summary, AS_OF).orderBy("month").collect()] == [
+        D(2024, 3, 1), D(2024, 4, 1), D(2024, 5, 1), D(2024, 6, 1)]
+    assert C.month_spine(summary, D(2024, 1, 1)).count() == 0
