@@ -141,17 +141,18 @@ SOURCE_LINKS = (
 
 def table_checks(name: str, df: DataFrame) -> DataFrame:
     """null_key, duplicate_row and duplicate_key counts of one table in one
-    aggregation chain: rows are grouped by all columns first (repeated rows
-    collapse map-side), then a single global aggregate counts rows, distinct
-    rows, NULL keys and distinct keys."""
+    aggregation chain: rows are grouped by all columns (repeated rows collapse
+    map-side), those groups by the key, and one global aggregate over the key
+    groups counts rows, distinct rows, NULL keys and distinct keys."""
     key = df.columns[0]
     by_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    stats = by_row.agg(
+    by_key = by_row.groupBy(key).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_d"))
+    stats = by_key.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
+        F.coalesce(F.sum("_d"), F.lit(0)).alias("distinct_rows"),
         F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).alias("null_rows"),
         F.coalesce(F.sum(F.when(F.col(key).isNotNull(), F.col("_n"))), F.lit(0)).alias("keyed_rows"),
-        F.countDistinct(F.col(key)).alias("distinct_keys"))
+        F.count(F.col(key)).alias("distinct_keys"))
     checks = F.array(
         F.struct(F.lit("null_key").alias("check_name"), F.col("null_rows").cast("long").alias("violations")),
         F.struct(F.lit("duplicate_row").alias("check_name"),
