@@ -8,7 +8,6 @@ table return the committed version read back).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mrrkit.operators import contracted as C
 from mrrkit.operators import graph, periods, quality

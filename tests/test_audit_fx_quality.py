@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
-from world import D, World, make, ts
+from world import D, make
 
 from mrrkit.operators import audit, fx, graph, quality, reports
 from mrrkit.sources.fx_rates import fx_rate_rows, fx_rates_table
