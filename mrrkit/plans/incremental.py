@@ -5,7 +5,9 @@ the subscription of its invoice, and nothing in the computation crosses
 subscriptions (invoice totals, coupons, accounts and contracted spans are all
 per invoice or per subscription). So rows synced after the stored watermark
 mark the subscriptions they can affect, only those subscriptions are
-recomputed, and their stored rows are replaced. The new watermark is stored
+recomputed, and their stored rows are replaced; the table is stored in hash
+buckets of the subscription, and only the buckets of recomputed
+subscriptions are rewritten. The new watermark is stored
 in the same commit as the merged table, so it only advances when the merge
 is committed, and a stopped run restarts from the last committed watermark.
 """
@@ -27,6 +29,10 @@ from mrrkit.sources.store import TableStore
 from mrrkit.sources.tables import Sources
 
 INCREMENTAL_TABLE = "self_serve_mrr_incremental"
+# The stored table is partitioned by a hash bucket of the subscription, so a
+# run rewrites only the buckets of the subscriptions it recomputes.
+BUCKETS = 64
+BUCKET_COLUMN = "subscription_bucket"
 
 
 def _after(df: DataFrame, column: str, watermark) -> DataFrame:
@@ -95,10 +101,20 @@ def stored_watermark(store: TableStore):
     return dt.datetime.fromisoformat(value) if value else None
 
 
-def commit_incremental(store: TableStore, rows: DataFrame, watermark, extra: dict | None = None) -> DataFrame:
+def subscription_bucket(col: str = "subscription_id") -> F.Column:
+    """Storage partition of a subscription's rows: a stable hash bucket."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+
+
+def commit_incremental(store: TableStore, rows: DataFrame, watermark, extra: dict | None = None,
+                       buckets: list | None = None) -> DataFrame:
+    """Commit rows for the given subscription buckets (all buckets when None)
+    together with the new watermark, in one commit record."""
     params = {"watermark": watermark.isoformat() if watermark is not None else None}
     params.update(extra or {})
-    return store.publish(INCREMENTAL_TABLE, rows, params)
+    touched = [str(b) for b in (range(BUCKETS) if buckets is None else buckets)]
+    return store.publish_parts(INCREMENTAL_TABLE, rows.withColumn(BUCKET_COLUMN, subscription_bucket()),
+                               BUCKET_COLUMN, touched, params)
 
 
 def self_serve_mrr_incremental(spark: SparkSession, source_dir: str, output_root: str | None = None,
@@ -116,10 +132,13 @@ def self_serve_mrr_incremental(spark: SparkSession, source_dir: str, output_root
     params = {"grace_days": grace_days, "internal_domain": internal_domain}
     if not store.exists(INCREMENTAL_TABLE):
         rows = builders.self_serve_rows_of(src, grace_days, internal_domain)
-        return commit_incremental(store, rows, new_watermark, params)
+        return commit_incremental(store, rows, new_watermark, params).select(*SELF_SERVE_MRR_COLUMNS)
     affected = affected_subscriptions(src, watermark)
+    buckets = [r[0] for r in affected.select(subscription_bucket()).distinct().collect()]
     scoped = src.with_tables(invoices=src["invoices"].join(affected, "subscription_id", "left_semi"))
     fresh = builders.self_serve_rows_of(scoped, grace_days, internal_domain)
-    kept = store.read(INCREMENTAL_TABLE).join(affected, "subscription_id", "left_anti")
-    merged = kept.unionByName(fresh).select(*SELF_SERVE_MRR_COLUMNS)
-    return commit_incremental(store, merged, new_watermark, params)
+    kept = (store.read_parts(INCREMENTAL_TABLE, buckets).join(affected, "subscription_id", "left_anti")
+            .select(*SELF_SERVE_MRR_COLUMNS))
+    merged = kept.unionByName(fresh.select(*SELF_SERVE_MRR_COLUMNS))
+    stored = commit_incremental(store, merged, new_watermark, params, buckets)
+    return stored.select(*SELF_SERVE_MRR_COLUMNS)

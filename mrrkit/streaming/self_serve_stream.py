@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.operators.self_serve import SELF_SERVE_MRR_COLUMNS
+from mrrkit.functions.dates import month_start, utc_date
+from mrrkit.operators.self_serve import SELF_SERVE_MRR_COLUMNS, expand_months
 from mrrkit.plans import builders
 from mrrkit.plans import params as P
 from mrrkit.plans.publish import store_for
@@ -22,6 +23,7 @@ from mrrkit.sources.tables import Sources
 from mrrkit.streaming.micro_batches import committed_batch, stream_table
 
 RESULT_TABLE = "self_serve_mrr_stream"
+PART_COLUMN = "line_month"
 ARRIVED_PREFIX = "self_serve_mrr_stream_lines/"
 
 
@@ -35,20 +37,28 @@ def _arrived_lines(store: TableStore) -> DataFrame | None:
 
 def merge_micro_batch(store: TableStore, src: Sources, batch: DataFrame, batch_id: int,
                       grace_days: int = P.GRACE_DAYS, internal_domain: str = P.INTERNAL_DOMAIN) -> None:
-    """Merge one micro-batch of invoice lines into the maintained table."""
+    """Merge one micro-batch of invoice lines into the maintained table.
+
+    The maintained table is partitioned by the month of each row's billing
+    line. The touched invoices' lines (all received so far) name the months
+    their rows can live in; only those partitions are read, stripped of the
+    touched invoices, topped up with the recomputed rows and committed, so a
+    batch of recent lines rewrites a few recent months, not the table."""
     if batch_id <= committed_batch(store, RESULT_TABLE):
         return
     received = store.publish(f"{ARRIVED_PREFIX}batch-{batch_id:09d}", batch, {"batch_id": batch_id})
     arrived = _arrived_lines(store)
     touched = received.filter(F.col("invoice_id").isNotNull()).select("invoice_id").distinct()
     lines = arrived.join(touched, "invoice_id", "left_semi")
-    fresh = builders.self_serve_rows_of(src.with_tables(invoice_lines=lines), grace_days, internal_domain,
-                                        keep=("invoice_id",))
-    if store.exists(RESULT_TABLE):
-        kept = store.read(RESULT_TABLE).join(touched, "invoice_id", "left_anti")
-        fresh = kept.unionByName(fresh)
-    store.publish(RESULT_TABLE, fresh, {"batch_id": batch_id, "grace_days": grace_days,
-                                        "internal_domain": internal_domain})
+    line_month = month_start(utc_date(F.col("period_start")))
+    months = [str(r[0]) for r in lines.select(line_month).distinct().collect() if r[0] is not None]
+    line_mrr = builders.line_mrr_of(src.with_tables(invoice_lines=lines), grace_days, internal_domain)
+    fresh = expand_months(line_mrr.withColumn(PART_COLUMN, line_month), keep=("invoice_id", PART_COLUMN))
+    previous = store.read_parts(RESULT_TABLE, months)
+    if previous is not None:
+        fresh = previous.join(touched, "invoice_id", "left_anti").unionByName(fresh)
+    store.publish_parts(RESULT_TABLE, fresh, PART_COLUMN, months,
+                        {"batch_id": batch_id, "grace_days": grace_days, "internal_domain": internal_domain})
 
 
 def self_serve_mrr_stream(spark: SparkSession, source_dir: str, output_root: str | None = None,
