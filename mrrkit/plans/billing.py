@@ -72,10 +72,12 @@ def self_serve_billing_lines(spark: SparkSession, source_dir: str,
 def contract_overlap_flags(spark: SparkSession, source_dir: str, grace_days: int = P.GRACE_DAYS) -> DataFrame:
     """Billing lines flagged when they overlap a contracted span."""
     src = Sources(spark, source_dir)
-    flagged = periods.contract_overlap_flags(builders.billing_lines_of(src), builders.periods_of(src),
-                                             grace_days)
-    return flagged.select("line_id", "invoice_id", "subscription_id", "period_start", "period_end",
-                          "is_contracted", "first_contracted_date", "last_contracted_date")
+    lines = builders.billing_lines_of(src, periods_df=builders.periods_of(src))
+    hit = periods.overlaps_span(grace_days)
+    return lines.select("line_id", "invoice_id", "subscription_id", "period_start", "period_end",
+                        hit.alias("is_contracted"),
+                        F.when(hit, F.col("first_contracted_date")).alias("first_contracted_date"),
+                        F.when(hit, F.col("last_contracted_date")).alias("last_contracted_date"))
 
 
 def self_serve_line_mrr(spark: SparkSession, source_dir: str, grace_days: int = P.GRACE_DAYS,
