@@ -29,7 +29,7 @@ ARRIVED_PREFIX = "self_serve_mrr_stream_lines/"
 
 def _arrived_lines(store: TableStore) -> DataFrame | None:
     """All invoice lines received so far: one committed folder per batch."""
-    commits = store.commits().filter(F.col("table_name").startswith(ARRIVED_PREFIX))
+    commits = store.commits(ARRIVED_PREFIX + "*").filter(F.col("table_name").startswith(ARRIVED_PREFIX))
     latest = commits.groupBy("table_name").agg(F.max_by("version_path", "committed_ns").alias("path"))
     paths = [r["path"] for r in latest.collect()]
     return store.spark.read.parquet(*paths) if paths else None
