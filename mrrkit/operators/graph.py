@@ -32,8 +32,10 @@ def linked_account_groups(accounts: DataFrame, links: DataFrame, contracts: Data
     edges = account_subscription_edges(links, contracts)
     nodes = (accounts.select("account_id").unionByName(edges.select("account_id"))
              .filter(F.col("account_id").isNotNull()).distinct())
-    labels = cut_lineage(nodes.select("account_id", F.col("account_id").alias("label")))
-    e = edges.select(F.col("account_id").alias("e_account"), F.col("subscription_id").alias("e_sub"))
+    labels = nodes.select("account_id", F.col("account_id").alias("label"))
+    # The edges are read every round: store them once instead of re-deriving
+    # them (two scans and a distinct) per round.
+    e = cut_lineage(edges.select(F.col("account_id").alias("e_account"), F.col("subscription_id").alias("e_sub")))
     for _ in range(max_rounds):
         sub_label = (e.join(labels, F.col("e_account") == F.col("account_id"))
                      .groupBy("e_sub").agg(F.min("label").alias("s_label")))
