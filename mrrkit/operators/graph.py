@@ -1,4 +1,5 @@
-"""Connected groups of CRM accounts that share billing subscriptions."""
+"""Connected components of large graphs, and groups of CRM accounts that share
+billing subscriptions."""
 
 from __future__ import annotations
 
@@ -8,6 +9,49 @@ from pyspark.sql import functions as F
 from mrrkit.session import cut_lineage
 
 
+def _stars(edges: DataFrame) -> DataFrame:
+    """One contraction round over distinct edges (a, b).
+
+    First every node links its larger neighbours to its smallest neighbour,
+    then every node links its smaller neighbours, and itself, to the smallest
+    of them. Both steps keep the components and shorten the paths in them."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy(F.col("a").alias("k")).agg(F.min("b").alias("m")).select("k", F.least("k", "m").alias("m"))
+    large = (both.filter(F.col("b") > F.col("a")).join(least, F.col("a") == F.col("k"))
+             .select(F.col("b").alias("a"), F.col("m").alias("b"))
+             .filter(F.col("a") != F.col("b")).distinct())
+    down = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = down.groupBy(F.col("a").alias("k")).agg(F.min("b").alias("m"))
+    small = down.join(least, F.col("a") == F.col("k")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return (small.filter(F.col("a") != F.col("b"))
+            .unionByName(least.select(F.col("k").alias("a"), F.col("m").alias("b"))).distinct())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Component of every node that has a link: (node, component).
+
+    ``edges`` holds links in its first two columns, of one orderable type;
+    NULL ends and self links are ignored. A component is named by its smallest
+    node. Rounds repeat until the links no longer change; their number grows
+    with the logarithm of the longest path, whatever the order of the nodes.
+    Each round's links are checkpointed, and only a count and a checksum reach
+    the driver.
+    """
+    a, b = edges.columns[:2]
+    links = (edges.select(F.col(a).alias("a"), F.col(b).alias("b"))
+             .filter(F.col("a") != F.col("b")).distinct())
+    seen = None
+    while True:
+        links = cut_lineage(_stars(links))
+        now = tuple(links.agg(F.count(F.lit(1)),
+                              F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        if now == seen:
+            break
+        seen = now
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
 def account_subscription_edges(links: DataFrame, contracts: DataFrame) -> DataFrame:
     """Distinct (account, subscription) edges from CRM links and contracts."""
     a = links.select("account_id", "subscription_id")
@@ -17,47 +61,21 @@ def account_subscription_edges(links: DataFrame, contracts: DataFrame) -> DataFr
             .distinct())
 
 
-def linked_account_groups(accounts: DataFrame, links: DataFrame, contracts: DataFrame,
-                          max_rounds: int = 64) -> DataFrame:
-    """Connected components of the account-subscription graph.
+def linked_account_groups(accounts: DataFrame, links: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Accounts that share billing subscriptions, directly or through chains.
 
-    Every account is labelled with the smallest account id of its component,
-    found by min-label propagation through subscriptions plus pointer jumping
-    (a label is itself an account, so an account adopts its label's label),
-    which shortens long chains geometrically. Each round is a few joins and
-    partial aggregations; the labels are checkpointed every round so the plan
-    does not grow, and the loop stops when a round changes no label. One
-    action per round returns a single count to the driver.
+    One row per account; ``group_id`` is the smallest account id of its group.
+    Accounts of one subscription are linked to the smallest of them, so a
+    subscription adds no more links than it has accounts.
     """
     edges = account_subscription_edges(links, contracts)
     nodes = (accounts.select("account_id").unionByName(edges.select("account_id"))
              .filter(F.col("account_id").isNotNull()).distinct())
-    labels = nodes.select("account_id", F.col("account_id").alias("label"))
-    # The edges are read every round: store them once instead of re-deriving
-    # them (two scans and a distinct) per round.
-    e = cut_lineage(edges.select(F.col("account_id").alias("e_account"), F.col("subscription_id").alias("e_sub")))
-    for _ in range(max_rounds):
-        sub_label = (e.join(labels, F.col("e_account") == F.col("account_id"))
-                     .groupBy("e_sub").agg(F.min("label").alias("s_label")))
-        via_sub = (e.join(sub_label, "e_sub")
-                   .groupBy(F.col("e_account").alias("v_account"))
-                   .agg(F.min("s_label").alias("v_label")))
-        stepped = (labels.join(via_sub, F.col("account_id") == F.col("v_account"), "left")
-                   .select("account_id", "label",
-                           F.least(F.col("label"), F.coalesce(F.col("v_label"), F.col("label")))
-                           .alias("new_label")))
-        parent = stepped.select(F.col("account_id").alias("p_account"), F.col("new_label").alias("p_label"))
-        jumped = (stepped.join(parent, F.col("new_label") == F.col("p_account"), "left")
-                  .select("account_id", "label",
-                          F.least(F.col("new_label"), F.coalesce(F.col("p_label"), F.col("new_label")))
-                          .alias("next_label")))
-        jumped = cut_lineage(jumped)
-        changed = jumped.filter(F.col("next_label") != F.col("label")).limit(1).count()
-        labels = jumped.select("account_id", F.col("next_label").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"account groups did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy(F.col("label").alias("g")).agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, F.col("label") == F.col("g"))
-            .select("account_id", F.col("label").alias("group_id"), "group_size"))
+    smallest = edges.groupBy("subscription_id").agg(F.min("account_id").alias("first_account"))
+    pairs = edges.join(smallest, "subscription_id").select("account_id", "first_account")
+    groups = connected_components(pairs)
+    labels = (nodes.join(groups, F.col("account_id") == F.col("node"), "left")
+              .select("account_id", F.coalesce("component", "account_id").alias("group_id")))
+    sizes = labels.groupBy(F.col("group_id").alias("g")).agg(F.count(F.lit(1)).alias("group_size"))
+    return (labels.join(sizes, F.col("group_id") == F.col("g"))
+            .select("account_id", "group_id", "group_size"))

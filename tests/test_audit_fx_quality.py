@@ -138,11 +138,14 @@ def test_account_groups_match_union_find(spark, sf001):
 
 
 def test_account_groups_follow_long_chains(spark):
-    n = 40
-    accounts = make(spark, "crm_accounts", [{"account_id": f"a{i:03d}"} for i in range(n)])
+    # The smallest id sits at one end and the rest descend, so its label has the
+    # whole chain to travel.
+    n = 200
+    chain = ["a000"] + [f"a{i:03d}" for i in range(n - 1, 0, -1)]
+    accounts = make(spark, "crm_accounts", [{"account_id": a} for a in chain])
     links = make(spark, "crm_subscription_links",
-                 [{"account_id": f"a{i:03d}", "subscription_id": f"s{i}"} for i in range(n)]
-                 + [{"account_id": f"a{i + 1:03d}", "subscription_id": f"s{i}"} for i in range(n - 1)])
+                 [{"account_id": a, "subscription_id": f"s{i}"} for i, a in enumerate(chain)]
+                 + [{"account_id": a, "subscription_id": f"s{i}"} for i, a in enumerate(chain[1:])])
     contracts = make(spark, "contracts", [])
     rows = graph.linked_account_groups(accounts, links, contracts).collect()
     assert {(r["group_id"], r["group_size"]) for r in rows} == {("a000", n)}
