@@ -126,6 +126,6 @@ def document_languages(spark: SparkSession, source_dir: str, most: int = 2000) -
     held out."""
     documents = corpus_table(spark, source_dir, "documents")
     known = documents.filter(F.col("lang").isNotNull() & (F.octet_length("text") <= 1 << 20) & ~held_out(F.col("doc_id")))
-    sample = bounded_sample(known.select("doc_id", "text", "lang"), F.col("lang"), F.col("doc_id"), most)
+    sample = bounded_sample(known.select("doc_id", "text", "lang"), F.col("lang"), F.col("doc_id"), most).toPandas()
     model = fit_languages(sample["text"].tolist(), sample["lang"].tolist()) if len(sample) else None
     return identify(spark, model, documents).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "ambiguous")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,15 +56,14 @@ def codes(data: np.ndarray, n: int, bits: int, at: np.ndarray | None = None) ->
     return h
 
 
-def bounded_sample(rows: DataFrame, stratum: Column, key: Column, most: int) -> pd.DataFrame:
+def bounded_sample(rows: DataFrame, stratum: Column, key: Column, most: int) -> DataFrame:
     """At most about ``most`` rows of each stratum, chosen by a hash of ``key``,
     the same on every run. ``weight`` is the number of rows that each stands
     for."""
     rows = rows.withColumn("stratum", stratum.cast("string"))
     share = {r["stratum"]: min(1.0, most / r["count"]) for r in rows.groupBy("stratum").count().collect()}
     if not share:
-        return rows.limit(0).toPandas().assign(weight=[])
-    kept = F.create_map(*[F.lit(x) for kv in share.items() for x in kv])
+        return rows.limit(0).withColumn("weight", F.lit(1.0))
+    kept = F.create_map(*[F.lit(x) for kv in share.items() for x in kv])[F.col("stratum")]
     place = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    sample = rows.filter(place < kept[F.col("stratum")]).toPandas()
-    return sample.assign(weight=[1 / share[s] for s in sample["stratum"]])
+    return rows.filter(place < kept).withColumn("weight", 1 / kept)

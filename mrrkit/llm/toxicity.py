@@ -9,9 +9,11 @@ trust them.
 
 from __future__ import annotations
 
+import pickle
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -46,6 +48,17 @@ def presence(texts: Iterable[str | None], kept: np.ndarray | None = None) -> tup
     return both >> 32, both & 0xFFFFFFFF
 
 
+def common_features(texts: list[str | None], least: int = 3) -> np.ndarray:
+    """Numbers the features that occur in at least so many texts; the rest is -1."""
+    seen = np.zeros(len(NGRAMS) << BITS, np.int32)
+    for s in range(0, len(texts), 200):
+        seen += np.bincount(presence(texts[s:s + 200])[1], minlength=len(seen)).astype(np.int32)
+    kept = np.full(len(seen), -1, np.int32)
+    common = np.flatnonzero(seen >= least)
+    kept[common] = np.arange(len(common))
+    return kept
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -84,15 +97,22 @@ def fit_linear(x: np.ndarray, y: np.ndarray, weight: np.ndarray, decay: float =
 
 @dataclass
 class ClassifierChain:
-    """Models in the order of ``categories``; ``kept`` numbers the n-grams in use."""
+    """Models in the order of ``categories`` over the n-grams ``in_use``."""
 
     categories: tuple[str, ...]
-    kept: np.ndarray
+    in_use: np.ndarray
     models: list[LinearModel]
 
+    @cached_property
+    def kept(self) -> np.ndarray:
+        """The place of each possible n-gram among those in use, or -1."""
+        kept = np.full(len(NGRAMS) << BITS, -1, np.int32)
+        kept[self.in_use] = np.arange(len(self.in_use))
+        return kept.reshape(len(NGRAMS), -1)
+
     def predict(self, texts: Iterable[str | None], n: int) -> np.ndarray:
         """Probability of each category, one row per text."""
-        width = int(self.kept.max()) + 1
+        width = len(self.in_use)
         out = np.zeros((n, len(self.categories)))
         text, feature = presence(texts, self.kept)
         for j, model in enumerate(self.models):
@@ -101,9 +121,8 @@ class ClassifierChain:
         return out
 
 
-def _choose(text, feature, y, weight, most: int) -> np.ndarray:
-    """The features whose presence tells most about any category."""
-    n = len(NGRAMS) << BITS
+def _choose(text, feature, n: int, y, most: int) -> np.ndarray:
+    """Those of n features whose presence tells most about any category."""
     total = np.bincount(feature, minlength=n)
     rows, score = len(y), np.zeros(n)
     for j in range(y.shape[1]):
@@ -122,19 +141,22 @@ def fit_chain(texts: list[str | None], labels: np.ndarray, weight: np.ndarray, c
     texts share a fold."""
     y = labels.astype(np.float32)
     fold = np.array([zlib.crc32((t or "").encode("utf-8", "replace")) % FOLDS for t in texts])
-    text, feature = presence(texts)
+    common = common_features(texts)
+    n = int(common.max()) + 1
+    text, feature = (a.astype(np.int32) for a in presence(texts, common.reshape(len(NGRAMS), -1)))
 
     def matrix(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Presence of the features that are chosen on ``rows``, for all rows."""
+        """Presence of the features that are chosen on ``rows``, for all rows, and
+        the features."""
         of = rows[text]
         renumbered = np.cumsum(rows) - 1
-        best = _choose(renumbered[text[of]], feature[of], y[rows], weight[rows], features)
-        place = np.full(len(NGRAMS) << BITS, -1, np.int32)
+        best = _choose(renumbered[text[of]], feature[of], n, y[rows], features)
+        place = np.full(n, -1, np.int32)
         place[best] = np.arange(len(best))
         x = np.zeros((len(texts), len(best)), np.float32)
         hit = place[feature] >= 0
         x[text[hit], place[feature[hit]]] = 1
-        return x, place
+        return x, best
 
     unseen = np.zeros_like(y)
     for f in range(FOLDS):
@@ -146,13 +168,13 @@ def fit_chain(texts: list[str | None], labels: np.ndarray, weight: np.ndarray, c
         for j in range(y.shape[1]):
             model = fit_linear(np.hstack([x[rows], y[rows, :j]]), y[rows, j], weight[rows])
             unseen[~rows, j] = model.predict(np.hstack([x[~rows], unseen[~rows, :j]]))
-    x, place = matrix(np.ones(len(texts), bool))
+    x, best = matrix(np.ones(len(texts), bool))
     models = [fit_linear(np.hstack([x, unseen[:, :j]]), y[:, j], weight) for j in range(y.shape[1])]
-    return ClassifierChain(categories, place.reshape(len(NGRAMS), -1), models)
+    return ClassifierChain(categories, np.flatnonzero(common >= 0)[best], models)
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, categories: tuple[str, ...] = ("quality", "toxic"),
-                   most: int = 3000) -> ClassifierChain | None:
+                   most: int = 2000) -> ClassifierChain | None:
     """A chain over the label columns ``categories``, fitted on at most about
     ``most`` documents of each combination of labels (documents over 1 MB are
     left out of the fit, as are rows with a NULL label). None without labels."""
@@ -160,10 +182,17 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, categories: tuple[st
     rows = (documents.filter(F.octet_length("text") <= 1 << 20).select("doc_id", "text")
             .join(known, "doc_id").select("doc_id", "text", *categories))
     sample = bounded_sample(rows, F.concat_ws(",", *categories), F.col("doc_id"), most)
-    if not len(sample):
-        return None
-    sample = sample.sort_values("doc_id", kind="stable")
-    return fit_chain(sample["text"].tolist(), sample[list(categories)].to_numpy() > 0, sample["weight"].to_numpy(), categories)
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([*batches, pd.DataFrame(columns=["doc_id", "text", "weight", *categories])])
+        if len(rows):
+            rows = rows.sort_values("doc_id", kind="stable")
+            chain = fit_chain(rows["text"].tolist(), rows[list(categories)].to_numpy(float) > 0, rows["weight"].to_numpy(float), categories)
+            yield pd.DataFrame({"chain": [pickle.dumps(chain)]})
+
+    # The sample's size is bounded, so one task fits the chain.
+    fitted = sample.drop("stratum").repartition(1).mapInPandas(fit, "chain binary").collect()
+    return pickle.loads(bytes(fitted[0]["chain"])) if fitted else None
 
 
 def toxicity_of(spark: SparkSession, chain: ClassifierChain, text: Column) -> Column:
