@@ -21,7 +21,7 @@ from mrrkit.llm.tables import corpus_table, new_shared_folder, stored
 from mrrkit.operators.graph import connected_components
 
 FANOUT = 8
-PAIRS_AT_ONCE = 2_000_000
+PAIRS_AT_ONCE = 250_000
 
 
 def fingerprint(text: bytes, shingle: int = 3, seed: int = 42) -> int:

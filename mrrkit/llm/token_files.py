@@ -33,7 +33,7 @@ from mrrkit.llm.tables import corpus_table, filesystem, new_shared_folder, store
 MAGIC = b"IDS8B\x00\x00\x01"
 SEGMENT = 1 << 20
 PART = np.dtype([("doc_id", "<i8"), ("known", "u1"), ("continues", "u1"), ("n", "<u8")])
-MOST_CACHED_WORDS = 400_000
+MOST_CACHED_WORDS = 200_000
 
 
 class WordTokenizer:

@@ -179,9 +179,10 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, categories: tuple[st
     ``most`` documents of each combination of labels (documents over 1 MB are
     left out of the fit, as are rows with a NULL label). None without labels."""
     known = labels.select("doc_id", *categories).dropna().dropDuplicates(["doc_id"])
-    rows = (documents.filter(F.octet_length("text") <= 1 << 20).select("doc_id", "text")
-            .join(known, "doc_id").select("doc_id", "text", *categories))
-    sample = bounded_sample(rows, F.concat_ws(",", *categories), F.col("doc_id"), most)
+    sample = bounded_sample(known, F.concat_ws(",", *categories), F.col("doc_id"), most).drop("stratum")
+    # The sample's size is bounded, so it can be broadcast to the documents.
+    sample = (documents.filter(F.octet_length("text") <= 1 << 20).select("doc_id", "text")
+              .join(F.broadcast(sample), "doc_id"))
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([*batches, pd.DataFrame(columns=["doc_id", "text", "weight", *categories])])
@@ -190,8 +191,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, categories: tuple[st
             chain = fit_chain(rows["text"].tolist(), rows[list(categories)].to_numpy(float) > 0, rows["weight"].to_numpy(float), categories)
             yield pd.DataFrame({"chain": [pickle.dumps(chain)]})
 
-    # The sample's size is bounded, so one task fits the chain.
-    fitted = sample.drop("stratum").repartition(1).mapInPandas(fit, "chain binary").collect()
+    # One task fits the chain.
+    fitted = sample.repartition(1).mapInPandas(fit, "chain binary").collect()
     return pickle.loads(bytes(fitted[0]["chain"])) if fitted else None
 
 
