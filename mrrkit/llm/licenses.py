@@ -72,7 +72,7 @@ RULES = [
 ]
 
 # Every known sentence holds one of these; texts without any aren't split.
-CUE = r"(?i)licen|permi|redistribut|copyright|warrant|rights reserved|free software|public domain|neither the name"
+CUE = r"(?i)licen|permi|redistribut|copyright|warrant|rights reserved|free software|public domain|neither the name|(released|distributed|available) under"
 
 
 def known_sentences() -> dict[str, str]:
