@@ -297,13 +297,13 @@ def missing_fx_rates(usd_rows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def mrr_forecast(monthly: DataFrame, as_of, horizon: int = 12, window_months: int = 24) -> DataFrame:
+def mrr_forecast(monthly: DataFrame, as_of, horizon: int = 12, half_life_months: float = 18.0) -> DataFrame:
     """Linear-trend forecast of monthly MRR per channel.
 
-    For each channel, an ordinary least-squares line is fitted to the monthly
-    totals of the ``window_months`` months up to the as_of month (months after
-    it, such as pre-billed annual periods, are not history), and extended
-    ``horizon`` months past the as_of month. The fit needs only five sums per
+    For each channel, a least-squares line is fitted to all monthly totals up to
+    the as_of month (months after it, such as pre-billed annual periods, are not
+    history), and extended ``horizon`` months past it. A month counts half as
+    much as one ``half_life_months`` later. The fit needs only six sums per
     channel, so it is one partial aggregation; forecasts below zero are
     reported as zero. ``monthly`` has columns month, channel, mrr."""
     if isinstance(as_of, str):
@@ -311,18 +311,21 @@ def mrr_forecast(monthly: DataFrame, as_of, horizon: int = 12, window_months: in
     last = F.trunc(F.lit(as_of), "month")
     t = (F.year("month") * 12 + F.month("month")).cast("double")
     t_last = (F.year(last) * 12 + F.month(last)).cast("double")
-    hist = (monthly.filter((F.col("month") <= last) & (F.col("month") > F.add_months(last, -window_months)))
-            .select("channel", t.alias("t"), F.col("mrr").alias("y")))
+    # Months are counted from the as_of month, which keeps the sums small.
+    hist = (monthly.filter(F.col("month") <= last)
+            .select("channel", (t - t_last).alias("t"), F.col("mrr").alias("y"))
+            .withColumn("w", F.pow(F.lit(2.0), F.col("t") / half_life_months)))
     fit = hist.groupBy("channel").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("y")).alias("sty"))
-    denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(0.0)
+        F.count(F.lit(1)).alias("n"), F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("t")).alias("st"),
+        F.sum(F.col("w") * F.col("y")).alias("sy"), F.sum(F.col("w") * F.col("t") * F.col("t")).alias("stt"),
+        F.sum(F.col("w") * F.col("t") * F.col("y")).alias("sty"))
+    denom = F.col("sw") * F.col("stt") - F.col("st") * F.col("st")
+    slope = F.when(F.col("n") > 1, (F.col("sw") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(0.0)
     fit = fit.withColumn("slope", slope).withColumn(
-        "intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n"))
+        "intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("sw"))
     ahead = fit.select("channel", "n", "slope", "intercept",
                        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k"))
-    value = F.col("intercept") + F.col("slope") * (t_last + F.col("k"))
+    value = F.col("intercept") + F.col("slope") * F.col("k")
     return ahead.select(
         "channel", F.add_months(last, F.col("k")).alias("month"),
         F.greatest(value, F.lit(0.0)).alias("forecast_mrr"),

@@ -237,10 +237,11 @@ def grace_period_sensitivity(spark: SparkSession, source_dir: str, settings=P.GR
     return wide.select(F.explode(entries).alias("e")).select("e.*")
 
 
-def churn_risk_scores(spark: SparkSession, source_dir: str, as_of=P.AS_OF) -> DataFrame:
-    """Three-month churn probability of each subscription active at as_of."""
+def churn_risk_scores(spark: SparkSession, source_dir: str, as_of,
+                      internal_domain: str = P.INTERNAL_DOMAIN) -> DataFrame:
+    """Three-month churn probability of each external subscription active at as_of."""
     from mrrkit.operators.churn import churn_risk_scores as score
 
     src = Sources(spark, source_dir)
     return score(src["subscription_history"], src["invoices"], src["invoice_lines"], src["prices"],
-                 src["billing_customers"], as_of)
+                 src["billing_customers"], as_of, internal_domain)

@@ -58,11 +58,11 @@ def summary_of(src: Sources) -> DataFrame:
     return contracted.contract_summary(contracted.support_allocation(contract_lines_of(src)))
 
 
-def contracted_rows_of(src: Sources, as_of=P.AS_OF, zero_inactive: bool = False) -> DataFrame:
+def contracted_rows_of(src: Sources, as_of, zero_inactive: bool = False) -> DataFrame:
     return contracted.contracted_mrr(summary_of(src), as_of, zero_inactive)
 
 
-def account_mrr_of(src: Sources, as_of=P.AS_OF, grace_days: int = P.GRACE_DAYS,
+def account_mrr_of(src: Sources, as_of, grace_days: int = P.GRACE_DAYS,
                    internal_domain: str = P.INTERNAL_DOMAIN) -> DataFrame:
     from mrrkit.operators import reports
     return reports.account_monthly_mrr(contracted_rows_of(src, as_of),

@@ -53,13 +53,13 @@ def first_contract_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.first_contract_dates(builders.summary_of(Sources(spark, source_dir)))
 
 
-def contract_month_grid(spark: SparkSession, source_dir: str, as_of=P.AS_OF) -> DataFrame:
+def contract_month_grid(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
     """Dense account-product month grid through the as_of month."""
     summary = builders.summary_of(Sources(spark, source_dir))
     return C.contract_month_grid(C.first_contract_dates(summary), as_of)
 
 
-def contracted_mrr(spark: SparkSession, source_dir: str, as_of=P.AS_OF, output_root: str | None = None,
+def contracted_mrr(spark: SparkSession, source_dir: str, as_of, output_root: str | None = None,
                    publish: bool = True) -> DataFrame:
     """Contracted MRR per account, product and month; published as the
     contracted MRR table (replacing the previous version) and returned sorted
@@ -71,12 +71,12 @@ def contracted_mrr(spark: SparkSession, source_dir: str, as_of=P.AS_OF, output_r
     return C.sort_contracted(rows)
 
 
-def contracted_mrr_active_only(spark: SparkSession, source_dir: str, as_of=P.AS_OF) -> DataFrame:
+def contracted_mrr_active_only(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
     """Contracted MRR that is zero in months whose winning contract is inactive."""
     return builders.contracted_rows_of(Sources(spark, source_dir), as_of, zero_inactive=True)
 
 
-def contracted_mrr_stacked(spark: SparkSession, source_dir: str, as_of=P.AS_OF) -> DataFrame:
+def contracted_mrr_stacked(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
     """Contracted MRR where all active contracts of a month add up."""
     return C.contracted_mrr_stacked(builders.summary_of(Sources(spark, source_dir)), as_of)
 
@@ -121,7 +121,7 @@ def contracts_without_billing(spark: SparkSession, source_dir: str) -> DataFrame
                                              src["subscription_history"])
 
 
-def contract_renewals_due(spark: SparkSession, source_dir: str, as_of=P.AS_OF,
+def contract_renewals_due(spark: SparkSession, source_dir: str, as_of,
                           horizon_days: int = P.RENEWAL_HORIZON_DAYS) -> DataFrame:
     """Activated contracts ending within the horizon after as_of."""
     src = Sources(spark, source_dir)
@@ -139,10 +139,3 @@ def linked_account_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts grouped by shared billing subscriptions, directly or in chains."""
     src = Sources(spark, source_dir)
     return graph.linked_account_groups(src["crm_accounts"], src["crm_subscription_links"], src["contracts"])
-
-
-def contracted_mrr_table(spark: SparkSession, source_dir: str, as_of=P.AS_OF) -> DataFrame:
-    """Unsorted contracted MRR rows (for composition)."""
-    return builders.contracted_rows_of(Sources(spark, source_dir), as_of).select(*C.CONTRACTED_MRR_COLUMNS)
-
-

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-# Reporting date of the contracted series: the grid runs through this month.
-# Pass the close date of the period you report on.
-AS_OF = dt.date(2024, 12, 31)
 # Days by which a contracted span is widened before billing lines are tested
 # against it, to absorb late or early contract data entry.
 GRACE_DAYS = 3

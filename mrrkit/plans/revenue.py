@@ -16,35 +16,35 @@ def _both(spark: SparkSession, source_dir: str, as_of, grace_days: int, internal
             builders.self_serve_rows_of(src, grace_days, internal_domain))
 
 
-def mrr_by_month_channel(spark: SparkSession, source_dir: str, as_of=P.AS_OF, grace_days: int = P.GRACE_DAYS,
+def mrr_by_month_channel(spark: SparkSession, source_dir: str, as_of, grace_days: int = P.GRACE_DAYS,
                          internal_domain: str = P.INTERNAL_DOMAIN) -> DataFrame:
     """Total MRR per month for the contracted and self-serve channels."""
     return reports.mrr_by_month_channel(*_both(spark, source_dir, as_of, grace_days, internal_domain))
 
 
-def mrr_by_product_type_month(spark: SparkSession, source_dir: str, as_of=P.AS_OF,
+def mrr_by_product_type_month(spark: SparkSession, source_dir: str, as_of,
                               grace_days: int = P.GRACE_DAYS,
                               internal_domain: str = P.INTERNAL_DOMAIN) -> DataFrame:
     """MRR per month, channel and product type."""
     return reports.mrr_by_product_type_month(*_both(spark, source_dir, as_of, grace_days, internal_domain))
 
 
-def account_monthly_mrr(spark: SparkSession, source_dir: str, as_of=P.AS_OF, grace_days: int = P.GRACE_DAYS,
+def account_monthly_mrr(spark: SparkSession, source_dir: str, as_of, grace_days: int = P.GRACE_DAYS,
                         internal_domain: str = P.INTERNAL_DOMAIN) -> DataFrame:
     """Contracted, self-serve and total MRR per account and month."""
     return reports.account_monthly_mrr(*_both(spark, source_dir, as_of, grace_days, internal_domain))
 
 
-def _account_mrr(spark, source_dir, as_of=P.AS_OF):
+def _account_mrr(spark, source_dir, as_of):
     return builders.account_mrr_of(Sources(spark, source_dir), as_of)
 
 
-def arr_by_account(spark: SparkSession, source_dir: str, as_of=P.AS_OF) -> DataFrame:
+def arr_by_account(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
     """Annual run rate per account in the as_of month."""
     return reports.arr_by_account(_account_mrr(spark, source_dir, as_of), as_of)
 
 
-def paying_customers_by_month(spark: SparkSession, source_dir: str, as_of=P.AS_OF) -> DataFrame:
+def paying_customers_by_month(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
     """Paying self-serve customers and contracted accounts per month."""
     return reports.paying_customers_by_month(*_both(spark, source_dir, as_of, P.GRACE_DAYS, P.INTERNAL_DOMAIN))
 
@@ -54,38 +54,37 @@ def approx_paying_customers_by_month(spark: SparkSession, source_dir: str) -> Da
     return reports.approx_paying_customers_by_month(builders.self_serve_rows_of(Sources(spark, source_dir)))
 
 
-def approx_mrr_quantiles(spark: SparkSession, source_dir: str, as_of=P.AS_OF) -> DataFrame:
+def approx_mrr_quantiles(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
     """Approximate median, p90 and p99 of account total MRR per month."""
     return reports.approx_mrr_quantiles(_account_mrr(spark, source_dir, as_of))
 
 
-def top_accounts_by_month(spark: SparkSession, source_dir: str, as_of=P.AS_OF, k: int = P.TOP_K) -> DataFrame:
+def top_accounts_by_month(spark: SparkSession, source_dir: str, as_of, k: int = P.TOP_K) -> DataFrame:
     """The largest accounts by total MRR per month."""
     return reports.top_accounts_by_month(_account_mrr(spark, source_dir, as_of), k)
 
 
-def mrr_waterfall(spark: SparkSession, source_dir: str, as_of=P.AS_OF) -> DataFrame:
+def mrr_waterfall(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
     """Monthly MRR movement by kind."""
     return reports.mrr_waterfall(_account_mrr(spark, source_dir, as_of))
 
 
-def net_revenue_retention(spark: SparkSession, source_dir: str, as_of=P.AS_OF) -> DataFrame:
+def net_revenue_retention(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
     """Twelve-month net revenue retention per month."""
     return reports.net_revenue_retention(_account_mrr(spark, source_dir, as_of))
 
 
-def revenue_retention_cohorts(spark: SparkSession, source_dir: str, as_of=P.AS_OF) -> DataFrame:
+def revenue_retention_cohorts(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
     """MRR and active accounts per starting-month cohort over time."""
     return reports.revenue_retention_cohorts(_account_mrr(spark, source_dir, as_of))
 
 
-def self_serve_to_contracted_moves(spark: SparkSession, source_dir: str, as_of=P.AS_OF) -> DataFrame:
+def self_serve_to_contracted_moves(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
     """Accounts that moved from self-serve to a contract."""
     return reports.self_serve_to_contracted_moves(_account_mrr(spark, source_dir, as_of))
 
 
-def mrr_forecast(spark: SparkSession, source_dir: str, as_of=P.AS_OF, horizon: int = 12,
-                 window_months: int = 24) -> DataFrame:
+def mrr_forecast(spark: SparkSession, source_dir: str, as_of, horizon: int = 12) -> DataFrame:
     """Twelve-month linear-trend forecast of MRR per channel from the monthly series."""
     monthly = reports.mrr_by_month_channel(*_both(spark, source_dir, as_of, P.GRACE_DAYS, P.INTERNAL_DOMAIN))
-    return reports.mrr_forecast(monthly, as_of, horizon, window_months)
+    return reports.mrr_forecast(monthly, as_of, horizon)

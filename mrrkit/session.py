@@ -25,15 +25,13 @@ def cluster_settings(input_bytes: int, executor_cores: int,
     """Shuffle and scan sizing for a cluster run over ``input_bytes`` of sources.
 
     Shuffles start with enough partitions for roughly ``target_partition_bytes``
-    each (at least two and at most twenty waves of the cluster's cores, which
-    keeps shuffle bookkeeping bounded) and adaptive execution
-    coalesces them at run time to the same advisory size, so partitions fit in
+    each, at least two per core, and adaptive execution coalesces them at run time to the same advisory size, so partitions fit in
     executor memory at any scale without hand tuning per job. Scan splits use
     the same size. Skewed shuffle partitions (a hot invoice, price or account)
     are split by the skew-join rule once they exceed five times the median.
     """
     by_size = -(-input_bytes // target_partition_bytes)
-    partitions = max(2 * executor_cores, min(by_size, 20 * executor_cores))
+    partitions = max(2 * executor_cores, by_size)
     size = str(target_partition_bytes)
     return {
         "spark.sql.shuffle.partitions": str(partitions),

@@ -8,9 +8,9 @@ from mrrkit.plans import billing, crm, revenue
 JOBS = {
     "contracted_periods": lambda s, d: crm.contracted_periods(s, d, publish=False),
     "self_serve_mrr": lambda s, d: billing.self_serve_mrr(s, d, publish=False),
-    "contracted_mrr": lambda s, d: crm.contracted_mrr(s, d, publish=False),
+    "contracted_mrr": lambda s, d: crm.contracted_mrr(s, d, "2024-12-31", publish=False),
     "subscription_audit": billing.subscription_audit,
-    "mrr_waterfall": revenue.mrr_waterfall,
+    "mrr_waterfall": lambda s, d: revenue.mrr_waterfall(s, d, "2024-12-31"),
     "grace_period_sensitivity": billing.grace_period_sensitivity,
 }
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")

@@ -67,10 +67,10 @@ def test_refresh_publishes_every_table_and_reruns_identically(spark, sf001, scra
     from mrrkit.plans.refresh import REFRESH_ORDER, revenue_refresh
     from mrrkit.sources.store import TableStore
 
-    first = {r["table_name"]: r["row_count"] for r in revenue_refresh(spark, sf001, output_root=scratch_dir).collect()}
+    first = {r["table_name"]: r["row_count"] for r in revenue_refresh(spark, sf001, "2024-12-31", output_root=scratch_dir).collect()}
     store = TableStore(spark, scratch_dir)
     before = {t: store.read(t) for t in REFRESH_ORDER}
-    second = {r["table_name"]: r["row_count"] for r in revenue_refresh(spark, sf001, output_root=scratch_dir).collect()}
+    second = {r["table_name"]: r["row_count"] for r in revenue_refresh(spark, sf001, "2024-12-31", output_root=scratch_dir).collect()}
     assert set(first) == set(REFRESH_ORDER) and first == second
     for t in REFRESH_ORDER:
         assert same_bag(before[t], store.read(t))
