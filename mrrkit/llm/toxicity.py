@@ -28,6 +28,13 @@ BITS = 20
 FOLDS = 3
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values. Sorting is several times faster here than the
+    hash table of ``np.unique``."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
+
+
 def presence(texts: Iterable[str | None], kept: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct (text number, feature) pairs; only features with ``kept`` >= 0,
     renumbered by it, where it is given."""
@@ -43,8 +50,8 @@ def presence(texts: Iterable[str | None], kept: np.ndarray | None = None) -> tup
                 at, code = words[in_use], code[in_use]
             feature = kept[j][code].astype(np.int64) if kept is not None else code + np.int64(j << BITS)
             text = numbers[np.maximum(0, np.searchsorted(starts, at, "right") - 1)]
-            pairs.append(np.unique((text.astype(np.int64) << 32) | feature))
-    both = np.unique(np.concatenate(pairs)) if pairs else np.empty(0, np.int64)
+            pairs.append(distinct((text.astype(np.int64) << 32) | feature))
+    both = distinct(np.concatenate(pairs)) if pairs else np.empty(0, np.int64)
     return both >> 32, both & 0xFFFFFFFF
 
 
