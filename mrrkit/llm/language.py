@@ -9,7 +9,8 @@ ambiguous.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -94,6 +95,21 @@ def fit_languages(texts: list[str], languages: list[str]) -> LanguageCode:
     return LanguageCode(names, code, weights.astype(np.float32))
 
 
+def train_languages(known: DataFrame, most: int = 2000) -> LanguageCode | None:
+    """A code over the values of ``lang``, fitted on at most about ``most``
+    documents of each. None without documents."""
+    sample = bounded_sample(known.select("doc_id", "text", "lang"), F.col("lang"), F.col("doc_id"), most)
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([*batches, pd.DataFrame(columns=["text", "lang"])])
+        if len(rows):
+            yield pd.DataFrame({"model": [pickle.dumps(fit_languages(rows["text"].tolist(), rows["lang"].tolist()))]})
+
+    # One task fits the code.
+    fitted = sample.select("text", "lang").repartition(1).mapInPandas(fit, "model binary").collect()
+    return pickle.loads(bytes(fitted[0]["model"])) if fitted else None
+
+
 def identify(spark: SparkSession, model: LanguageCode | None, documents: DataFrame, ambiguous_below: float = 0.2) -> DataFrame:
     """(doc_id, lang_pred, score, ambiguous) of every document from its text
     alone. Texts that are NULL or hold no letter are ``und`` with score 0, as is
@@ -126,6 +142,5 @@ def document_languages(spark: SparkSession, source_dir: str, most: int = 2000) -
     held out."""
     documents = corpus_table(spark, source_dir, "documents")
     known = documents.filter(F.col("lang").isNotNull() & (F.octet_length("text") <= 1 << 20) & ~held_out(F.col("doc_id")))
-    sample = bounded_sample(known.select("doc_id", "text", "lang"), F.col("lang"), F.col("doc_id"), most).toPandas()
-    model = fit_languages(sample["text"].tolist(), sample["lang"].tolist()) if len(sample) else None
-    return identify(spark, model, documents).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "ambiguous")
+    return identify(spark, train_languages(known, most), documents).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "ambiguous")
