@@ -104,6 +104,34 @@ BILLING_LINE_COLUMNS = (
 )
 
 
+def invoice_context(invoices: DataFrame, subscription_history: DataFrame, customers: DataFrame,
+                    coupons: DataFrame, links: DataFrame, internal_domain: str = DEFAULT_INTERNAL_DOMAIN,
+                    periods: DataFrame | None = None) -> DataFrame:
+    """Countable invoice x current version x external customer x CRM account x
+    live coupon, with the subscription's contracted span when ``periods`` is given."""
+    inv = countable_invoices(invoices)
+    versions = current_subscriptions(subscription_history).select(
+        F.col("subscription_id").alias("v_subscription_id"), "customer_id")
+    external = external_customers(customers, internal_domain).select(
+        F.col("customer_id").alias("x_customer_id"))
+    accounts = account_map(links).withColumnRenamed("subscription_id", "a_subscription_id")
+    cpn = invoice_coupons(inv, coupons).withColumnRenamed("invoice_id", "c_invoice_id")
+    span_cols = []
+
+    context = (inv.select("invoice_id", "subscription_id")
+               .join(versions, F.col("subscription_id") == F.col("v_subscription_id"), "inner")
+               .join(external, F.col("customer_id") == F.col("x_customer_id"), "inner")
+               .join(accounts, F.col("subscription_id") == F.col("a_subscription_id"), "left"))
+    if periods is not None:
+        spans = periods.select(F.col("subscription_id").alias("p_subscription_id"),
+                               "first_contracted_date", "last_contracted_date")
+        context = context.join(spans, F.col("subscription_id") == F.col("p_subscription_id"), "left")
+        span_cols = ["first_contracted_date", "last_contracted_date"]
+    return (context.join(cpn, F.col("invoice_id") == F.col("c_invoice_id"), "left")
+            .select("invoice_id", "subscription_id", "customer_id", "account_id", "coupon_id",
+                    "percent_off", "amount_off", *span_cols))
+
+
 def self_serve_billing_lines(invoice_lines: DataFrame, invoices: DataFrame,
                              subscription_history: DataFrame, customers: DataFrame,
                              prices: DataFrame, coupons: DataFrame, links: DataFrame,
@@ -133,28 +161,9 @@ def self_serve_billing_lines(invoice_lines: DataFrame, invoices: DataFrame,
     contracted-overlap test later runs as a row filter on the joined lines
     instead of a second shuffle of the line stream by subscription.
     """
-    inv = countable_invoices(invoices)
-    versions = current_subscriptions(subscription_history).select(
-        F.col("subscription_id").alias("v_subscription_id"), "customer_id")
-    external = external_customers(customers, internal_domain).select(
-        F.col("customer_id").alias("x_customer_id"))
-    accounts = account_map(links).withColumnRenamed("subscription_id", "a_subscription_id")
-    cpn = invoice_coupons(inv, coupons).withColumnRenamed("invoice_id", "c_invoice_id")
-    span_cols = []
-
-    context = (inv.select("invoice_id", "subscription_id")
-               .join(versions, F.col("subscription_id") == F.col("v_subscription_id"), "inner")
-               .join(external, F.col("customer_id") == F.col("x_customer_id"), "inner")
-               .join(accounts, F.col("subscription_id") == F.col("a_subscription_id"), "left"))
-    if periods is not None:
-        spans = periods.select(F.col("subscription_id").alias("p_subscription_id"),
-                               "first_contracted_date", "last_contracted_date")
-        context = context.join(spans, F.col("subscription_id") == F.col("p_subscription_id"), "left")
-        span_cols = ["first_contracted_date", "last_contracted_date"]
-    context = (context.join(cpn, F.col("invoice_id") == F.col("c_invoice_id"), "left")
-               .select("invoice_id", "subscription_id", "customer_id", "account_id", "coupon_id",
-                       "percent_off", "amount_off", *span_cols,
-                       F.count(F.lit(1)).over(Window.partitionBy("invoice_id")).alias("_fanout")))
+    context = invoice_context(invoices, subscription_history, customers, coupons, links, internal_domain, periods)
+    span_cols = [c for c in ("first_contracted_date", "last_contracted_date") if c in context.columns]
+    context = context.withColumn("_fanout", F.count(F.lit(1)).over(Window.partitionBy("invoice_id")))
 
     charges = subscription_lines(invoice_lines)
     line_sums = (charges.groupBy(F.col("invoice_id").alias("s_invoice_id"))

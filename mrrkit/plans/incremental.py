@@ -1,26 +1,29 @@
 """Incremental maintenance of the stored self-serve MRR table.
 
-The stored table is keyed by subscription: every self-serve row belongs to
-the subscription of its invoice, and nothing in the computation crosses
-subscriptions (invoice totals, coupons, accounts and contracted spans are all
-per invoice or per subscription). So rows synced after the stored watermark
-mark the subscriptions they can affect, only those subscriptions are
-recomputed, and their stored rows are replaced; the table is stored in hash
-buckets of the subscription, and only the buckets of recomputed
-subscriptions are rewritten. The new watermark is stored
-in the same commit as the merged table, so it only advances when the merge
-is committed, and a stopped run restarts from the last committed watermark.
+Nothing in the computation crosses subscriptions, so only subscriptions whose
+inputs changed are computed again. Two kinds of input are told apart:
+
+- Invoice lines, the large table, only ever arrive. Those synced after the
+  newest line of the last commit mark their subscriptions.
+- Everything else (invoices, versions, customers, links, coupons, contracts)
+  can change in place, arrive in any order or move to another subscription. A
+  digest of each subscription's invoice context is stored with every commit and
+  compared with the current one, so a change marks both the subscription that
+  lost a row and the one that gained it. The price catalog is compared in full.
+
+The commit record of the merged table names the digests, the catalog and the
+newest line it was made from, so these only advance together with the table and
+a stopped run starts again from the last commit.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.operators.billing import account_map
+from mrrkit.operators.billing import invoice_context
 from mrrkit.operators.self_serve import SELF_SERVE_MRR_COLUMNS
 from mrrkit.plans import builders
 from mrrkit.plans import params as P
@@ -29,116 +32,92 @@ from mrrkit.sources.store import TableStore
 from mrrkit.sources.tables import Sources
 
 INCREMENTAL_TABLE = "self_serve_mrr_incremental"
-# The stored table is partitioned by a hash bucket of the subscription, so a
-# run rewrites only the buckets of the subscriptions it recomputes.
-BUCKETS = 64
+CONTEXT_TABLE = "self_serve_mrr_incremental_context"
+PRICES_TABLE = "self_serve_mrr_incremental_prices"
+# The stored table is partitioned by a hash bucket of the subscription, so a run
+# rewrites only the buckets of the subscriptions it computes again.
+SUBSCRIPTIONS_PER_BUCKET = 2_000
 BUCKET_COLUMN = "subscription_bucket"
 
 
-def _after(df: DataFrame, column: str, watermark) -> DataFrame:
-    return df.filter(F.col(column) > F.lit(watermark)) if watermark is not None else df
-
-
-def affected_subscriptions(src: Sources, watermark: dt.datetime | None) -> DataFrame:
-    """Subscriptions whose self-serve rows can change because of rows synced
-    (or, for tables without a sync time, created or made valid) after the
-    watermark. Contracts without a subscription affect every subscription
-    linked to their account; a new account affects its contracts."""
-    invoices, lines, links = src["invoices"], src["invoice_lines"], src["crm_subscription_links"]
-    contracts, records = src["contracts"], src["contract_records"]
-    inv_sub = invoices.select(F.col("invoice_id").alias("i_id"), F.col("subscription_id").alias("sid"))
-    parts = [
-        _after(invoices, "synced_at", watermark).select(F.col("subscription_id").alias("sid")),
-        _after(lines, "synced_at", watermark).select(F.col("invoice_id").alias("i_id"))
-        .join(inv_sub, "i_id").select("sid"),
-        _after(src["subscription_history"], "valid_from", watermark).select(F.col("subscription_id").alias("sid")),
-        _after(links, "synced_at", watermark).select(F.col("subscription_id").alias("sid")),
-        _after(src["billing_customers"], "created", watermark).select("customer_id")
-        .join(src["subscription_history"].select("customer_id", F.col("subscription_id").alias("sid")),
-              "customer_id").select("sid"),
-        _after(src["prices"], "created", watermark).select(F.col("price_id").alias("p_id"))
-        .join(lines.select(F.col("price_id").alias("p_id"), F.col("invoice_id").alias("i_id")), "p_id")
-        .join(inv_sub, "i_id").select("sid"),
-        _after(src["coupons"], "created", watermark).select(F.col("coupon_id").alias("c_id"))
-        .join(invoices.select(F.explode("coupon_ids").alias("c_id"), F.col("subscription_id").alias("sid")),
-              "c_id").select("sid"),
-    ]
-    changed_contracts = (_after(contracts, "synced_at", watermark).select("contract_id")
-                         .unionByName(_after(records, "synced_at", watermark).select("contract_id")))
-    changed_accounts = _after(src["crm_accounts"], "synced_at", watermark).select("account_id")
-    touched = (contracts.join(changed_contracts, "contract_id", "left_semi")
-               .unionByName(contracts.join(changed_accounts, "account_id", "left_semi"))
-               .select("account_id", "subscription_id"))
-    parts.append(touched.select(F.col("subscription_id").alias("sid")))
-    parts.append(touched.filter(F.col("subscription_id").isNull()).select("account_id")
-                 .join(account_map(links), "account_id").select(F.col("subscription_id").alias("sid")))
-    parts.append(changed_accounts.join(account_map(links), "account_id")
-                 .select(F.col("subscription_id").alias("sid")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.filter(F.col("sid").isNotNull()).distinct().withColumnRenamed("sid", "subscription_id")
-
-
-def latest_sync_time(src: Sources):
-    """Newest sync (or creation / validity) time over the sources: the next watermark."""
-    cols = [("invoices", "synced_at"), ("invoice_lines", "synced_at"), ("crm_subscription_links", "synced_at"),
-            ("contracts", "synced_at"), ("contract_records", "synced_at"), ("crm_accounts", "synced_at"),
-            ("subscription_history", "valid_from"), ("billing_customers", "created"), ("prices", "created"),
-            ("coupons", "created")]
-    frames = [src[t].select(F.max(c).alias("m")) for t, c in cols]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.agg(F.max("m")).collect()[0][0]
-
-
-def stored_watermark(store: TableStore):
-    commit = store.latest_commit(INCREMENTAL_TABLE)
-    if commit is None:
-        return None
-    value = json.loads(commit["params"] or "{}").get("watermark")
-    return dt.datetime.fromisoformat(value) if value else None
+def context_digests(src: Sources, internal_domain: str = P.INTERNAL_DOMAIN) -> DataFrame:
+    """One row per billed subscription: a digest of all that its MRR depends on
+    besides the lines and their prices."""
+    context = invoice_context(src["invoices"], src["subscription_history"], src["billing_customers"], src["coupons"],
+                              src["crm_subscription_links"], internal_domain, builders.periods_of(src))
+    # JSON keeps the column names, so a value can't pass for another column's.
+    row = F.xxhash64(F.to_json(F.struct(*context.columns)))
+    return context.groupBy("subscription_id").agg(F.sum(row.cast("decimal(20,0)")).alias("digest"), F.count(F.lit(1)).alias("context_rows"))
+
+
+def changed_contexts(now: DataFrame, before: DataFrame) -> DataFrame:
+    """Subscriptions whose digest changed, appeared or went."""
+    old = before.select(F.col("subscription_id").alias("old_id"), F.col("digest").alias("old_digest"), F.col("context_rows").alias("old_rows"))
+    same = F.col("digest").eqNullSafe(F.col("old_digest")) & F.col("context_rows").eqNullSafe(F.col("old_rows"))
+    return (now.join(old, F.col("subscription_id") == F.col("old_id"), "full_outer").filter(~same)
+            .select(F.coalesce("subscription_id", "old_id").alias("subscription_id")))
 
 
-def subscription_bucket(col: str = "subscription_id") -> F.Column:
-    """Storage partition of a subscription's rows: a stable hash bucket."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+def affected_subscriptions(src: Sources, contexts: DataFrame, old_contexts: DataFrame, old_prices: DataFrame,
+                           newest_line: int | None) -> DataFrame:
+    """Subscriptions whose stored rows may no longer be right."""
+    lines, prices = src["invoice_lines"], src["prices"]
+    arrived = F.col("synced_at").isNull()
+    arrived = arrived | (F.col("synced_at") > F.timestamp_micros(F.lit(newest_line)) if newest_line is not None else F.lit(True))
+    touched = lines.filter(arrived).select("invoice_id")
+    repriced = prices.exceptAll(old_prices).unionByName(old_prices.exceptAll(prices)).select("price_id").distinct()
+    if not repriced.isEmpty():
+        touched = touched.unionByName(lines.join(repriced, "price_id", "left_semi").select("invoice_id"))
+    billed = src["invoices"].join(touched.distinct(), "invoice_id", "left_semi").select("subscription_id")
+    return changed_contexts(contexts, old_contexts).unionByName(billed).filter(F.col("subscription_id").isNotNull()).distinct()
 
 
-def commit_incremental(store: TableStore, rows: DataFrame, watermark, extra: dict | None = None,
-                       buckets: list | None = None) -> DataFrame:
-    """Commit rows for the given subscription buckets (all buckets when None)
-    together with the new watermark, in one commit record."""
-    params = {"watermark": watermark.isoformat() if watermark is not None else None}
-    params.update(extra or {})
-    touched = [str(b) for b in (range(BUCKETS) if buckets is None else buckets)]
-    return store.publish_parts(INCREMENTAL_TABLE, rows.withColumn(BUCKET_COLUMN, subscription_bucket()),
-                               BUCKET_COLUMN, touched, params)
+def subscription_bucket(buckets: int) -> F.Column:
+    """Storage partition of a subscription's rows."""
+    return F.pmod(F.xxhash64("subscription_id"), F.lit(buckets)).cast("int")
+
+
+def bring_up_to_date(store: TableStore, src: Sources, grace_days: int = P.GRACE_DAYS,
+                     internal_domain: str = P.INTERNAL_DOMAIN) -> DataFrame:
+    """Make the stored table equal to self-serve MRR over ``src``.
+
+    Everything is computed when there is no stored table, when it was made with
+    other parameters, or when it has outgrown its buckets fourfold."""
+    rules = {"grace_days": grace_days, "internal_domain": internal_domain}
+    commit = store.latest_commit(INCREMENTAL_TABLE)
+    last = json.loads(commit["params"]) if commit else {}
+    # What the next run compares with is read before the rows are computed: a
+    # source that changes in between is then seen as changed again.
+    newest_line = src["invoice_lines"].agg(F.max(F.unix_micros("synced_at"))).collect()[0][0]
+    contexts = store.publish(CONTEXT_TABLE, context_digests(src, internal_domain))
+    store.publish(PRICES_TABLE, src["prices"])
+    stored = store.latest_commit(CONTEXT_TABLE)
+    state = {"newest_line": newest_line, "contexts": stored["version_path"],
+             "prices": store.latest_commit(PRICES_TABLE)["version_path"]}
+    wanted = stored["row_count"] // SUBSCRIPTIONS_PER_BUCKET + 1
+    buckets = last.get("buckets", wanted)
+    if "contexts" not in last or any(last[k] != v for k, v in rules.items()) or wanted > 4 * buckets:
+        rows = builders.self_serve_rows_of(src, grace_days, internal_domain)
+        touched, buckets = list(commit["parts"]) if commit else [], wanted
+    else:
+        read = store.spark.read
+        affected = store.publish(f"{INCREMENTAL_TABLE}_affected", affected_subscriptions(
+            src, contexts, read.schema(contexts.schema).parquet(last["contexts"]),
+            read.schema(src["prices"].schema).parquet(last["prices"]), last["newest_line"]))
+        touched = [r[0] for r in affected.select(subscription_bucket(buckets)).distinct().collect()]
+        invoices = src["invoices"].join(affected, "subscription_id", "left_semi")
+        lines = src["invoice_lines"].join(invoices.select("invoice_id"), "invoice_id", "left_semi")
+        fresh = builders.self_serve_rows_of(src.with_tables(invoices=invoices, invoice_lines=lines), grace_days, internal_domain)
+        rows = (store.read_parts(INCREMENTAL_TABLE, touched).join(affected, "subscription_id", "left_anti")
+                .select(*SELF_SERVE_MRR_COLUMNS).unionByName(fresh.select(*SELF_SERVE_MRR_COLUMNS)))
+    merged = store.publish_parts(INCREMENTAL_TABLE, rows.withColumn(BUCKET_COLUMN, subscription_bucket(buckets)), BUCKET_COLUMN,
+                                 touched, rules | state | {"buckets": buckets})
+    return merged.select(*SELF_SERVE_MRR_COLUMNS)
 
 
 def self_serve_mrr_incremental(spark: SparkSession, source_dir: str, output_root: str | None = None,
                                grace_days: int = P.GRACE_DAYS,
                                internal_domain: str = P.INTERNAL_DOMAIN) -> DataFrame:
-    """Bring the stored self-serve MRR table up to date and return it.
-
-    Without a stored table the first run computes everything and stores the
-    newest sync time as the watermark. Later runs recompute only the
-    subscriptions touched by rows synced after the watermark."""
-    store = store_for(spark, source_dir, output_root)
-    src = Sources(spark, source_dir)
-    watermark = stored_watermark(store)
-    new_watermark = latest_sync_time(src)
-    params = {"grace_days": grace_days, "internal_domain": internal_domain}
-    if not store.exists(INCREMENTAL_TABLE):
-        rows = builders.self_serve_rows_of(src, grace_days, internal_domain)
-        return commit_incremental(store, rows, new_watermark, params).select(*SELF_SERVE_MRR_COLUMNS)
-    affected = affected_subscriptions(src, watermark)
-    buckets = [r[0] for r in affected.select(subscription_bucket()).distinct().collect()]
-    scoped = src.with_tables(invoices=src["invoices"].join(affected, "subscription_id", "left_semi"))
-    fresh = builders.self_serve_rows_of(scoped, grace_days, internal_domain)
-    kept = (store.read_parts(INCREMENTAL_TABLE, buckets).join(affected, "subscription_id", "left_anti")
-            .select(*SELF_SERVE_MRR_COLUMNS))
-    merged = kept.unionByName(fresh.select(*SELF_SERVE_MRR_COLUMNS))
-    stored = commit_incremental(store, merged, new_watermark, params, buckets)
-    return stored.select(*SELF_SERVE_MRR_COLUMNS)
+    """Bring the stored self-serve MRR table up to date with the sources and
+    return it. The first run computes and stores all of it."""
+    return bring_up_to_date(store_for(spark, source_dir, output_root), Sources(spark, source_dir), grace_days, internal_domain)

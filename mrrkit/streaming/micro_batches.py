@@ -15,13 +15,13 @@ def stream_table(spark: SparkSession, folder: str, name: str, pattern: str | Non
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A source table read as a stream of Parquet files with its declared schema.
 
-    New files in ``folder`` whose names match ``pattern`` (default
-    ``<name>.parquet`` and ``<name>-*.parquet``-style names via the given
-    glob) become micro-batches, in any order and at any time."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", pattern or f"{name}*.parquet")
+    ``pattern`` (default ``<name>*.parquet``) names what belongs to the table in
+    ``folder``: single files, or folders of part files as Spark writes them. New
+    files become micro-batches, in any order and at any time."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern or f'{name}*.parquet'}")
 
 
 def committed_batch(store: TableStore, table: str) -> int:
