@@ -15,6 +15,7 @@ All numbers are little-endian.
 
 from __future__ import annotations
 
+import os
 import struct
 import uuid
 import zlib
@@ -33,7 +34,7 @@ from mrrkit.llm.tables import corpus_table, filesystem, new_shared_folder, store
 MAGIC = b"IDS8B\x00\x00\x01"
 SEGMENT = 1 << 20
 PART = np.dtype([("doc_id", "<i8"), ("known", "u1"), ("continues", "u1"), ("n", "<u8")])
-MOST_CACHED_WORDS = 200_000
+MOST_CACHED_WORDS = 500_000  # about 100 MB a task
 
 
 class WordTokenizer:
@@ -45,6 +46,8 @@ class WordTokenizer:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        # Spark runs a task on every core already; more threads only contend.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {"": b""}
 
@@ -123,8 +126,8 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, en
             if parts:
                 out.write(pack_segment(parts, np.concatenate(waiting)))
             out.close()
-            yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId()], pa.int32()), "path": [f"{folder}/{path}"],
-                                              "n_ids": [total + size]})
+            part = pa.array([TaskContext.get().partitionId()], pa.int32())
+            yield pa.RecordBatch.from_pydict({"part": part, "path": [f"{folder}/{path}"], "n_ids": [total + size]})
 
     # The text's hash splits the rows of an id that many share.
     order = ("doc_id", F.xxhash64("text"))
@@ -173,6 +176,4 @@ def document_tokens(spark: SparkSession, source_dir: str, tokenizer_file: str |
 
 
 def default_tokenizer() -> str:
-    import os
-
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
