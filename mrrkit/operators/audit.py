@@ -27,22 +27,26 @@ def subscription_audit(mrr: DataFrame, accounts: DataFrame, customers: DataFrame
     account and customer names, whether the CRM knows the subscription, and a
     link to the CRM account.
 
-    The CRM link lookup is de-duplicated first: the peak and month range do
-    not depend on how many link records exist, so fan-out is avoided rather
-    than aggregated away."""
+    Rows are reduced to their ids before any lookup, so that names are joined to
+    one row per subscription and product, not per line and month. Ids of one
+    name are then merged. The CRM link lookup is de-duplicated, as the peak and
+    month range do not depend on how many link records exist."""
     acc = accounts.select(F.col("account_id").alias("m_account_id"), "account_name")
     cus = customers.select(F.col("customer_id").alias("m_customer_id"), "customer_name")
     known = (links.filter(F.col("subscription_id").isNotNull())
              .select(F.col("subscription_id").alias("crm_subscription_id")).distinct())
-    rows = (mrr.filter(F.col("month_of") >= F.lit(_date(since)))
-            .join(acc, F.col("account_id") == F.col("m_account_id"), "left")
+    peaks = (mrr.filter(F.col("month_of") >= F.lit(_date(since)))
+             .groupBy("account_id", "customer_id", "subscription_id", "product_type", "product_name")
+             .agg(F.max("mrr").alias("max_mrr"), F.min("month_of").alias("min_month"),
+                  F.max("month_of").alias("max_month")))
+    rows = (peaks.join(acc, F.col("account_id") == F.col("m_account_id"), "left")
             .join(cus, F.col("customer_id") == F.col("m_customer_id"), "left")
             .join(known, F.col("subscription_id") == F.col("crm_subscription_id"), "left")
             .withColumn("account_url",
                         F.concat(F.lit(url_prefix), F.col("m_account_id"), F.lit(url_suffix))))
     return (rows.groupBy(*AUDIT_KEYS)
-            .agg(F.max("mrr").alias("max_mrr"), F.min("month_of").alias("min_month"),
-                 F.max("month_of").alias("max_month"))
+            .agg(F.max("max_mrr").alias("max_mrr"), F.min("min_month").alias("min_month"),
+                 F.max("max_month").alias("max_month"))
             .select(*AUDIT_COLUMNS))
 
 

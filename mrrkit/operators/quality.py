@@ -27,15 +27,22 @@ def latest_delivery(df: DataFrame, key: str = "line_id", order: str = "synced_at
 
 def duplicate_invoice_lines(invoice_lines: DataFrame) -> DataFrame:
     """Line ids that arrived more than once: copies, distinct full rows and the
-    first and last sync time. Full rows are compared by grouping on every
-    column (NULLs equal), then the distinct rows are counted per id; both
-    levels are partial aggregates, so a much-repeated id is reduced map-side."""
-    cols = invoice_lines.columns
-    per_row = (invoice_lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")))
-    per_id = per_row.groupBy("line_id").agg(
-        F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"),
+    first and last sync time.
+
+    Few ids repeat, so a first pass over the ids alone finds them, and only
+    their rows are compared in full."""
+    per_row = repeated_rows(invoice_lines, "line_id")
+    return per_row.groupBy("line_id").agg(
+        F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"),
         F.min("synced_at").alias("first_synced_at"), F.max("synced_at").alias("last_synced_at"))
-    return per_id.filter(F.col("copies") > 1)
+
+
+def repeated_rows(df: DataFrame, key: str) -> DataFrame:
+    """The distinct rows whose ``key`` (NULL included) stands in several rows of
+    ``df``, each with its number of ``copies``. NULLs are equal."""
+    repeated = df.groupBy(F.col(key).alias("_key")).count().filter("count > 1")
+    return (df.join(repeated, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+            .groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")))
 
 
 def invoice_sync_lag(invoice_lines: DataFrame, late_days: int = 30) -> DataFrame:
@@ -140,35 +147,27 @@ SOURCE_LINKS = (
 
 
 def table_checks(name: str, df: DataFrame) -> DataFrame:
-    """null_key, duplicate_row and duplicate_key counts of one table in one
-    aggregation chain: rows are grouped by all columns (repeated rows collapse
-    map-side), those groups by the key, and one global aggregate over the key
-    groups counts rows, distinct rows, NULL keys and distinct keys."""
-    key = df.columns[0]
-    by_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    by_key = by_row.groupBy(key).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_d"))
-    stats = by_key.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum("_d"), F.lit(0)).alias("distinct_rows"),
-        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).alias("null_rows"),
-        F.coalesce(F.sum(F.when(F.col(key).isNotNull(), F.col("_n"))), F.lit(0)).alias("keyed_rows"),
-        F.count(F.col(key)).alias("distinct_keys"))
-    checks = F.array(
-        F.struct(F.lit("null_key").alias("check_name"), F.col("null_rows").cast("long").alias("violations")),
-        F.struct(F.lit("duplicate_row").alias("check_name"),
-                 (F.col("rows") - F.col("distinct_rows")).cast("long").alias("violations")),
-        F.struct(F.lit("duplicate_key").alias("check_name"),
-                 (F.col("keyed_rows") - F.col("distinct_keys")).cast("long").alias("violations")))
-    return stats.select(F.lit(name).alias("table_name"), F.explode(checks).alias("c")).select(
-        "table_name", "c.check_name", "c.violations")
+    """null_key, duplicate_row and duplicate_key counts of one table.
+
+    The key checks read the key column alone. Equal rows have equal keys, so
+    whole rows are compared only where a key repeats."""
+    by_key = df.groupBy(F.col(df.columns[0]).alias("key")).count().agg(
+        F.sum(F.when(F.col("key").isNull(), F.col("count"))).alias("null_key"),
+        F.sum(F.when(F.col("key").isNotNull(), F.col("count") - 1)).alias("duplicate_key"))
+    by_row = repeated_rows(df, df.columns[0]).agg(F.sum(F.col("copies") - 1).alias("duplicate_row"))
+    return (by_key.unpivot([], ["null_key", "duplicate_key"], "check_name", "violations")
+            .unionByName(by_row.unpivot([], ["duplicate_row"], "check_name", "violations"))
+            .select(F.lit(name).alias("table_name"), "check_name",
+                    F.coalesce("violations", F.lit(0)).cast("long").alias("violations")))
 
 
 def dangling_references(name: str, df: DataFrame, column: str, target: DataFrame, target_column: str) -> DataFrame:
-    """Rows of ``df`` whose non-NULL ``column`` matches no ``target`` row."""
-    keys = target.select(F.col(target_column).alias("_t")).distinct()
-    missing = (df.select(column).filter(F.col(column).isNotNull())
+    """Rows of ``df`` whose non-NULL ``column`` matches no ``target`` row. Rows
+    are counted per value first, so a value that many share is looked up once."""
+    keys = target.select(F.col(target_column).alias("_t"))
+    missing = (df.filter(F.col(column).isNotNull()).groupBy(column).count()
                .join(keys, F.col(column) == F.col("_t"), "left_anti"))
-    return missing.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
+    return missing.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("violations")).select(
         F.lit(name).alias("table_name"), F.lit("dangling:" + column).alias("check_name"), "violations")
 
 

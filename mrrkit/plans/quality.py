@@ -36,23 +36,17 @@ def invoice_sync_lag(spark: SparkSession, source_dir: str, late_days: int = P.LA
 def invoice_lines_quarantine(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Split invoice lines into a clean table and a quarantine with a reason.
 
-    The reason is computed in one pass and stored partitioned by whether the
-    row is quarantined; the quarantine and clean tables are then published
-    from the two partitions (each read prunes to its own partition). Returns
-    the quarantined rows, copies included."""
+    One write stores both: it is partitioned by the table each line belongs to.
+    Returns the quarantined rows, copies included."""
     src = Sources(spark, source_dir)
-    flagged = quality.quarantine_reason(src["invoice_lines"], src["invoices"])
+    lines = src["invoice_lines"]
+    table = F.when(F.col("reason").isNull(), "invoice_lines_clean").otherwise("invoice_lines_quarantine")
+    flagged = quality.quarantine_reason(lines, src["invoices"]).withColumn("_table", table)
     store = store_for(spark, source_dir, output_root)
-    stored = store.publish("invoice_lines_checked",
-                           flagged.withColumn("quarantined", F.col("reason").isNotNull()),
-                           {"source_dir": source_dir}, partition_by=("quarantined",))
-    params = {"source_dir": source_dir}
-    cols = [c for c in stored.columns if c not in ("quarantined",)]
-    quarantine = store.publish("invoice_lines_quarantine",
-                               stored.filter(F.col("quarantined").cast("boolean")).select(*cols), params)
-    store.publish("invoice_lines_clean", stored.filter(~F.col("quarantined").cast("boolean")).select(*cols).drop("reason"),
-                  params)
-    return quarantine.select("line_id", "invoice_id", "synced_at", "reason")
+    store.publish_split(flagged, "_table", {"invoice_lines_clean": lines.columns,
+                                            "invoice_lines_quarantine": [*lines.columns, "reason"]},
+                        {"source_dir": source_dir})
+    return store.read("invoice_lines_quarantine").select("line_id", "invoice_id", "synced_at", "reason")
 
 
 def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -34,6 +34,12 @@ class World:
         self.rows[table].append(row)
         return self
 
+    def write(self, folder: str) -> str:
+        """Store the tables as a source folder that jobs can read."""
+        for t, r in self.rows.items():
+            make(self.spark, t, r).coalesce(1).write.parquet(f"{folder}/{t}.parquet")
+        return folder
+
     def sources(self) -> Sources:
         frames = {t: make(self.spark, t, r) for t, r in self.rows.items()}
         return Sources(self.spark, "/nonexistent", frames)
