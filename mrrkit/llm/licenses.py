@@ -1,14 +1,15 @@
 """Licence recognition by sentences.
 
-Sentences are normalised and mapped to the identifiers of known licence
-sentences; what a document holds is then read from the sequence of identifiers
-by ordered rules. A rule with more sentences comes before the rules that match a
+Texts are normalised and searched for known licence sentences, whose identifiers
+are kept in order; what a document holds is then read from that sequence by
+ordered rules. A rule with more sentences comes before the rules that match a
 part of it, and the sentences it matched are used up.
 """
 
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +24,20 @@ LICENSE_NAMES = {
     "MIT": ["the mit license", "mit license", "mit"],
     "BSD-2-Clause": ["the bsd 2 clause license", "bsd 2 clause"],
     "BSD-3-Clause": ["the bsd 3 clause license", "bsd 3 clause"],
-    "Apache-2.0": ["the apache license version 2 0", "the apache license 2 0", "apache license 2 0", "apache 2 0"],
+    "Apache-2.0": ["the apache license version 2 0", "the apache license 2 0", "apache license 2 0", "apache 2 0",
+                   "the apache license version 2 0 the license"],
     "MPL-2.0": ["the mozilla public license version 2 0", "the mozilla public license 2 0", "mpl 2 0"],
-    "GPL-2.0": ["the gnu general public license version 2", "the gnu gpl version 2", "gpl 2 0"],
-    "GPL-3.0": ["the gnu general public license version 3", "the gnu gpl version 3", "gpl 3 0"],
-    "LGPL-2.1": ["the gnu lesser general public license version 2 1", "lgpl 2 1"],
-    "LGPL-3.0": ["the gnu lesser general public license version 3", "lgpl 3 0"],
-    "AGPL-3.0": ["the gnu affero general public license version 3", "agpl 3 0"],
+    "GPL-2.0": ["the gnu general public license version 2", "the gnu gpl version 2", "gpl 2 0", "gpl 2 0 only"],
+    "GPL-3.0": ["the gnu general public license version 3", "the gnu gpl version 3", "gpl 3 0", "gpl 3 0 only"],
+    "LGPL-2.1": ["the gnu lesser general public license version 2 1", "lgpl 2 1", "lgpl 2 1 only"],
+    "LGPL-3.0": ["the gnu lesser general public license version 3", "lgpl 3 0", "lgpl 3 0 only"],
+    "AGPL-3.0": ["the gnu affero general public license version 3", "agpl 3 0", "agpl 3 0 only"],
+    "GPL-2.0-or-later": ["gpl 2 0 or later"],
+    "GPL-3.0-or-later": ["gpl 3 0 or later"],
+    "LGPL-2.1-or-later": ["lgpl 2 1 or later"],
+    "LGPL-3.0-or-later": ["lgpl 3 0 or later"],
+    "AGPL-3.0-or-later": ["agpl 3 0 or later"],
+    "ISC": ["the isc license", "isc license", "isc"],
     "Unlicense": ["the unlicense", "unlicense"],
 } | {f"CC-{kind.upper()}-{version}": [f"{the}{name} {version.replace('.', ' ')}{end}"
                                        for name in (f"cc {kind.replace('-', ' ')}", f"creative commons {words}")
@@ -49,9 +57,13 @@ SENTENCES = {
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
     "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "apache-asf": "the asf licenses this file to you under the apache license version 2 0 the license",
     "apache-file": "you may not use this file except in compliance with the license",
     "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl2-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "lgpl-free": "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version",
+    "lgpl3-free": "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "agpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "public-domain": "this is free and unencumbered software released into the public domain",
     "all-rights": "all rights reserved",
 }
@@ -64,15 +76,20 @@ RULES = [
     (("bsd-grant", "bsd-source", "bsd-binary"), "BSD-2-Clause"),
     (("isc-grant",), "ISC"),
     (("Apache-2.0", "apache-file"), "Apache-2.0"),
+    (("apache-asf", "apache-file"), "Apache-2.0"),
+    (("apache-asf",), "Apache-2.0"),
     (("gpl-free",), "GPL-3.0-or-later"),
     (("gpl2-free",), "GPL-2.0-or-later"),
+    (("lgpl-free",), "LGPL-2.1-or-later"),
+    (("lgpl3-free",), "LGPL-3.0-or-later"),
+    (("agpl-free",), "AGPL-3.0-or-later"),
     (("public-domain",), "Unlicense"),
     *(((name,), name) for name in LICENSE_NAMES),
     (("all-rights",), "all-rights-reserved"),
 ]
 
-# Every known sentence holds one of these; texts without any aren't split.
-CUE = r"(?i)licen|permi|redistribut|copyright|warrant|rights reserved|free software|public domain|neither the name|(released|distributed|available) under"
+# Every known sentence holds one of these; texts without any aren't searched.
+CUE = r"(?i)licen|permi|redistribut|copyright|warrant|rights\W+reserved|free\W+software|public\W+domain|neither\W+the\W+name|(released|distributed|available)\W+under"
 
 
 def known_sentences() -> dict[str, str]:
@@ -80,27 +97,33 @@ def known_sentences() -> dict[str, str]:
     return notices | {text: key for key, text in SENTENCES.items()}
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower-case letters and digits with single blanks between words."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def sentence_pattern() -> str:
+    """Finds the known sentences in a text from ``normalised``. They begin and end
+    where a line or sentence does; in between, lines and clauses may end anywhere
+    but inside a version number."""
+    def any_of(texts) -> str:
+        longest_first = sorted(texts, key=len, reverse=True)
+        return "(?:" + "|".join(re.sub(r"(?<!\d) | (?!\d)", r"[ \\n]", t) for t in longest_first) + ")"
 
+    names = {name for names in LICENSE_NAMES.values() for name in names}
+    return rf"(?m)^(?:{any_of(OPENINGS)}[ \n]{any_of(names)}|{any_of(SENTENCES.values())})$"
 
-def sentence_ids(text: Column) -> Column:
-    """Identifiers of the known licence sentences of a text, in its order. A
-    sentence ends at a full stop, colon, semicolon or the like before white
-    space, at a blank line's breaks, or at a line end."""
-    known = F.from_json(F.lit(json.dumps(known_sentences())), "map<string,string>")
-    lines = F.split(text, r"[.!?:;]+(?=\s|$)|[\r\n]+")
-    paragraphs = F.split(F.regexp_replace(text, r"(?<![\r\n])\r?\n(?!\r?\n)", " "), r"[.!?:;]+(?=\s|$)|[\r\n]+")
 
-    def found(sentences: Column) -> Column:
-        likely = F.filter(sentences, lambda s: s.rlike(CUE))
-        return F.filter(F.transform(likely, lambda s: F.element_at(known, normalised(s))), lambda i: i.isNotNull())
+def normalised(text: Column) -> Column:
+    """Lower-case words of letters and digits. Between two words is a line break
+    if a line ends there, or a full stop, colon, semicolon or the like stands
+    before white space; otherwise a blank."""
+    ends = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), r"[.!?:;](?=\s)|\r", "\n")
+    return F.regexp_replace(F.regexp_replace(ends, r"[^\p{L}\p{N}\n]+", " "), r" ?\n[ \n]*", "\n")
+
 
-    # Licence texts are often wrapped: take the reading that knows more sentences.
-    by_line, wrapped = found(lines), found(paragraphs)
-    none = F.array().cast("array<string>")
-    return F.when(text.rlike(CUE), F.when(F.size(wrapped) > F.size(by_line), wrapped).otherwise(by_line)).otherwise(none)
+def sentence_ids(text: Column) -> Column:
+    """Identifiers of the known licence sentences of a text, in its order,
+    whether or not they are wrapped over lines."""
+    known = F.from_json(F.lit(json.dumps(known_sentences())), "map<string,string>")
+    found = F.regexp_extract_all(normalised(text), F.lit(sentence_pattern()), F.lit(0))
+    ids = F.transform(found, lambda s: F.element_at(known, F.translate(s, "\n", " ")))
+    return F.when(text.rlike(CUE), ids).otherwise(F.array().cast("array<string>"))
 
 
 def licenses_of(ids: Column) -> Column:

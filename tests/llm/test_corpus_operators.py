@@ -231,3 +231,39 @@ def test_licenses(spark, nothing):
     assert [got[i] for i in range(len(cases))] == list(cases.values()) and got[99] == []
     assert all(re.search(licenses.CUE, s) for s in licenses.known_sentences())
     assert licenses.scan_licenses(nothing).count() == 0
+
+
+def test_original_licence_headers(spark):
+    gnu = """    This {what} is free software{a} you can redistribute it and/or modify
+    it under the terms of the GNU {kind}General Public License as published by
+    the Free Software Foundation{b} either version {version} of the License, or
+    (at your option) any later version.
+
+    This {what} is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+"""
+    apache = """# Copyright 2020 The Authors
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+"""
+    asf = """/*
+ * The ASF licenses this file to You under the Apache License, Version 2.0
+ * (the "License"); you may not use this file except in compliance with
+ * the License.  You may obtain a copy of the License at
+ */"""
+    cases = [(gnu.format(what="program", a=":", b=",", kind="", version=3), ["GPL-3.0-or-later"]),
+             (gnu.format(what="program", a=";", b=";", kind="", version=2), ["GPL-2.0-or-later"]),
+             (gnu.format(what="library", a=";", b=";", kind="Lesser ", version=2.1), ["LGPL-2.1-or-later"]),
+             (gnu.format(what="program", a=":", b=",", kind="Affero ", version=3), ["AGPL-3.0-or-later"]),
+             (apache, ["Apache-2.0"]), (asf, ["Apache-2.0"]),
+             ("// SPDX-License-Identifier: MIT\nint x;", ["MIT"]), ("/* SPDX-License-Identifier: GPL-2.0-only */", ["GPL-2.0"]),
+             ("Licensed under the GNU Lesser General Public License version 2.\n1. Terms", []),
+             ("This is free and unencumbered software released into the public\ndomain.", ["Unlicense"])]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r["doc_id"]: r["licenses"] for r in licenses.scan_licenses(df).collect()}
+    assert [got[i] for i in range(len(cases))] == [want for _, want in cases]
