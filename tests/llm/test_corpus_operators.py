@@ -267,3 +267,19 @@ def test_original_licence_headers(spark):
     df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
     got = {r["doc_id"]: r["licenses"] for r in licenses.scan_licenses(df).collect()}
     assert [got[i] for i in range(len(cases))] == [want for _, want in cases]
+
+
+def test_wrapped_and_single_line_notices_in_one_text(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice,
+   this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    texts = ["Licensed under MIT\nSee the notes below\n\n" + bsd, "Licensed under MIT\n" + bsd + "Released under MPL 2.0\nThe end"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["licenses"] for r in licenses.scan_licenses(df).collect()}
+    assert got == {0: ["MIT", "BSD-2-Clause"], 1: ["MIT", "BSD-2-Clause", "MPL-2.0"]}
