@@ -171,10 +171,12 @@ def near_pairs(prints: DataFrame, most: int = 3) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, documents: DataFrame, shingle: int = 3, most: int = 3) -> DataFrame:
-    """(doc_id, text_hash, fingerprint, component_id) of every document.
+    """(doc_id, text_hash, fingerprint, component, component_id) of every document.
 
     Documents are linked when their fingerprints differ in at most ``most``
-    bits; ``component_id`` is the smallest doc_id that links lead to. Equal
+    bits. ``component`` is the smallest fingerprint that links lead to, and tells
+    groups apart; ``component_id`` is their smallest doc_id, which groups share
+    if ids are missing or repeated. Equal
     fingerprints are compared once, however many documents share them. A NULL
     doc_id never names a group that has another."""
     folder = new_shared_folder(spark, "simhash")
@@ -185,9 +187,9 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, shingle: in
              .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")))
     smallest = named.groupBy(F.col("component").alias("c")).agg(F.min("first_id").alias("component_id"))
     labels = (named.join(smallest, F.col("component") == F.col("c"))
-              .select(F.col("fingerprint").alias("f"), "component_id"))
+              .select(F.col("fingerprint").alias("f"), "component", "component_id"))
     return (prints.join(labels, F.col("fingerprint") == F.col("f"))
-            .select("doc_id", "text_hash", "fingerprint", "component_id"))
+            .select("doc_id", "text_hash", "fingerprint", "component", "component_id"))
 
 
 def document_components(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -199,13 +201,14 @@ def document_components(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def without_near_duplicates(spark: SparkSession, documents: DataFrame, shingle: int = 3, most: int = 3) -> DataFrame:
     """One document of each near-duplicate group, with all its columns: the one
-    with the smallest doc_id."""
+    with the smallest doc_id, and of several texts under that id, or without any
+    id, the one with the smallest hash."""
     groups = near_duplicate_groups(spark, documents, shingle, most)
     kept = stored(groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-                  .groupBy("component_id")
+                  .groupBy("component", "component_id")
                   .agg(F.min("text_hash").alias("kept_hash"), F.count(F.lit(1)).alias("rows")),
                   new_shared_folder(spark, "simhash-kept"))
     chosen = documents.join(kept, F.col("doc_id").eqNullSafe(F.col("component_id"))
                             & (F.xxhash64("text") == F.col("kept_hash")), "left_semi")
-    # Repeated rows of one id are rare; only then is a second pass needed.
-    return chosen.dropDuplicates(["doc_id"]) if kept.filter("rows > 1").limit(1).count() else chosen
+    # Repeated rows of one text and id are rare; only then is a second pass needed.
+    return chosen.dropDuplicates(["doc_id", "text"]) if kept.filter("rows > 1").limit(1).count() else chosen

@@ -123,6 +123,13 @@ def test_one_document_of_each_group_stays(spark, docs, nothing):
     assert simhash.without_near_duplicates(spark, nothing).count() == 0
 
 
+def test_different_documents_without_own_ids_stay(spark):
+    # Made-up texts: 20 without an id, two under id 1, each of them twice.
+    rows = [(None if i < 20 else 1, text_of(1000 + i, 80)) for i in range(22)]
+    kept = simhash.without_near_duplicates(spark, spark.createDataFrame(rows * 2, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows, key=str)
+
+
 def test_contamination_equals_brute_force(spark, docs, rows, nothing):
     items = [(1, " ".join(text_of(5, 35).split()[4:19])), (2, text_of(9, 39).upper()), (3, "one"), (4, None), (5, "..."),
              (6, " ".join(text_of(1, 3000).split()[100:103])), (1, "not found anywhere at all in any of these texts here")]
