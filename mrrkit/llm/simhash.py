@@ -121,28 +121,33 @@ def _bits(value: Column, start: int, n: int) -> Column:
     return F.shiftrightunsigned(value, start).bitwiseAND(F.lit((1 << n) - 1))
 
 
-def _shared_keys(value: Column) -> Column:
-    """Sixteen keys of 28 bits. Two fingerprints within three bits agree on one
-    of four 16-bit blocks, and on one of four 12-bit blocks of the rest."""
+def _shared_keys(value: Column, most: int) -> Column:
+    """Keys of which two fingerprints within ``most`` bits share one: they agree
+    on one of n > ``most`` blocks, and on one of n blocks of the remaining bits.
+    Up to three bits, that makes sixteen keys of 28 bits."""
+    n = max(4, most + 1)
     keys = []
-    for b in range(4):
-        block = _bits(value, 16 * b, 16)
-        low = _bits(value, 0, 16 * b) if b else F.lit(0)
-        high = F.shiftrightunsigned(value, 16 * b + 16) if b < 3 else F.lit(0)
-        rest = low.bitwiseOR(F.shiftleft(high.cast("long"), 16 * b))
-        for s in range(4):
-            keys.append(F.lit((4 * b + s) << 28).cast("long") + F.shiftleft(block, 12) + _bits(rest, 12 * s, 12))
+    for b in range(n):
+        start, end = 64 * b // n, 64 * (b + 1) // n
+        left = 64 - (end - start)
+        block = _bits(value, start, end - start)
+        low = _bits(value, 0, start) if b else F.lit(0)
+        high = F.shiftrightunsigned(value, end) if b < n - 1 else F.lit(0)
+        rest = low.bitwiseOR(F.shiftleft(high.cast("long"), start))
+        for s in range(n):
+            first, last = left * s // n, left * (s + 1) // n
+            keys.append(F.lit((n * b + s) << 28).cast("long") + F.shiftleft(block, last - first) + _bits(rest, first, last - first))
     return F.array(*keys)
 
 
 def near_pairs(prints: DataFrame, most: int = 3) -> DataFrame:
     """Links (a, b) between distinct fingerprints that connect everything within
-    ``most`` (up to 3) bits. Only fingerprints that share a 28-bit key meet, in
-    the key's own index."""
+    ``most`` bits. Only fingerprints that share a key meet, in the key's own
+    index; the more bits may differ, the shorter and more numerous are the keys."""
     rank = F.col("fingerprint")
     for shift in (1, 2, 4, 8, 16, 32):
         rank = rank.bitwiseXOR(F.shiftrightunsigned(rank, shift))
-    keyed = (prints.select("fingerprint", F.explode(_shared_keys(F.col("fingerprint"))).alias("key"))
+    keyed = (prints.select("fingerprint", F.explode(_shared_keys(F.col("fingerprint"), most)).alias("key"))
              .repartition("key").sortWithinPartitions("key", rank).select("key", "fingerprint"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

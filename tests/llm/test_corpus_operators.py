@@ -113,6 +113,19 @@ def test_near_pairs_link_everything_within_three_bits(spark):
     assert {frozenset(int(values[i]) for i in range(len(values)) if find(i) == r) for r in {find(i) for i in range(len(values))}} == want
 
 
+@pytest.mark.parametrize("most", [0, 3, 4, 6])
+def test_near_pairs_meet_at_any_distance(spark, most):
+    rng = random.Random(most)
+    pairs = set()
+    for _ in range(300):
+        a = rng.getrandbits(64)
+        b = a ^ sum(1 << i for i in rng.sample(range(64), most))
+        pairs.add(frozenset(int(np.uint64(x).astype(np.int64)) for x in (a, b)))
+    df = spark.createDataFrame([(x,) for pair in pairs for x in pair], "fingerprint long")
+    got = {frozenset((r["a"], r["b"])) for r in simhash.near_pairs(df, most).collect()}
+    assert got == {pair for pair in pairs if len(pair) > 1}
+
+
 def test_one_document_of_each_group_stays(spark, docs, nothing):
     kept = simhash.without_near_duplicates(spark, docs)
     ids = [r["doc_id"] for r in kept.collect()]
