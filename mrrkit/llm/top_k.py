@@ -1,10 +1,11 @@
-"""Exact inner-product top-k search by sequential reads of sorted lists.
-
-Every vector component is a list of candidates sorted by their value. A query
-reads all lists from its best end, without random access: what it hasn't read
-yet is at most (and at least) a known value, which bounds each candidate's score
-from above and below. Once only few candidates can still reach the k-th largest
-lower bound, their final scores are resolved and the rest is never looked at.
+"""Exact inner-product top-k search with bounds from sorted lists.
+
+Every vector component is a list of candidates sorted by their value. At a given
+depth, a list's values beyond it are taken as unknown between two known values,
+which bounds each candidate's score from above and below. Only candidates that
+can still reach the k-th largest lower bound are scored. The bounds of a block
+are matrix products over all its vectors, which is faster than adding up list
+entries one by one; queries that they don't settle are scored in full.
 """
 
 from __future__ import annotations
