@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -15,10 +15,16 @@ PAD = b" " * 8
 SEPARATORS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
-def pieces(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def plain_words(text: str) -> bytes:
+    """Lower-cased, with blanks for all separators."""
+    return text.lower().encode("utf-8", "replace").translate(SEPARATORS)
+
+
+def pieces(texts: Iterable[str | None], clean: Callable[[str], bytes] = plain_words
+           ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(bytes, starts, text numbers) of pieces of about 4 MB, whole texts
-    included. Texts are lower-cased, separators become blanks, and eight blanks
-    follow each text. A longer text continues in the next piece, which repeats
+    included. ``clean`` turns a text into bytes, and eight blanks follow each
+    text. A longer text continues in the next piece, which repeats
     no start of an n-gram: callers use the bytes before the last eight."""
     parts, starts, numbers, size = [PAD], [], [], 8
 
@@ -26,7 +32,7 @@ def pieces(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray
         return np.frombuffer(b"".join(parts), np.uint8), np.array(starts), np.array(numbers)
 
     for i, text in enumerate(texts):
-        data = (text or "").lower().encode("utf-8", "replace").translate(SEPARATORS)
+        data = clean(text or "")
         for s in range(0, max(1, len(data)), PIECE):
             part = data[s:s + PIECE + 8] if s + PIECE < len(data) else data[s:] + PAD
             if s:
@@ -56,6 +62,13 @@ def codes(data: np.ndarray, n: int, bits: int, at: np.ndarray | None = None) ->
     return h
 
 
+def excerpt(text: Column, most: int) -> Column:
+    """The text, or the middle ``most`` characters of a longer one: what a model
+    learns from at most. Predictions read whole texts."""
+    extra = F.char_length(text) - most
+    return F.when(extra > 0, F.substring(text, F.floor(extra / 2).cast("int") + 1, F.lit(most))).otherwise(text)
+
+
 def bounded_sample(rows: DataFrame, stratum: Column, key: Column, most: int) -> DataFrame:
     """At most about ``most`` rows of each stratum, chosen by a hash of ``key``,
     the same on every run. ``weight`` is the number of rows that each stands
