@@ -91,6 +91,13 @@ def invoice_coupons(invoices: DataFrame, coupons: DataFrame) -> DataFrame:
         "invoice_id", "coupon_id", "percent_off", "amount_off")
 
 
+def shared_discounts(invoices: DataFrame, coupons: DataFrame) -> DataFrame:
+    """Ids of countable invoices with a coupon of a fixed amount, which is shared
+    over the invoice's lines."""
+    applied = invoice_coupons(countable_invoices(invoices), coupons)
+    return applied.filter(F.col("percent_off").isNull() & F.col("amount_off").isNotNull()).select("invoice_id").distinct()
+
+
 def account_map(links: DataFrame) -> DataFrame:
     """Distinct CRM account to billing subscription pairs."""
     return (links.filter(F.col("subscription_id").isNotNull())
@@ -106,9 +113,10 @@ BILLING_LINE_COLUMNS = (
 
 def invoice_context(invoices: DataFrame, subscription_history: DataFrame, customers: DataFrame,
                     coupons: DataFrame, links: DataFrame, internal_domain: str = DEFAULT_INTERNAL_DOMAIN,
-                    periods: DataFrame | None = None) -> DataFrame:
+                    periods: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Countable invoice x current version x external customer x CRM account x
-    live coupon, with the subscription's contracted span when ``periods`` is given."""
+    live coupon, with the subscription's contracted span when ``periods`` is given
+    and the invoice columns ``keep`` as ``invoice_<name>``."""
     inv = countable_invoices(invoices)
     versions = current_subscriptions(subscription_history).select(
         F.col("subscription_id").alias("v_subscription_id"), "customer_id")
@@ -117,8 +125,9 @@ def invoice_context(invoices: DataFrame, subscription_history: DataFrame, custom
     accounts = account_map(links).withColumnRenamed("subscription_id", "a_subscription_id")
     cpn = invoice_coupons(inv, coupons).withColumnRenamed("invoice_id", "c_invoice_id")
     span_cols = []
+    kept = [f"invoice_{c}" for c in keep]
 
-    context = (inv.select("invoice_id", "subscription_id")
+    context = (inv.select("invoice_id", "subscription_id", *[F.col(c).alias(f"invoice_{c}") for c in keep])
                .join(versions, F.col("subscription_id") == F.col("v_subscription_id"), "inner")
                .join(external, F.col("customer_id") == F.col("x_customer_id"), "inner")
                .join(accounts, F.col("subscription_id") == F.col("a_subscription_id"), "left"))
@@ -129,14 +138,15 @@ def invoice_context(invoices: DataFrame, subscription_history: DataFrame, custom
         span_cols = ["first_contracted_date", "last_contracted_date"]
     return (context.join(cpn, F.col("invoice_id") == F.col("c_invoice_id"), "left")
             .select("invoice_id", "subscription_id", "customer_id", "account_id", "coupon_id",
-                    "percent_off", "amount_off", *span_cols))
+                    "percent_off", "amount_off", *span_cols, *kept))
 
 
 def self_serve_billing_lines(invoice_lines: DataFrame, invoices: DataFrame,
                              subscription_history: DataFrame, customers: DataFrame,
                              prices: DataFrame, coupons: DataFrame, links: DataFrame,
                              internal_domain: str = DEFAULT_INTERNAL_DOMAIN,
-                             periods: DataFrame | None = None) -> DataFrame:
+                             periods: DataFrame | None = None, every_total: bool = True,
+                             keep: tuple[str, ...] = (), keep_invoice: tuple[str, ...] = ()) -> DataFrame:
     """Live recurring lines with invoice, subscription, customer, pricing,
     coupons and CRM account, plus the invoice total over the joined rows.
 
@@ -160,22 +170,33 @@ def self_serve_billing_lines(invoice_lines: DataFrame, invoices: DataFrame,
     and ``last_contracted_date``. The span is attached at invoice grain, so the
     contracted-overlap test later runs as a row filter on the joined lines
     instead of a second shuffle of the line stream by subscription.
+
+    Only amount coupons use the invoice total. Without ``every_total`` it is NULL
+    on all other invoices, and their lines aren't summed. ``keep`` and
+    ``keep_invoice`` name further line and invoice columns to carry; the latter
+    are called ``invoice_<name>``, and ``invoice_rows`` is the number of context
+    rows.
     """
-    context = invoice_context(invoices, subscription_history, customers, coupons, links, internal_domain, periods)
-    span_cols = [c for c in ("first_contracted_date", "last_contracted_date") if c in context.columns]
-    context = context.withColumn("_fanout", F.count(F.lit(1)).over(Window.partitionBy("invoice_id")))
+    context = invoice_context(invoices, subscription_history, customers, coupons, links, internal_domain, periods,
+                              tuple(c for c in keep_invoice if c != "rows"))
+    carried = [c for c in ("first_contracted_date", "last_contracted_date") if c in context.columns]
+    carried += [f"invoice_{c}" for c in keep_invoice]
+    context = context.withColumn("invoice_rows", F.count(F.lit(1)).over(Window.partitionBy("invoice_id")))
 
     charges = subscription_lines(invoice_lines)
-    line_sums = (charges.groupBy(F.col("invoice_id").alias("s_invoice_id"))
+    summed = charges
+    if not every_total:
+        shared = shared_discounts(invoices, coupons)
+        summed = charges.join(shared, "invoice_id", "left_semi")
+    line_sums = (summed.groupBy(F.col("invoice_id").alias("s_invoice_id"))
                  .agg(F.sum("amount").alias("_line_sum")))
-    context = (context.join(line_sums, F.col("invoice_id") == F.col("s_invoice_id"), "inner")
-               .select(*[c for c in context.columns if c != "_fanout"],
-                       (F.col("_fanout") * F.col("_line_sum")).alias("invoice_total")))
+    context = (context.join(line_sums, F.col("invoice_id") == F.col("s_invoice_id"), "inner" if every_total else "left")
+               .withColumn("invoice_total", F.col("invoice_rows") * F.col("_line_sum")))
 
     lines = resolved_line_pricing(
         charges.select(
             F.col("invoice_id").alias("l_invoice_id"), "line_id", "amount", "currency", "price_id",
-            "plan", "period_start", "period_end"),
+            "plan", "period_start", "period_end", *keep),
         prices)
     joined = lines.join(context, F.col("l_invoice_id") == F.col("invoice_id"), "inner")
-    return joined.select(*BILLING_LINE_COLUMNS, "currency", *span_cols)
+    return joined.select(*BILLING_LINE_COLUMNS, "currency", *carried, *keep)

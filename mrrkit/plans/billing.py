@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from mrrkit.functions.dates import utc_date
 from mrrkit.functions.money import billed_months
-from mrrkit.operators import audit, billing, fx, periods, quality, reports, self_serve
+from mrrkit.operators import (audit, billing, fx, lifecycle, name_matching, periods, quality, reports, restatements,
+                              self_serve)
 from mrrkit.plans import builders
 from mrrkit.plans import params as P
 from mrrkit.plans.publish import store_for
@@ -72,7 +73,7 @@ def self_serve_billing_lines(spark: SparkSession, source_dir: str,
 def contract_overlap_flags(spark: SparkSession, source_dir: str, grace_days: int = P.GRACE_DAYS) -> DataFrame:
     """Billing lines flagged when they overlap a contracted span."""
     src = Sources(spark, source_dir)
-    lines = builders.billing_lines_of(src, periods_df=builders.periods_of(src))
+    lines = builders.billing_lines_of(src, periods_df=builders.periods_of(src), every_total=False)
     hit = periods.overlaps_span(grace_days)
     return lines.select("line_id", "invoice_id", "subscription_id", "period_start", "period_end",
                         hit.alias("is_contracted"),
@@ -83,7 +84,8 @@ def contract_overlap_flags(spark: SparkSession, source_dir: str, grace_days: int
 def self_serve_line_mrr(spark: SparkSession, source_dir: str, grace_days: int = P.GRACE_DAYS,
                         internal_domain: str = P.INTERNAL_DOMAIN) -> DataFrame:
     """Self-serve lines outside contracted spans with net amount and MRR."""
-    return builders.line_mrr_of(Sources(spark, source_dir), grace_days, internal_domain).drop("currency")
+    src = Sources(spark, source_dir)
+    return builders.line_mrr_of(src, grace_days, internal_domain, every_total=True).drop("currency")
 
 
 def _stored_or_fresh_periods(spark: SparkSession, source_dir: str, output_root: str | None) -> DataFrame:
@@ -214,7 +216,7 @@ def grace_period_sensitivity(spark: SparkSession, source_dir: str, settings=P.GR
     and a single aggregation sums every setting side by side."""
     src = Sources(spark, source_dir)
     joined = self_serve.with_line_mrr(
-        builders.billing_lines_of(src, internal_domain, builders.periods_of(src)))
+        builders.billing_lines_of(src, internal_domain, builders.periods_of(src), every_total=False))
     start, end = utc_date(F.col("period_start")), utc_date(F.col("period_end"))
     n = billed_months(F.col("recurring_interval"), F.col("interval_count"))
     span = F.floor(F.months_between(end, start)).cast("long") + F.lit(2)
@@ -245,3 +247,30 @@ def churn_risk_scores(spark: SparkSession, source_dir: str, as_of,
     src = Sources(spark, source_dir)
     return score(src["subscription_history"], src["invoices"], src["invoice_lines"], src["prices"],
                  src["billing_customers"], as_of, internal_domain)
+
+
+def crm_link_suggestions(spark: SparkSession, source_dir: str, min_similarity: float = P.MIN_SIMILARITY,
+                         grace_days: int = P.GRACE_DAYS, internal_domain: str = P.INTERNAL_DOMAIN) -> DataFrame:
+    """CRM accounts with similar names for paying customers without an account."""
+    src = Sources(spark, source_dir)
+    unlinked = reports.unlinked_billing_subscriptions(builders.self_serve_rows_of(src, grace_days, internal_domain))
+    return name_matching.crm_link_suggestions(unlinked, src["billing_customers"], src["crm_accounts"], min_similarity)
+
+
+def self_serve_mrr_restatements(spark: SparkSession, source_dir: str, close_days: int = P.CLOSE_DAYS,
+                                grace_days: int = P.GRACE_DAYS, internal_domain: str = P.INTERNAL_DOMAIN) -> DataFrame:
+    """Self-serve MRR of every month at its close and now."""
+    src = Sources(spark, source_dir)
+    lines = builders.line_mrr_of(src, grace_days, internal_domain, keep=restatements.LINE_COLUMNS,
+                                 keep_invoice=restatements.INVOICE_COLUMNS)
+    return restatements.self_serve_mrr_restatements(lines, src["invoice_lines"], src["invoices"], src["coupons"], close_days)
+
+
+def subscription_status_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status changes of billing subscriptions per month."""
+    return lifecycle.subscription_status_flow(Sources(spark, source_dir)["subscription_history"])
+
+
+def subscription_survival(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
+    """Survival of billing subscriptions by age, per calendar year."""
+    return lifecycle.subscription_survival(Sources(spark, source_dir)["subscription_history"], as_of)

@@ -27,18 +27,21 @@ def capped_terms_of(src: Sources) -> DataFrame:
 
 
 def billing_lines_of(src: Sources, internal_domain: str = P.INTERNAL_DOMAIN,
-                     periods_df: DataFrame | None = None) -> DataFrame:
+                     periods_df: DataFrame | None = None, every_total: bool = True, keep: tuple[str, ...] = (),
+                     keep_invoice: tuple[str, ...] = ()) -> DataFrame:
     return billing.self_serve_billing_lines(
         src["invoice_lines"], src["invoices"], src["subscription_history"], src["billing_customers"],
-        src["prices"], src["coupons"], src["crm_subscription_links"], internal_domain, periods_df)
+        src["prices"], src["coupons"], src["crm_subscription_links"], internal_domain, periods_df, every_total, keep,
+        keep_invoice)
 
 
 def line_mrr_of(src: Sources, grace_days: int = P.GRACE_DAYS, internal_domain: str = P.INTERNAL_DOMAIN,
-                periods_df: DataFrame | None = None) -> DataFrame:
+                periods_df: DataFrame | None = None, every_total: bool = False, keep: tuple[str, ...] = (),
+                keep_invoice: tuple[str, ...] = ()) -> DataFrame:
     """Self-serve lines with MRR. The contracted spans ride along with the
     invoice context, so the overlap test is a filter, not a second join."""
     p = periods_df if periods_df is not None else periods_of(src)
-    lines = billing_lines_of(src, internal_domain, p)
+    lines = billing_lines_of(src, internal_domain, p, every_total, keep, keep_invoice)
     return self_serve.with_line_mrr(periods.drop_contracted(lines, grace_days))
 
 

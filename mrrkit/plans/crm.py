@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mrrkit.operators import contracted as C
-from mrrkit.operators import graph, periods, quality
+from mrrkit.operators import graph, overlap, periods, quality
 from mrrkit.plans import builders
 from mrrkit.plans import params as P
 from mrrkit.plans.publish import store_for
@@ -48,6 +48,11 @@ def contract_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return builders.summary_of(Sources(spark, source_dir))
 
 
+def peak_contract_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts with several contracts for one product in force at once."""
+    return overlap.peak_contract_overlap(builders.summary_of(Sources(spark, source_dir)))
+
+
 def first_contract_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each account-product's contracted series starts."""
     return C.first_contract_dates(builders.summary_of(Sources(spark, source_dir)))

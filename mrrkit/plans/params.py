@@ -20,3 +20,7 @@ RENEWAL_HORIZON_DAYS = 90
 TOP_K = 10
 LATE_DAYS = 30
 GRACE_SETTINGS = (0, 3, 7, 14, 30)
+# Least share of common name pieces for suggesting a CRM account.
+MIN_SIMILARITY = 0.5
+# Days into the next month after which a month's books are closed.
+CLOSE_DAYS = 5

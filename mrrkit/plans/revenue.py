@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mrrkit.operators import reports
+from mrrkit.operators import levels, period_counts, reports
 from mrrkit.plans import builders
 from mrrkit.plans import params as P
+from mrrkit.plans.publish import store_for
 from mrrkit.sources.tables import Sources
 
 
@@ -88,3 +89,20 @@ def mrr_forecast(spark: SparkSession, source_dir: str, as_of, horizon: int = 12)
     """Twelve-month linear-trend forecast of MRR per channel from the monthly series."""
     monthly = reports.mrr_by_month_channel(*_both(spark, source_dir, as_of, P.GRACE_DAYS, P.INTERNAL_DOMAIN))
     return reports.mrr_forecast(monthly, as_of, horizon)
+
+
+def mrr_level_shifts(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
+    """Lasting changes of each account's MRR, without one-off spikes."""
+    return levels.mrr_level_shifts(_account_mrr(spark, source_dir, as_of), as_of)
+
+
+def paying_customers_any_period(spark: SparkSession, source_dir: str, ranges=None, grace_days: int = P.GRACE_DAYS,
+                                internal_domain: str = P.INTERNAL_DOMAIN, output_root: str | None = None) -> DataFrame:
+    """Distinct paying self-serve customers in ranges of days, by default every
+    quarter and year. Publishes a summary per day and answers from those alone;
+    later questions can go to the published table ``daily_customers`` directly
+    (``period_counts.customers_in_ranges``)."""
+    rows = builders.self_serve_rows_of(Sources(spark, source_dir), grace_days, internal_domain)
+    daily = store_for(spark, source_dir, output_root).publish(
+        "daily_customers", period_counts.daily_customers(rows), {"grace_days": grace_days, "internal_domain": internal_domain})
+    return period_counts.customers_in_ranges(daily, ranges)

@@ -54,10 +54,10 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "1")
         one = builders.self_serve_rows_of(src).collect()
-        c_one = builders.contracted_rows_of(src).collect()
+        c_one = builders.contracted_rows_of(src, "2024-12-31").collect()
         spark.conf.set("spark.sql.shuffle.partitions", "7")
         seven = builders.self_serve_rows_of(src).collect()
-        c_seven = builders.contracted_rows_of(src).collect()
+        c_seven = builders.contracted_rows_of(src, "2024-12-31").collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert bag_diff(one, seven) is None

@@ -5,7 +5,7 @@ import duckdb
 import pytest
 
 from compare import bag_diff
-from mrrkit.plans import billing, crm, quality, revenue
+from mrrkit.plans import billing, crm, ledger, quality, revenue
 from mrrkit.plans.reference_sql import reference_sql
 from mrrkit.sources.schemas import SOURCE_TABLES
 from mrrkit.sources.tables import table_path
@@ -14,13 +14,15 @@ SQL = reference_sql()
 
 
 def job(name):
-    for module in (billing, crm, quality, revenue):
+    for module in (billing, crm, ledger, quality, revenue):
         fn = getattr(module, name, None)
         if callable(fn):
             return fn
     raise LookupError(name)
 
 
+# The reporting date that the SQL of these jobs names.
+AS_OF = {name: {"as_of": "2024-12-31"} for name in ("billing_gaps", "subscription_survival")}
 # The sf0.01 tables, and a small copy of them with NULLs, repeated rows and
 # repeated keys.
 FOLDERS = ["sf0.01", "odd"]
@@ -41,7 +43,7 @@ def source(request):
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql(name, spark, source):
     folder, duck = source
-    df = job(name)(spark, folder)
+    df = job(name)(spark, folder, **AS_OF.get(name, {}))
     expected = duck.execute(SQL[name])
     exp_cols = [d[0] for d in expected.description]
     exp_rows = expected.fetchall()
