@@ -1,9 +1,9 @@
 """Benchmark decontamination: documents that hold passages of test items.
 
-An item's windows of ten consecutive words must not occur in training text. Of
-each window the index keeps five-word seeds; a document is scanned at every
-sixth word only, because any ten words hold a whole seed from one of those. A
-seed that is found is then verified word by word.
+An item's windows of ten consecutive words must not occur in training text. The
+index has each different window once, under the five-word seeds in it; a document
+is scanned at every sixth word only, because any ten words hold a whole seed from
+one of those. A seed that is found is then verified word by word.
 """
 
 from __future__ import annotations
@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.llm.tables import corpus_table, new_shared_folder, stored
+from mrrkit.llm.tables import corpus_table, new_shared_folder, stored, unused_names
 
 WINDOW = 10
 # What separates words once A-Z are lower-cased: all ASCII but digits and letters.
 SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# The seeds of the benchmark are broadcast up to this number (about 300 bytes
-# each); a larger benchmark is joined by shuffling.
+# The index is broadcast up to this number of seeds (about 300 bytes each); a
+# larger one is joined by shuffling.
 MOST_BROADCAST_SEEDS = 1_000_000
 
 
@@ -71,44 +71,35 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     scanned = docs.select("doc_id", "text_hash", "n_words", F.inline(F.concat(header, *scans) if scans else header))
     index = None
     for k in sorted(lengths):
-        part = (items.filter(F.col("window") == k)
-                .select("item_id", F.inline(_seeds(F.col("w"), F.col("m"), k, 1)))
-                .select("item_id", F.col("seed").alias("i_seed"), F.col("at").alias("i_at"), F.col("first").alias("i_first"),
-                        F.col("near").alias("i_near")))
+        size = _seed_size(k)
+        windows = F.transform(F.sequence(F.lit(0), F.col("m") - k), lambda i: F.slice("w", i + 1, k))
+        seeds = F.transform(F.sequence(F.lit(0), F.lit(k - size)), lambda i: F.xxhash64(F.slice("i_words", i + 1, size), F.lit(k)))
+        part = (items.filter(F.col("window") == k).select("item_id", F.explode(windows).alias("i_words"))
+                .groupBy("i_words").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+                .select("i_words", "item_ids", F.posexplode(seeds).alias("i_at", "i_seed")))
         index = part if index is None else index.unionByName(part)
     if index is None:
-        found = scanned.withColumns({"item_id": F.lit(None).cast("long"), "starts": F.array().cast("array<int>")})
+        found = scanned.withColumns({"item_ids": F.array().cast("array<long>"), "start": F.lit(0)})
     else:
-        if sum(lengths.values()) <= MOST_BROADCAST_SEEDS:
+        if sum(lengths.values()) * (WINDOW - _seed_size(WINDOW) + 1) <= MOST_BROADCAST_SEEDS:
             index = F.broadcast(index)
-        # Item window j and document window at - (i_at - j) must agree on all words.
-        same = F.filter(
-            F.sequence(F.col("i_first"), F.col("i_at")),
-            lambda j: (F.col("at") - F.col("i_at") + j >= F.col("first"))
-            & (F.size(F.slice("i_near", j - F.col("i_first") + 1, F.col("window"))) == F.col("window"))
-            & (F.slice("near", F.greatest(F.col("at") - F.col("i_at") + j - F.col("first"), F.lit(0)) + 1, F.col("window"))
-               == F.slice("i_near", j - F.col("i_first") + 1, F.col("window"))))
-        starts = F.when(F.col("i_seed").isNotNull(), F.transform(same, lambda j: F.col("at") - F.col("i_at") + j))
-        found = (scanned.join(index, F.col("seed") == F.col("i_seed"), "left")
-                 .filter(F.col("seed").isNull() | F.col("i_seed").isNotNull())
-                 .withColumn("starts", F.coalesce(starts, F.array().cast("array<int>")))
-                 .filter(F.col("seed").isNull() | (F.size("starts") > 0)))
-    windows = F.transform("starts", lambda s: F.struct(s.alias("start"), (s + F.col("window")).alias("end")))
+        start = F.col("at") - F.col("i_at")
+        same = (start >= F.col("first")) & (F.slice("near", F.greatest(start - F.col("first"), F.lit(0)) + 1, F.col("window")) == F.col("i_words"))
+        found = (scanned.join(index, F.col("seed") == F.col("i_seed"), "left").filter(F.col("seed").isNull() | same)
+                 .withColumn("start", start))
+    hit = F.col("seed").isNotNull()
     grouped = found.groupBy("doc_id", "text_hash").agg(
-        F.max("n_words").alias("n_words"), F.count_if(F.col("seed").isNull()).alias("copies"),
-        F.collect_set(F.when(F.col("seed").isNotNull(), F.col("item_id"))).alias("items"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set(windows)))).alias("windows"))
-    # Overlapping windows are joined into spans, in order of their start.
-    spans = F.aggregate(
-        "windows", F.array().cast("array<struct<start:int,end:int>>"),
-        lambda done, w: F.when((F.size(done) > 0) & (F.element_at(done, -1)["end"] >= w["start"]),
-                               F.concat(F.slice(done, 1, F.size(done) - 1),
-                                        F.array(F.struct(F.element_at(done, -1)["start"].alias("start"),
-                                                         F.greatest(F.element_at(done, -1)["end"], w["end"]).alias("end")))))
-        .otherwise(F.concat(done, F.array(w))))
-    spans = F.when(F.size("windows") > 0, spans).otherwise(F.array().cast("array<struct<start:int,end:int>>"))
+        F.max("n_words").alias("n_words"), F.count_if(~hit).alias("copies"),
+        F.array_distinct(F.flatten(F.collect_set(F.when(hit, F.col("item_ids"))))).alias("items"),
+        F.collect_set(F.when(hit, F.struct("start", "window"))).alias("windows"))
+    places = F.flatten(F.transform("windows", lambda w: F.sequence(w["start"], w["start"] + w["window"] - 1)))
+    grouped = grouped.withColumn("hits", F.array_sort(F.array_distinct(places)))
+    # A span begins at a hit word whose neighbour before isn't hit, and ends alike.
+    begins = F.filter("hits", lambda p, i: (i == 0) | (F.get("hits", i - 1) != p - 1))
+    ends = F.filter("hits", lambda p, i: (i == F.size("hits") - 1) | (F.get("hits", i + 1) != p + 1))
+    spans = F.zip_with(begins, ends, lambda a, b: F.struct(a.alias("start"), (b + 1).alias("end")))
     return (grouped.withColumn("spans", spans)
-            .withColumn("n_hit", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]))
+            .withColumn("n_hit", F.size("hits").cast("long"))
             .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
             .select("doc_id", "text_hash", F.col("n_words").cast("long").alias("n_words"), "n_hit", "items", "spans"))
 
@@ -124,7 +115,8 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def without_contamination(spark: SparkSession, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark window, with all their columns."""
-    hit = stored(contamination(documents, benchmark).filter("n_hit > 0")
-                 .select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash")).distinct(),
+    found = contamination(documents, benchmark).filter("n_hit > 0")
+    doc_id, text_hash = unused_names(documents, "hit_id", "hit_hash")
+    hit = stored(found.select(F.col("doc_id").alias(doc_id), F.col("text_hash").alias(text_hash)).distinct(),
                  new_shared_folder(spark, "contaminated"))
-    return documents.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.xxhash64("text") == F.col("hit_hash")), "left_anti")
+    return documents.join(hit, F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(text_hash)), "left_anti")

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.llm.tables import corpus_table, new_shared_folder, stored
+from mrrkit.llm.tables import corpus_table, new_shared_folder, stored, unused_names
 from mrrkit.operators.graph import connected_components
 
 FANOUT = 8
@@ -209,11 +209,11 @@ def without_near_duplicates(spark: SparkSession, documents: DataFrame, shingle:
     with the smallest doc_id, and of several texts under that id, or without any
     id, the one with the smallest hash."""
     groups = near_duplicate_groups(spark, documents, shingle, most)
+    first_id, kept_hash, copies = unused_names(documents, "first_id", "kept_hash", "copies")
     kept = stored(groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-                  .groupBy("component", "component_id")
-                  .agg(F.min("text_hash").alias("kept_hash"), F.count(F.lit(1)).alias("rows")),
+                  .groupBy("component", F.col("component_id").alias(first_id))
+                  .agg(F.min("text_hash").alias(kept_hash), F.count(F.lit(1)).alias(copies)).drop("component"),
                   new_shared_folder(spark, "simhash-kept"))
-    chosen = documents.join(kept, F.col("doc_id").eqNullSafe(F.col("component_id"))
-                            & (F.xxhash64("text") == F.col("kept_hash")), "left_semi")
+    chosen = documents.join(kept, F.col("doc_id").eqNullSafe(F.col(first_id)) & (F.xxhash64("text") == F.col(kept_hash)), "left_semi")
     # Repeated rows of one text and id are rare; only then is a second pass needed.
-    return chosen.dropDuplicates(["doc_id", "text"]) if kept.filter("rows > 1").limit(1).count() else chosen
+    return chosen.dropDuplicates(["doc_id", "text"]) if kept.filter(F.col(copies) > 1).limit(1).count() else chosen

@@ -33,3 +33,10 @@ def stored(df: DataFrame, folder: str) -> DataFrame:
     or file-writing tasks run once and survive the loss of executors."""
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, with underscores where ``df`` has such a column already (in any
+    case of letters)."""
+    taken = {c.lower() for c in df.columns}
+    return [name + "_" * next(n for n in range(len(taken) + 1) if (name + "_" * n).lower() not in taken) for name in names]

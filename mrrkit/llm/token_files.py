@@ -15,15 +15,18 @@ All numbers are little-endian.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -41,27 +44,70 @@ class WordTokenizer:
     """Token ids of long texts, word by word.
 
     For vocabularies whose tokens never cross white space: the ids of a text are
-    then those of its words, and a word met before needs no new work."""
+    then those of its words, and a word met before needs no new work. A new word is
+    cut by the tokenizer's own pattern, so that its pieces may be known as well."""
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         # Spark runs a task on every core already; more threads only contend.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {"": b""}
+        self.words: dict[str, bytes] = {"": b""}
+        self.pieces: dict[str, bytes] = {}
+        self.pattern = piece_pattern(json.loads(definition))
+        # Byte-level vocabularies write each byte as a character of its own: itself,
+        # or the next one above the bytes.
+        alphabet = set(pre_tokenizers.ByteLevel.alphabet())
+        above = iter(sorted(alphabet - {chr(b) for b in range(256)}))
+        self.bytes = {b: chr(b) if chr(b) in alphabet else next(above) for b in range(256)}
+
+    def new_word(self, word: str) -> bytes:
+        # In this range of characters nothing is left to compose, and libraries agree
+        # on what is a letter.
+        if self.pattern and (word.isascii() or max(word) < "\u0250"):
+            lower = word.lower()
+            pieces = self.pattern.findall(lower)
+            if sum(map(len, pieces)) == len(lower):
+                return b"".join([self.pieces.get(p) or self.new_piece(p) for p in pieces])
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def new_piece(self, piece: str) -> bytes:
+        written = piece.encode().decode("latin-1").translate(self.bytes)
+        ids = [t.id for t in self.tokenizer.model.tokenize(written)]
+        found = self.pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        return found
 
     def ids(self, text: str) -> np.ndarray:
         """uint32 ids without special tokens around the text."""
         words = text.replace("\n", " ").split(" ")
-        if len(self.known) > MOST_CACHED_WORDS:
-            self.known = {"": b""}
-        new = list(set(words).difference(self.known))
-        for s in range(0, len(new), 10_000):
-            part = new[s:s + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+        known = self.words
+        for word in set(words).difference(known):
+            known[word] = self.new_word(word)
+        found = np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
+        if len(known) > MOST_CACHED_WORDS:
+            self.words = {"": b""}
+        if len(self.pieces) > MOST_CACHED_WORDS:
+            self.pieces = {}
+        return found
+
+
+def piece_pattern(definition: dict) -> regex.Pattern | None:
+    """The pattern whose matches a tokenizer encodes one by one, if it lower-cases
+    texts, keeps only those matches and has a byte-level vocabulary; else None."""
+    normal, cut = (definition.get(k) or {} for k in ("normalizer", "pre_tokenizer"))
+    steps = [n["type"] for n in normal.get("normalizers", [normal]) if n]
+    match cut.get("pretokenizers"):
+        case [{"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+              {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}] if steps == ["NFC", "Replace", "Lowercase"]:
+            return regex.compile(pattern)
+    return None
+
+
+@lru_cache(maxsize=1)
+def worker_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, which keeps its words from task to task."""
+    return WordTokenizer(definition)
 
 
 def pack_segment(parts: list[tuple[int | None, bool, int]], ids: np.ndarray) -> bytes:
@@ -110,7 +156,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, en
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
                 if out is None:
-                    tokenizer = WordTokenizer(definition.value)
+                    tokenizer = worker_tokenizer(definition.value)
                     store.create_dir(root, recursive=True)
                     out = store.open_output_stream(f"{root}/{path}")
                 ids = np.append(tokenizer.ids(text.as_py() or ""), np.uint32(end_id))
