@@ -40,6 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = edges.columns[:2]
     links = (edges.select(F.col(a).alias("a"), F.col(b).alias("b"))
              .filter(F.col("a") != F.col("b")).distinct())
+    # The first round reads the links more than once.
+    links = cut_lineage(links)
     seen = None
     while True:
         links = cut_lineage(_stars(links))
