@@ -249,7 +249,7 @@ def test_licenses(spark, nothing):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(cases)] + [(99, None)], "doc_id long, text string")
     got = {r["doc_id"]: r["licenses"] for r in licenses.scan_licenses(df).collect()}
     assert [got[i] for i in range(len(cases))] == list(cases.values()) and got[99] == []
-    assert all(re.search(licenses.CUE, s) for s in licenses.known_sentences())
+    assert all(re.search(licenses.CUE, s) for s in [*licenses.SENTENCES.values(), *licenses.OPENINGS])
     assert licenses.scan_licenses(nothing).count() == 0
 
 
@@ -289,6 +289,33 @@ def test_original_licence_headers(spark):
     assert [got[i] for i in range(len(cases))] == [want for _, want in cases]
 
 
+def test_notices_inside_sentences_and_names_in_them(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+3. {names} to endorse or promote products derived from this software without specific prior written permission."""
+    mozilla = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+    kernel = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License version 2 as
+published by the Free Software Foundation."""
+    cases = [(bsd.format(names="Neither the name of Example Inc. nor the names of its contributors may be used"), ["BSD-3-Clause"]),
+             (bsd.format(names="Neither the name of the copyright holder nor the names of its\ncontributors may be used"), ["BSD-3-Clause"]),
+             (bsd.format(names="The name of the author may not be used"), ["BSD-3-Clause"]),
+             ("This project is licensed under the MIT License - see the LICENSE.md file for details", ["MIT"]),
+             ("The code is released under the MIT license.", ["MIT"]), (mozilla, ["MPL-2.0"]), (kernel, ["GPL-2.0"]),
+             ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+             ("# SPDX-License-Identifier: MIT OR Apache-2.0\n", ["MIT", "Apache-2.0"]),
+             ("Example is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+              "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", ["GPL-3.0-or-later"]),
+             ("Distributed under the terms of the GNU General Public License version 2 or later", ["GPL-2.0-or-later"]),
+             ("Available under an MIT-style license, or licensed under MIT-like terms. Permitted under mitigation.", [])]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r["doc_id"]: r["licenses"] for r in licenses.scan_licenses(df).collect()}
+    assert [got[i] for i in range(len(cases))] == [want for _, want in cases]
+
+
 def test_wrapped_and_single_line_notices_in_one_text(spark):
     bsd = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met:
