@@ -26,11 +26,6 @@ def month_start(d: Column | str) -> Column:
     return F.trunc(d, "month")
 
 
-def month_end(d: Column | str) -> Column:
-    d = F.col(d) if isinstance(d, str) else d
-    return F.last_day(d)
-
-
 def whole_months(term: Column | str) -> Column:
     """A fractional month count rounded half away from zero (12.5 -> 13)."""
     term = F.col(term) if isinstance(term, str) else term
@@ -48,11 +43,6 @@ def inclusive_term_end(effective: Column | str, term_months: Column | str) -> Co
     return F.date_sub(F.add_months(effective, whole_months(term_months)), 1)
 
 
-def months_between_starts(first: Column, last: Column) -> Column:
-    """Whole months from one first-of-month date to another."""
-    return F.months_between(last, first).cast("int")
-
-
 def month_sequence(first: Column, last: Column) -> Column:
     """Array of first-of-month dates from ``first`` to ``last`` inclusive.
 

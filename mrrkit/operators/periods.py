@@ -153,27 +153,6 @@ def drop_contracted(lines_with_span: DataFrame, grace_days: int = 3) -> DataFram
             .drop("first_contracted_date", "last_contracted_date"))
 
 
-def contract_overlap_flags(lines: DataFrame, periods: DataFrame, grace_days: int = 3) -> DataFrame:
-    """Flag billing lines that overlap their subscription's contracted span,
-    widened by ``grace_days`` on both sides. Dates are kept only when flagged."""
-    p = periods.select(F.col("subscription_id").alias("p_subscription_id"),
-                       "first_contracted_date", "last_contracted_date")
-    start = utc_date(F.col("period_start"))
-    end = utc_date(F.col("period_end"))
-    joined = lines.join(p, lines["subscription_id"] == p["p_subscription_id"], "left")
-    flag = F.coalesce(
-        F.col("p_subscription_id").isNotNull()
-        & (start < F.date_add(F.col("last_contracted_date"), grace_days))
-        & (end > F.date_sub(F.col("first_contracted_date"), grace_days)),
-        F.lit(False))
-    return (joined.withColumn("is_contracted", flag)
-            .withColumn("first_contracted_date",
-                        F.when(F.col("is_contracted"), F.col("first_contracted_date")))
-            .withColumn("last_contracted_date",
-                        F.when(F.col("is_contracted"), F.col("last_contracted_date")))
-            .drop("p_subscription_id"))
-
-
 def exclude_contracted(lines: DataFrame, periods: DataFrame, grace_days: int = 3) -> DataFrame:
     """Billing lines with no overlap with a contracted span: an anti join on the
     subscription with the widened range test as its residual condition. One day

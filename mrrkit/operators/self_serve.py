@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from mrrkit.functions.dates import utc_date
 from mrrkit.functions.money import billed_months, discounted_amount, monthly_minor_units, mrr_major_units
-from mrrkit.operators.periods import exclude_contracted
 
 SELF_SERVE_MRR_COLUMNS = (
     "account_id", "customer_id", "subscription_id", "product_type", "product_name", "month_of", "mrr",
@@ -25,14 +24,6 @@ def with_line_mrr(lines: DataFrame) -> DataFrame:
             .filter(F.col("mrr") > 0))
 
 
-def self_serve_line_mrr(billing_lines: DataFrame, periods: DataFrame, grace_days: int = 3) -> DataFrame:
-    """Billing lines outside contracted spans, with net amount and MRR.
-
-    The overlap test runs after the invoice total is known, so lines removed
-    as contracted still count in the coupon's denominator."""
-    return with_line_mrr(exclude_contracted(billing_lines, periods, grace_days))
-
-
 def expand_months(line_mrr: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per calendar month a line covers.
 
@@ -56,10 +47,3 @@ def expand_months(line_mrr: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return (exploded.select(*carried, month_of.alias("month_of"), "_end")
             .filter(F.col("month_of") < F.col("_end"))
             .select(*SELF_SERVE_MRR_COLUMNS, *keep))
-
-
-def self_serve_mrr(billing_lines: DataFrame, periods: DataFrame, grace_days: int = 3,
-                   keep: tuple[str, ...] = ()) -> DataFrame:
-    """Net self-serve MRR per invoice line and covered month, outside
-    contracted spans. Not aggregated: repeated lines give repeated rows."""
-    return expand_months(self_serve_line_mrr(billing_lines, periods, grace_days), keep)

@@ -11,6 +11,8 @@ from mrrkit.plans.publish import store_for
 from mrrkit.sources.schemas import SOURCE_TABLES
 from mrrkit.sources.tables import Sources
 
+CHECKED_LINES = "invoice_lines_checked"
+
 
 def invoice_lines_dedup(spark: SparkSession, source_dir: str, output_root: str | None = None,
                         publish: bool = True) -> DataFrame:
@@ -34,19 +36,18 @@ def invoice_sync_lag(spark: SparkSession, source_dir: str, late_days: int = P.LA
 
 
 def invoice_lines_quarantine(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
-    """Split invoice lines into a clean table and a quarantine with a reason.
+    """Publish all invoice lines with what makes them unusable, if anything, and
+    return the unusable ones, copies included.
 
-    One write stores both: it is partitioned by the table each line belongs to.
-    Returns the quarantined rows, copies included."""
+    The table ``invoice_lines_checked`` keeps usable and unusable lines in folders
+    of their own (column ``kept_as``: clean or quarantine), so readers of either
+    read no other."""
     src = Sources(spark, source_dir)
-    lines = src["invoice_lines"]
-    table = F.when(F.col("reason").isNull(), "invoice_lines_clean").otherwise("invoice_lines_quarantine")
-    flagged = quality.quarantine_reason(lines, src["invoices"]).withColumn("_table", table)
-    store = store_for(spark, source_dir, output_root)
-    store.publish_split(flagged, "_table", {"invoice_lines_clean": lines.columns,
-                                            "invoice_lines_quarantine": [*lines.columns, "reason"]},
-                        {"source_dir": source_dir})
-    return store.read("invoice_lines_quarantine").select("line_id", "invoice_id", "synced_at", "reason")
+    flagged = quality.quarantine_reason(src["invoice_lines"], src["invoices"]).withColumn(
+        "kept_as", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+    checked = store_for(spark, source_dir, output_root).publish(CHECKED_LINES, flagged, {"source_dir": source_dir},
+                                                                partition_by=("kept_as",))
+    return checked.filter("kept_as = 'quarantine'").select("line_id", "invoice_id", "synced_at", "reason")
 
 
 def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,25 +20,28 @@ from mrrkit.plans import params as P
 from mrrkit.plans.publish import store_for
 from mrrkit.sources.store import TableStore
 from mrrkit.sources.tables import Sources
-from mrrkit.streaming.micro_batches import committed_batch, stream_table
+from mrrkit.streaming.micro_batches import committed_batch, merge_buckets, stream_table
 
 RESULT_TABLE = "self_serve_mrr_stream"
 PART_COLUMN = "line_month"
-ARRIVED_PREFIX = "self_serve_mrr_stream_lines/"
+ARRIVED_TABLE = "self_serve_mrr_stream_lines"
+# Received lines are kept in so many hash buckets of their invoice. Large tables
+# take more: a batch reads and writes the buckets it touches in full.
+INVOICE_BUCKETS = 16
 
 
-def _arrived_lines(store: TableStore) -> DataFrame | None:
-    """All invoice lines received so far: one committed folder per batch."""
-    commits = store.commits(ARRIVED_PREFIX + "*").filter(F.col("table_name").startswith(ARRIVED_PREFIX))
-    latest = commits.groupBy("table_name").agg(F.max_by("version_path", "committed_ns").alias("path"))
-    paths = [r["path"] for r in latest.collect()]
-    return store.spark.read.parquet(*paths) if paths else None
+def _with_earlier(earlier: DataFrame | None, batch: DataFrame) -> DataFrame:
+    return batch if earlier is None else earlier.unionByName(batch)
 
 
 def merge_micro_batch(store: TableStore, src: Sources, batch: DataFrame, batch_id: int,
-                      grace_days: int = P.GRACE_DAYS, internal_domain: str = P.INTERNAL_DOMAIN) -> None:
+                      grace_days: int = P.GRACE_DAYS, internal_domain: str = P.INTERNAL_DOMAIN,
+                      buckets: int = INVOICE_BUCKETS) -> None:
     """Merge one micro-batch of invoice lines into the maintained table.
 
+    Received lines are stored in buckets by invoice, so the earlier lines of the
+    batch's invoices are found without reading those of all others.
+
     The maintained table is partitioned by the month of each row's billing
     line. The touched invoices' lines (all received so far) name the months
     their rows can live in; only those partitions are read, stripped of the
@@ -46,10 +49,10 @@ def merge_micro_batch(store: TableStore, src: Sources, batch: DataFrame, batch_i
     batch of recent lines rewrites a few recent months, not the table."""
     if batch_id <= committed_batch(store, RESULT_TABLE):
         return
-    received = store.publish(f"{ARRIVED_PREFIX}batch-{batch_id:09d}", batch, {"batch_id": batch_id})
-    arrived = _arrived_lines(store)
-    touched = received.filter(F.col("invoice_id").isNotNull()).select("invoice_id").distinct()
-    lines = arrived.join(touched, "invoice_id", "left_semi")
+    batch = batch.filter(F.col("invoice_id").isNotNull())
+    touched = batch.select("invoice_id").distinct()
+    in_buckets = merge_buckets(store, ARRIVED_TABLE, batch, batch_id, "invoice_id", _with_earlier, buckets)
+    lines = store.read_parts(ARRIVED_TABLE, in_buckets).join(touched, "invoice_id", "left_semi").drop("bucket")
     line_month = month_start(utc_date(F.col("period_start")))
     months = [str(r[0]) for r in lines.select(line_month).distinct().collect() if r[0] is not None]
     line_mrr = builders.line_mrr_of(src.with_tables(invoice_lines=lines), grace_days, internal_domain)
@@ -74,8 +77,7 @@ def self_serve_mrr_stream(spark: SparkSession, source_dir: str, output_root: str
     doubles rows."""
     store = store_for(spark, source_dir, output_root)
     src = Sources(spark, source_dir)
-    stream = stream_table(spark, lines_dir or source_dir, "invoice_lines", pattern or "invoice_lines*.parquet",
-                          max_files_per_trigger)
+    stream = stream_table(spark, lines_dir or source_dir, "invoice_lines", pattern, max_files_per_trigger)
     query = (stream.writeStream
              .foreachBatch(lambda batch, batch_id: merge_micro_batch(store, src, batch, batch_id, grace_days,
                                                                     internal_domain))

@@ -22,8 +22,8 @@ def test_quarantine_gives_the_first_failing_reason(spark, scratch_dir):
     assert {r["line_id"]: r["reason"] for r in got.collect()} == {
         "li_0_1": "no_invoice", "li_0_2": "unknown_invoice", "li_0_3": "no_amount", "li_0_4": "no_period_end",
         "li_0_5": "bad_period"}
-    clean = TableStore(spark, f"{scratch_dir}/out").read("invoice_lines_clean")
-    assert [r["line_id"] for r in clean.collect()] == ["li_0_0"] and "reason" not in clean.columns
+    checked = TableStore(spark, f"{scratch_dir}/out").read("invoice_lines_checked")
+    assert [r["line_id"] for r in checked.filter("kept_as = 'clean'").collect()] == ["li_0_0"] and checked.count() == 6
 
 
 def test_quarantine_without_unusable_lines_is_empty(spark, scratch_dir):

@@ -40,17 +40,30 @@ def test_stream_equals_batch_across_restart(spark, sf001, scratch_dir):
     # First run sees half of the files, then stops.
     for f in files[:2]:
         shutil.copyfile(f, os.path.join(landing, os.path.basename(f)))
-    self_serve_mrr_stream(spark, sf001, output_root=store_root, lines_dir=landing, max_files_per_trigger=1)
+    self_serve_mrr_stream(spark, sf001, output_root=store_root, lines_dir=landing, pattern="invoice_lines-*.parquet",
+                          max_files_per_trigger=1)
     for f in files[2:]:
         shutil.copyfile(f, os.path.join(landing, os.path.basename(f)))
-    got = self_serve_mrr_stream(spark, sf001, output_root=store_root, lines_dir=landing, max_files_per_trigger=1)
+    got = self_serve_mrr_stream(spark, sf001, output_root=store_root, lines_dir=landing, pattern="invoice_lines-*.parquet",
+                          max_files_per_trigger=1)
     expected = builders.self_serve_rows_of(Sources(spark, sf001))
     assert same_bag(got, expected)
     # A rerun with nothing new changes nothing.
-    again = self_serve_mrr_stream(spark, sf001, output_root=store_root, lines_dir=landing)
+    again = self_serve_mrr_stream(spark, sf001, output_root=store_root, lines_dir=landing, pattern="invoice_lines-*.parquet")
     assert same_bag(again, expected)
 
 
+def test_streams_read_only_their_own_table(spark, sf001, scratch_dir):
+    # A neighbour whose name begins alike, made up of the same rows.
+    source = os.path.join(scratch_dir, "source")
+    os.makedirs(source)
+    for name in ("subscription_history", "subscription_history_old"):
+        pq.write_table(pq.read_table(table_path(sf001, "subscription_history")).slice(0, 5 if name[-1] == "y" else 50), table_path(source, name))
+    got = current_subscriptions_stream(spark, source, output_root=os.path.join(scratch_dir, "store"))
+    expected = spark.read.parquet(table_path(source, "subscription_history")).select("subscription_id").distinct()
+    assert same_bag(got.select("subscription_id"), expected)
+
+
 def test_snapshot_stream_keeps_latest_version(spark, sf001, scratch_dir):
     landing = os.path.join(scratch_dir, "history")
     split_table(sf001, "subscription_history", landing, 3)
