@@ -2,8 +2,8 @@
 
 Every language has a codeword. One binary n-gram classifier per bit says how far
 a text leans to the languages with that bit set; loss-weighted decoding picks
-the language whose codeword the bits contradict least, so a few wrong bits don't
-change the answer. A runner-up that is nearly as close marks the text as
+the language whose codeword the bits contradict least, where bits that were often
+wrong in training count less. So a few wrong bits don't change the answer. A runner-up that is nearly as close marks the text as
 ambiguous.
 """
 
@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.llm.ngrams import bounded_sample, codes, pieces
+from mrrkit.llm.ngrams import bounded_sample, codes, excerpt, pieces
 from mrrkit.llm.tables import corpus_table
 
 BITS = 18
@@ -58,6 +58,7 @@ class LanguageCode:
     languages: list[str]
     code: np.ndarray
     weights: np.ndarray  # n-gram size, n-gram, bit
+    trust: np.ndarray  # of each bit, 1 on average
 
     def lean(self, texts: list[str | None]) -> np.ndarray:
         """Mean evidence per n-gram for each bit, one row per text."""
@@ -75,7 +76,7 @@ class LanguageCode:
     def decode(self, lean: np.ndarray, sharpness: float = 8.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(language number, share of the closeness of all codewords, lead over
         the second) of each text."""
-        loss = np.logaddexp(0, -sharpness * lean[:, None, :] * self.code[None]).sum(axis=2)
+        loss = np.logaddexp(0, -sharpness * lean[:, None, :] * self.code[None]) @ self.trust
         near = np.exp(loss.min(axis=1, keepdims=True) - loss)
         near /= near.sum(axis=1, keepdims=True)
         best = near.argmax(axis=1)
@@ -92,13 +93,25 @@ def fit_languages(texts: list[str], languages: list[str]) -> LanguageCode:
     rare = 1e-6
     weights = np.stack([np.log((each[code[:, b] > 0].mean(axis=0) + rare) / ((each[code[:, b] < 0].mean(axis=0) if (code[:, b] < 0).any() else 0) + rare))
                         for b in range(code.shape[1])], axis=1)
-    return LanguageCode(names, code, weights.astype(np.float32))
-
-
-def train_languages(known: DataFrame, most: int = 2000) -> LanguageCode | None:
+    model = LanguageCode(names, code, weights.astype(np.float32), np.ones(code.shape[1]))
+    right = np.zeros(code.shape[1])
+    for s in range(0, len(texts), 500):
+        wanted = code[np.searchsorted(names, languages[s:s + 500])]
+        right += (model.lean(texts[s:s + 500]) * wanted > 0).sum(axis=0)
+    # Log odds of a right bit, as for a vote of independent judges; one right and
+    # one wrong answer are added, and a bit worse than chance has no say.
+    odds = np.maximum(0, np.log((right + 1) / (len(texts) - right + 1)))
+    if odds.any():
+        model.trust = odds / odds.mean()
+    return model
+
+
+def train_languages(known: DataFrame, most: int = 2000, most_chars: int = 100_000) -> LanguageCode | None:
     """A code over the values of ``lang``, fitted on at most about ``most``
-    documents of each. None without documents."""
-    sample = bounded_sample(known.select("doc_id", "text", "lang"), F.col("lang"), F.col("doc_id"), most)
+    documents of each and the middle ``most_chars`` characters of each. None
+    without documents."""
+    known = known.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
+    sample = bounded_sample(known.select("doc_id", excerpt(F.col("text"), most_chars).alias("text"), "lang"), F.col("lang"), F.col("doc_id"), most)
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([*batches, pd.DataFrame(columns=["text", "lang"])])
@@ -141,6 +154,6 @@ def document_languages(spark: SparkSession, source_dir: str, most: int = 2000) -
     Learned from at most about ``most`` documents of each language that aren't
     held out."""
     documents = corpus_table(spark, source_dir, "documents")
-    known = documents.filter(F.col("lang").isNotNull() & (F.octet_length("text") <= 1 << 20) & ~held_out(F.col("doc_id")))
-    return identify(spark, train_languages(known, most), documents).select(
+    model = train_languages(documents.filter(~held_out(F.col("doc_id"))), most)
+    return identify(spark, model, documents).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "ambiguous")

@@ -20,9 +20,9 @@ def plain_words(text: str) -> bytes:
     return text.lower().encode("utf-8", "replace").translate(SEPARATORS)
 
 
-def pieces(texts: Iterable[str | None], clean: Callable[[str], bytes] = plain_words
+def pieces(texts: Iterable[str | None], clean: Callable[[str], bytes] = plain_words, most: int = PIECE
            ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(bytes, starts, text numbers) of pieces of about 4 MB, whole texts
+    """(bytes, starts, text numbers) of pieces of about ``most`` bytes, whole texts
     included. ``clean`` turns a text into bytes, and eight blanks follow each
     text. A longer text continues in the next piece, which repeats
     no start of an n-gram: callers use the bytes before the last eight."""
@@ -33,8 +33,8 @@ def pieces(texts: Iterable[str | None], clean: Callable[[str], bytes] = plain_wo
 
     for i, text in enumerate(texts):
         data = clean(text or "")
-        for s in range(0, max(1, len(data)), PIECE):
-            part = data[s:s + PIECE + 8] if s + PIECE < len(data) else data[s:] + PAD
+        for s in range(0, max(1, len(data)), most):
+            part = data[s:s + most + 8] if s + most < len(data) else data[s:] + PAD
             if s:
                 yield done()
                 parts, starts, numbers, size = [], [], [], 0
@@ -42,7 +42,7 @@ def pieces(texts: Iterable[str | None], clean: Callable[[str], bytes] = plain_wo
             numbers.append(i)
             parts.append(part)
             size += len(part)
-        if size >= PIECE:
+        if size >= most:
             yield done()
             parts, starts, numbers, size = [PAD], [], [], 8
     if numbers:

@@ -18,10 +18,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.llm.ngrams import PIECE, bounded_sample, codes, excerpt, pieces
+from mrrkit.llm.ngrams import bounded_sample, codes, excerpt, pieces
 from mrrkit.llm.tables import corpus_table
 
 BITS = 17
+PIECE = 1 << 20  # bytes of text that are hashed at once
 CHARACTERS = (3, 5)
 # An odd multiplier has an inverse modulo 2**64, so that the hash of any word can
 # be read off the running sum of its text.
@@ -56,7 +57,7 @@ def features(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarr
     """(text numbers, buckets) of all occurrences, repeats included, in parts.
     Letter case and punctuation count."""
     seen = -1
-    for data, starts, numbers in pieces(texts, lambda t: t.encode("utf-8", "replace")):
+    for data, starts, numbers in pieces(texts, lambda t: t.encode("utf-8", "replace"), PIECE):
         body = data[:-8]
         new = numbers[numbers > seen]
         seen = numbers[-1]

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.llm.ngrams import bounded_sample, codes, pieces
+from mrrkit.llm.ngrams import bounded_sample, codes, excerpt, pieces
 from mrrkit.llm.tables import corpus_table
 
 NGRAMS = (5, 6, 7, 9)
@@ -181,14 +181,15 @@ def fit_chain(texts: list[str | None], labels: np.ndarray, weight: np.ndarray, c
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, categories: tuple[str, ...] = ("quality", "toxic"),
-                   most: int = 2000) -> ClassifierChain | None:
+                   most: int = 2000, most_chars: int = 100_000) -> ClassifierChain | None:
     """A chain over the label columns ``categories``, fitted on at most about
-    ``most`` documents of each combination of labels (documents over 1 MB are
-    left out of the fit, as are rows with a NULL label). None without labels."""
+    ``most`` documents of each combination of labels and the middle
+    ``most_chars`` characters of each. Rows with a NULL label or text are left out.
+    None without labels."""
     known = labels.select("doc_id", *categories).dropna().dropDuplicates(["doc_id"])
     sample = bounded_sample(known, F.concat_ws(",", *categories), F.col("doc_id"), most).drop("stratum")
     # The sample's size is bounded, so it can be broadcast to the documents.
-    sample = (documents.filter(F.octet_length("text") <= 1 << 20).select("doc_id", "text")
+    sample = (documents.filter(F.col("text").isNotNull()).select("doc_id", excerpt(F.col("text"), most_chars).alias("text"))
               .join(F.broadcast(sample), "doc_id"))
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
