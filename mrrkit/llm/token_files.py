@@ -20,7 +20,7 @@ import os
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -40,6 +40,18 @@ PART = np.dtype([("doc_id", "<i8"), ("known", "u1"), ("continues", "u1"), ("n",
 MOST_CACHED_WORDS = 500_000  # about 100 MB a task
 
 
+class Computed(dict):
+    """Values that are computed when they are first asked for."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, key: str) -> bytes:
+        found = self[key] = self.compute(key)
+        return found
+
+
 class WordTokenizer:
     """Token ids of long texts, word by word.
 
@@ -53,8 +65,7 @@ class WordTokenizer:
         # Spark runs a task on every core already; more threads only contend.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words: dict[str, bytes] = {"": b""}
-        self.pieces: dict[str, bytes] = {}
+        self.words, self.pieces = Computed(self.new_word), Computed(self.new_piece)
         self.pattern = piece_pattern(json.loads(definition))
         # Byte-level vocabularies write each byte as a character of its own: itself,
         # or the next one above the bytes.
@@ -69,26 +80,21 @@ class WordTokenizer:
             lower = word.lower()
             pieces = self.pattern.findall(lower)
             if sum(map(len, pieces)) == len(lower):
-                return b"".join([self.pieces.get(p) or self.new_piece(p) for p in pieces])
+                return b"".join(map(self.pieces.__getitem__, pieces))
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def new_piece(self, piece: str) -> bytes:
         written = piece.encode().decode("latin-1").translate(self.bytes)
         ids = [t.id for t in self.tokenizer.model.tokenize(written)]
-        found = self.pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
-        return found
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def ids(self, text: str) -> np.ndarray:
         """uint32 ids without special tokens around the text."""
         words = text.replace("\n", " ").split(" ")
-        known = self.words
-        for word in set(words).difference(known):
-            known[word] = self.new_word(word)
-        found = np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
-        if len(known) > MOST_CACHED_WORDS:
-            self.words = {"": b""}
-        if len(self.pieces) > MOST_CACHED_WORDS:
-            self.pieces = {}
+        found = np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4")
+        for known in (self.words, self.pieces):
+            if len(known) > MOST_CACHED_WORDS:
+                known.clear()
         return found
 
 
