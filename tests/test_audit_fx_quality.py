@@ -86,7 +86,7 @@ def test_quarantine_partitions_the_input(spark, sf001, scratch_dir):
 
     src = Sources(spark, sf001)
     q = invoice_lines_quarantine(spark, sf001, output_root=scratch_dir)
-    clean = TableStore(spark, scratch_dir).read("invoice_lines_clean")
+    clean = TableStore(spark, scratch_dir).read("invoice_lines_checked").filter("kept_as = 'clean'")
     assert q.count() + clean.count() == src["invoice_lines"].count()
     assert set(r["reason"] for r in q.select("reason").distinct().collect()) <= {
         "no_invoice", "unknown_invoice", "no_amount", "no_period_end", "bad_period"}
