@@ -50,12 +50,13 @@ def _checked_divide(numerator, denominator):
 
 
 def contract_lines(accounts: DataFrame, opportunities: DataFrame, opportunity_lines: DataFrame,
-                   contracts: DataFrame, contract_records: DataFrame) -> DataFrame:
+                   contracts: DataFrame, contract_records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Priced lines of won deals, attached to each valid contract of the deal.
 
     A deal with two contracts gives its lines to both. Dates come from the
-    line's own term; the account comes from the deal."""
-    deals = won_opportunities(opportunities).select("opportunity_id", "opportunity_name",
+    line's own term; the account comes from the deal. ``keep`` may name
+    close_date and total_price to carry them."""
+    deals = won_opportunities(opportunities).select("opportunity_id", "opportunity_name", "close_date",
                                                     F.col("account_id").alias("deal_account_id"))
     acc = accounts.select("account_id", "account_name")
     con = valid_contracts(contracts, contract_records).select(
@@ -72,7 +73,7 @@ def contract_lines(accounts: DataFrame, opportunities: DataFrame, opportunity_li
         "subscription_id", "line_id", F.col("product_family").alias("product_type"),
         _checked_divide(F.col("total_price"), F.col("subscription_term")).alias("line_mrr"),
         effective.alias("effective_date"),
-        inclusive_term_end(effective, F.col("subscription_term")).alias("end_date"),
+        inclusive_term_end(effective, F.col("subscription_term")).alias("end_date"), *keep,
     )
 
 

@@ -52,9 +52,9 @@ def self_serve_rows_of(src: Sources, grace_days: int = P.GRACE_DAYS,
     return self_serve.expand_months(line_mrr_of(src, grace_days, internal_domain, periods_df), keep)
 
 
-def contract_lines_of(src: Sources) -> DataFrame:
+def contract_lines_of(src: Sources, keep: tuple[str, ...] = ()) -> DataFrame:
     return contracted.contract_lines(src["crm_accounts"], src["opportunities"], src["opportunity_lines"],
-                                     src["contracts"], src["contract_records"])
+                                     src["contracts"], src["contract_records"], keep)
 
 
 def summary_of(src: Sources) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mrrkit.operators import contracted as C
-from mrrkit.operators import graph, overlap, periods, quality
+from mrrkit.operators import backlog, graph, overlap, periods, quality
 from mrrkit.plans import builders
 from mrrkit.plans import params as P
 from mrrkit.plans.publish import store_for
@@ -38,6 +38,11 @@ def contract_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return builders.contract_lines_of(Sources(spark, source_dir))
 
 
+def contract_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contract revenue signed but not yet delivered at each month's end."""
+    return backlog.contract_backlog(builders.contract_lines_of(Sources(spark, source_dir), keep=("total_price", "close_date")))
+
+
 def support_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contract lines with support MRR spread over the other products."""
     return C.support_allocation(builders.contract_lines_of(Sources(spark, source_dir)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mrrkit.operators import levels, period_counts, reports
+from mrrkit.operators import bridge, levels, period_counts, periods, reports, self_serve
 from mrrkit.plans import builders
 from mrrkit.plans import params as P
 from mrrkit.plans.publish import store_for
@@ -106,3 +106,20 @@ def paying_customers_any_period(spark: SparkSession, source_dir: str, ranges=Non
     daily = store_for(spark, source_dir, output_root).publish(
         "daily_customers", period_counts.daily_customers(rows), {"grace_days": grace_days, "internal_domain": internal_domain})
     return period_counts.customers_in_ranges(daily, ranges)
+
+
+def mrr_price_volume_bridge(spark: SparkSession, source_dir: str, grace_days: int = P.GRACE_DAYS,
+                            internal_domain: str = P.INTERNAL_DOMAIN) -> DataFrame:
+    """Monthly changes in self-serve MRR by quantity, price and discount."""
+    lines = builders.line_mrr_of(Sources(spark, source_dir), grace_days, internal_domain, keep=("quantity",))
+    rows = self_serve.expand_months(bridge.with_gross_mrr(lines), ("quantity", "gross_mrr"))
+    return bridge.mrr_price_volume_bridge(rows)
+
+
+def contract_billing_reconciliation(spark: SparkSession, source_dir: str, as_of, grace_days: int = P.GRACE_DAYS,
+                                    internal_domain: str = P.INTERNAL_DOMAIN) -> DataFrame:
+    """Contracts that were not billed, and contract charges without a contract."""
+    src = Sources(spark, source_dir)
+    lines = builders.billing_lines_of(src, internal_domain, builders.periods_of(src), every_total=False)
+    billed = self_serve.expand_months(self_serve.with_line_mrr(lines.filter(periods.overlaps_span(grace_days))))
+    return bridge.contract_billing_reconciliation(builders.contracted_rows_of(src, as_of, zero_inactive=True), billed, as_of)
