@@ -29,32 +29,31 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     whole[:n] = values
     table[:, :BLOCK] = whole.reshape(-1, BLOCK)
     flat = table.ravel()
-    size = np.full(blocks, BLOCK)
-    if n % BLOCK:
-        size[-1] = n % BLOCK
-    at, base, alive = np.zeros(blocks, np.int64), np.arange(blocks) * table.shape[1], np.arange(blocks)
-    steps = []
-    while len(alive):
-        place = base[alive] + at[alive]
-        most = flat[place]
-        selector = np.where(most > PAYLOAD, 0, 14)
-        trying, reach = np.flatnonzero(selector), 1
-        for s in range(13, 0, -1):  # more and more values, while all are small enough
-            while reach < COUNTS[s]:
-                most[trying] = np.maximum(most[trying], flat[place[trying] + reach])
-                reach += 1
-            trying = trying[most[trying] < np.uint64(1 << int(WIDTHS[s]))]
-            if not len(trying):
-                break
-            selector[trying] = s
-        steps.append((alive, place, selector))
-        at[alive] += COUNTS[selector]
-        alive = alive[at[alive] < size[alive]]
-    if not steps:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), exceptions
-    block, place, selector = (np.concatenate(x) for x in zip(*steps))
-    order = np.lexsort((place, block))
-    block, place, selector = block[order], place[order], selector[order]
+    # The selector a word would have if it began at a place, for all places: from
+    # few values to many, while even the largest has no more than the selector's bits.
+    level = np.zeros(len(flat), np.uint8)
+    for width in WIDTHS[1:]:
+        level += flat >= np.uint64(1 << int(width))
+    chosen, most, reach = np.where(level < 14, 14, 0).astype(np.uint8), level.copy(), 1
+    for s in range(13, 0, -1):
+        while reach < COUNTS[s]:
+            np.maximum(most[:-reach], level[reach:], out=most[:-reach])
+            reach += 1
+        fits = most < s
+        if not fits.any():
+            break
+        chosen[fits] = s
+    # Words follow each other; all blocks go on at once.
+    at = np.arange(blocks) * table.shape[1]
+    end = at + np.minimum(BLOCK, n - np.arange(blocks) * BLOCK)
+    begins = np.zeros(len(flat), bool)
+    while len(at):
+        begins[at] = True
+        at = at + COUNTS[chosen[at]]
+        more = at < end
+        at, end = at[more], end[more]
+    place = np.flatnonzero(begins)
+    selector, block = chosen[place], place // table.shape[1]
     words = selector.astype(np.uint64) << np.uint64(60)
     for s in np.unique(selector):
         of = np.flatnonzero(selector == s)

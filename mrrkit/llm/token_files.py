@@ -15,6 +15,7 @@ All numbers are little-endian.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import struct
@@ -37,20 +38,32 @@ from mrrkit.llm.tables import corpus_table, filesystem, new_shared_folder, store
 MAGIC = b"IDS8B\x00\x00\x01"
 SEGMENT = 1 << 20
 PART = np.dtype([("doc_id", "<i8"), ("known", "u1"), ("continues", "u1"), ("n", "<u8")])
-MOST_CACHED_WORDS = 500_000  # about 100 MB a task
+MOST_CACHED_WORDS = 400_000  # twice as many are kept, in about 150 MB a task
+# The usual pattern cuts words into runs of letters, runs of marks and single digits.
+# Letters with marks after them, which most words are, need no search.
+RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+MARKS = ",.;:!?)"
 
 
 class Computed(dict):
-    """Values that are computed when they are first asked for."""
+    """Values that are computed when they are first asked for. Those not asked for
+    between two calls of ``age`` are forgotten."""
 
     def __init__(self, compute: Callable[[str], bytes]):
         super().__init__()
-        self.compute = compute
+        self.compute, self.older = compute, {}
 
     def __missing__(self, key: str) -> bytes:
-        found = self[key] = self.compute(key)
+        found = self.older.get(key)
+        if found is None:
+            found = self.compute(key)
+        self[key] = found
         return found
 
+    def age(self) -> None:
+        self.older = dict(self)
+        self.clear()
+
 
 class WordTokenizer:
     """Token ids of long texts, word by word.
@@ -65,22 +78,40 @@ class WordTokenizer:
         # Spark runs a task on every core already; more threads only contend.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words, self.pieces = Computed(self.new_word), Computed(self.new_piece)
-        self.pattern = piece_pattern(json.loads(definition))
+        self.words, self.others, self.pieces = (Computed(f) for f in (self.new_word, self.new_other, self.new_piece))
+        rules = json.loads(definition)
+        self.pattern = piece_pattern(rules)
+        self.added = [t["content"] for t in rules.get("added_tokens", [])]
         # Byte-level vocabularies write each byte as a character of its own: itself,
         # or the next one above the bytes.
         alphabet = set(pre_tokenizers.ByteLevel.alphabet())
         above = iter(sorted(alphabet - {chr(b) for b in range(256)}))
         self.bytes = {b: chr(b) if chr(b) in alphabet else next(above) for b in range(256)}
 
-    def new_word(self, word: str) -> bytes:
-        # In this range of characters nothing is left to compose, and libraries agree
-        # on what is a letter.
-        if self.pattern and (word.isascii() or max(word) < "\u0250"):
-            lower = word.lower()
-            pieces = self.pattern.findall(lower)
-            if sum(map(len, pieces)) == len(lower):
-                return b"".join(map(self.pieces.__getitem__, pieces))
+    def is_plain(self, text: str) -> bool:
+        """Whether a text's pieces may be encoded one by one. Below U+0250 nothing is
+        left to compose, and libraries agree on what is a letter. Added tokens are found
+        before texts are cut."""
+        return bool(self.pattern) and not any(t in text for t in self.added) and (
+            text.isascii() or np.frombuffer(text.encode("utf-16-le"), "<u2").max() < 0x250)
+
+    def new_word(self, lower: str) -> bytes:
+        """Ids of a plain word in lower case."""
+        letters = lower.rstrip(MARKS)
+        if self.pattern.pattern == RUNS and letters.isalpha():
+            marks = lower[len(letters):]
+            return self.pieces[letters] + self.pieces[marks] if marks else self.pieces[letters]
+        pieces = self.pattern.findall(lower)
+        if sum(map(len, pieces)) == len(lower):
+            return b"".join(map(self.pieces.__getitem__, pieces))
+        return self.encoded(lower)
+
+    def new_other(self, word: str) -> bytes:
+        if self.is_plain(word):
+            return self.words[word.lower()]
+        return self.encoded(word)
+
+    def encoded(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def new_piece(self, piece: str) -> bytes:
@@ -90,11 +121,13 @@ class WordTokenizer:
 
     def ids(self, text: str) -> np.ndarray:
         """uint32 ids without special tokens around the text."""
-        words = text.replace("\n", " ").split(" ")
-        found = np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4")
-        for known in (self.words, self.pieces):
+        text, known = text.replace("\n", " "), self.others
+        if self.is_plain(text):
+            text, known = text.lower(), self.words
+        found = np.frombuffer(b"".join(map(known.__getitem__, text.split(" "))), "<u4")
+        for known in (self.words, self.others, self.pieces):
             if len(known) > MOST_CACHED_WORDS:
-                known.clear()
+                known.age()
         return found
 
 
@@ -113,6 +146,8 @@ def piece_pattern(definition: dict) -> regex.Pattern | None:
 @lru_cache(maxsize=1)
 def worker_tokenizer(definition: str) -> WordTokenizer:
     """The tokenizer of this Python worker, which keeps its words from task to task."""
+    # They hold no cycles, and looking for some would go through all of them often.
+    gc.set_threshold(1_000_000)
     return WordTokenizer(definition)
 
 
