@@ -1,17 +1,14 @@
-"""Exact inner-product top-k search with bounds from sorted lists.
-
-Every vector component is a list of candidates sorted by their value. At a given
-depth, a list's values beyond it are taken as unknown between two known values,
-which bounds each candidate's score from above and below. Only candidates that
-can still reach the k-th largest lower bound are scored. The bounds of a block
-are matrix products over all its vectors, which is faster than adding up list
-entries one by one; queries that they don't settle are scored in full.
+"""Exact inner-product top-k search over sorted lists, without random access.
+
+Every vector component is a list of candidates sorted by value. A query reads
+each list from its better end, a step further in all lists at a time. Entries
+read so far bound every candidate's score from below and above; reading stops
+when few candidates outside the best k can still reach them. Only the scores of
+those that can are worked out in full.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,15 +17,58 @@ from pyspark.sql import functions as F
 
 from mrrkit.llm.tables import corpus_table
 
-# Shares of each list that are read before the bounds are compared again.
-DEPTHS = (0.55, 0.85)
+# A list's range of values is cut into this many equal steps. Bounds are compared
+# after those of STOPS only, as few queries are settled earlier.
+STEPS = 8
+STOPS = (4, 6, 7, 8)
+# Queries that read the lists together.
+QUERIES_AT_ONCE = 64
 RESULT_SCHEMA = "query_id long, vec_id long, score long"
 
 
-def score_type(queries: np.ndarray, vectors: np.ndarray) -> type:
-    """The fastest number type in which all inner products are exact."""
-    most = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * max(1, vectors.shape[1]) * 4
-    return np.float32 if most < 2**24 else np.float64 if most < 2**53 else np.int64
+class SortedLists:
+    """The candidates of a block, sorted by each component.
+
+    An entry's loss is its distance from the list's better end, which is the
+    largest value for positive query components and the smallest for negative ones.
+    """
+
+    def __init__(self, vectors: np.ndarray):
+        order = np.ascontiguousarray(np.argsort(vectors, axis=0, kind="stable").T)
+        values = np.take_along_axis(vectors.T, order, axis=1)
+        self.spread = values[:, -1] - values[:, 0]
+        self.from_top = order[:, ::-1], values[:, -1:] - values[:, ::-1]
+        self.from_bottom = order, values - values[:, :1]
+
+    def read(self, side: tuple[np.ndarray, np.ndarray], i: int, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Candidates and losses of list ``i`` between two steps of its range."""
+        who, loss = side[0][i], side[1][i]
+        new = slice(*np.searchsorted(loss * STEPS, (start * self.spread[i], end * self.spread[i])))
+        return who[new], loss[new]
+
+    def contenders(self, queries: np.ndarray, excluded: np.ndarray, k: int) -> np.ndarray:
+        """For all candidates (rows) and queries (columns): can the candidate be
+        among the query's k best? ``excluded`` candidates never are."""
+        n = len(excluded)
+        if n <= k:
+            return ~excluded
+        whole = np.abs(queries) @ self.spread
+        kind = np.int32 if STEPS * int(whole.max()) < 2**31 - 1 else np.int64
+        spread, never = self.spread.astype(kind), np.iinfo(kind).max
+        sides = [(self.from_top, np.maximum(queries, 0).T.astype(kind)), (self.from_bottom, np.maximum(-queries, 0).T.astype(kind))]
+        lost, unread = np.zeros((n, len(queries)), kind), np.tile(whole.astype(kind), (n, 1))
+        for start, end in zip((0, *STOPS), STOPS):
+            for i in np.flatnonzero(self.spread):
+                for side, weights in sides:
+                    who, loss = self.read(side, i, start, end)
+                    lost[who] += loss.astype(kind)[:, None] * weights[i]
+                    unread[who] -= weights[i] * spread[i]
+            # An unread entry loses at least the share of the range read so far, and at most all of it.
+            most = np.where(excluded, never, STEPS * (lost + unread))
+            able = (STEPS * lost + end * unread <= np.partition(most, k - 1, axis=0)[k - 1]) & ~excluded
+            if able.sum(axis=0).max() <= 4 * k:
+                break
+        return able
 
 
 def search_lists(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
@@ -36,51 +76,18 @@ def search_lists(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     """The k best candidates of each query: positions of queries, positions of
     vectors, scores. Integer components; a query never meets its own id; ties go
     to the smaller id."""
-    kind = score_type(queries, vectors)
-    q, v = queries.astype(kind), vectors.astype(kind)
-    up, down = np.maximum(q, 0), np.maximum(-q, 0)
-    lists = np.sort(v, axis=0)
-    n = len(v)
-    open_, found = np.arange(len(q)), []
-    if n > 4 * k:
-        for depth in DEPTHS:
-            read = min(n - 1, int(depth * n))
-            top, bottom = lists[n - 1 - read], lists[read]
-            # Unread values lie between the last value read and the list's other end.
-            upper = up[open_] @ np.maximum(v, top).T + down[open_] @ -np.minimum(v, bottom).T
-            lower = up[open_] @ np.where(v >= top, v, lists[0]).T + down[open_] @ -np.where(v <= bottom, v, lists[-1]).T
-            own = query_ids[open_, None] == ids[None, :] if np.isin(query_ids[open_], ids).any() else None
-            if own is not None:
-                lower[own] = upper[own] = -np.inf if kind is not np.int64 else np.iinfo(kind).min
-            least = np.partition(lower, n - k, axis=1)[:, n - k]
-            able = upper >= least[:, None]
-            few = able.sum(axis=1) <= max(16 * k, n // 16)
-            at, who = np.nonzero(able[few])
-            at = open_[few][at]
-            for s in range(0, len(at), 1 << 18):
-                a, w = at[s:s + (1 << 18)], who[s:s + (1 << 18)]
-                found.append((a, w, np.einsum("ij,ij->i", q[a], v[w])))
-            open_ = open_[~few]
-            if not len(open_):
-                break
-    # The remaining queries read their lists to the end.
-    for s in range(0, len(open_), 256):
-        some = open_[s:s + 256]
-        score = q[some] @ v.T
-        differs = query_ids[some, None] != ids[None, :]
-        if n > k:
-            lowest = score.min() - 1
-            ranked = np.where(differs, score, lowest)
-            differs &= ranked >= np.partition(ranked, n - k, axis=1)[:, n - k][:, None]
-        at, who = np.nonzero(differs)
-        found.append((some[at], who, score[at, who]))
-    at, who, score = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, int),) * 3
-    score = score.astype(np.int64)
-    order = np.lexsort((ids[who], -score, at))
-    at, who, score = at[order], who[order], score[order]
-    first = np.searchsorted(at, at)
-    best = np.arange(len(at)) - first < k
-    return at[best], who[best], score[best]
+    found = [(np.empty(0, np.int64),) * 3]
+    lists = SortedLists(vectors) if len(vectors) else None
+    for first in range(0, len(queries) if lists else 0, QUERIES_AT_ONCE):
+        some = slice(first, first + QUERIES_AT_ONCE)
+        able = lists.contenders(queries[some], ids[:, None] == query_ids[None, some], k)
+        for at, column in enumerate(able.T, first):
+            who = np.flatnonzero(column)
+            score = vectors[who] @ queries[at]
+            best = np.lexsort((ids[who], -score))[:k]
+            found.append((np.full(len(best), at), who[best], score[best]))
+    at, who, score = (np.concatenate(x) for x in zip(*found))
+    return at, who, score
 
 
 def _usable(vectors: DataFrame, scale: int) -> DataFrame:
@@ -92,7 +99,7 @@ def _usable(vectors: DataFrame, scale: int) -> DataFrame:
             .select("vec_id", parts.alias("v")))
 
 
-def top_k(vectors: DataFrame, is_query, k: int = 20, scale: int = 64, query_block: int = 1024,
+def top_k(vectors: DataFrame, is_query, k: int = 20, scale: int = 64, query_block: int = 8192,
           vector_block: int = 8192) -> DataFrame:
     """The k nearest other vectors of every query by integer inner product:
     (query_id, rank, vec_id, score).

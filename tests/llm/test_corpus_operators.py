@@ -81,6 +81,24 @@ def test_top_k_equals_brute_force(spark):
     assert top_k.top_k(df.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_lists_settle_clear_searches_early():
+    """Negative and zero components, large numbers, and equal vectors beyond k."""
+    rng = np.random.default_rng(1)
+    vectors = rng.integers(-9, 9, (900, 6))
+    vectors[:300] = vectors[0]
+    for factor in (1, 10**6):
+        v, ids = vectors * factor, np.arange(900) * 3
+        queries = np.vstack([v[:2], np.zeros((1, 6), int), v[700:710]])
+        query_ids = np.array([0, 3, -1, *range(2100, 2130, 3)])
+        at, who, score = top_k.search_lists(queries, query_ids, v, ids, 7)
+        for i, q in enumerate(queries):
+            want = sorted((-int(v[j] @ q), j) for j in range(900) if ids[j] != query_ids[i])[:7]
+            assert list(zip(-score[at == i], who[at == i])) == want
+    clear = np.vstack([np.full((3, 6), 60), vectors])
+    able = top_k.SortedLists(clear).contenders(np.full((1, 6), 5), np.zeros((903, 1), bool), 3)
+    assert list(np.flatnonzero(able[:, 0])) == [0, 1, 2]
+
+
 def test_near_pairs_link_everything_within_three_bits(spark):
     rng = random.Random(4)
     seeds = [rng.getrandbits(64) for _ in range(300)]
