@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,13 @@ def with_line_mrr(lines: DataFrame) -> DataFrame:
 
 
 def expand_months(line_mrr: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per calendar month a line covers.
+    """The MRR rows of each line, one per calendar month it covers."""
+    carried = [c for c in SELF_SERVE_MRR_COLUMNS if c != "month_of"] + list(keep)
+    return covered_months(line_mrr, carried).select(*SELF_SERVE_MRR_COLUMNS, *keep)
+
+
+def covered_months(line_mrr: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """The columns ``carried`` and ``month_of``, one row per calendar month a line covers.
 
     Month k is the UTC start date plus k calendar months, always counted from
     the start (so Jan 31 -> Feb 29 -> Mar 31), kept while it is before the UTC
@@ -40,10 +48,8 @@ def expand_months(line_mrr: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     n_capped = F.least(n, F.coalesce(span, n))
     offsets = F.when(n_capped >= 1, F.sequence(F.lit(0).cast("long"), n_capped - 1)).otherwise(
         F.array().cast("array<bigint>"))
-    carried = [c for c in SELF_SERVE_MRR_COLUMNS if c != "month_of"] + list(keep)
     exploded = line_mrr.select(*carried, start.alias("_start"), end.alias("_end"),
                                F.explode(offsets).alias("_k"))
     month_of = F.add_months(F.col("_start"), F.col("_k").cast("int"))
     return (exploded.select(*carried, month_of.alias("month_of"), "_end")
-            .filter(F.col("month_of") < F.col("_end"))
-            .select(*SELF_SERVE_MRR_COLUMNS, *keep))
+            .filter(F.col("month_of") < F.col("_end")).drop("_end"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from mrrkit.functions.dates import utc_date
 from mrrkit.functions.money import billed_months
-from mrrkit.operators import (audit, billing, fx, lifecycle, name_matching, periods, quality, reports, restatements,
-                              self_serve)
+from mrrkit.operators import (audit, billing, double_counting, fx, lifecycle, name_matching, periods, quality, reports,
+                              restatements, self_serve)
 from mrrkit.plans import builders
 from mrrkit.plans import params as P
 from mrrkit.plans.publish import store_for
@@ -266,6 +266,15 @@ def self_serve_mrr_restatements(spark: SparkSession, source_dir: str, close_days
     return restatements.self_serve_mrr_restatements(lines, src["invoice_lines"], src["invoices"], src["coupons"], close_days)
 
 
+def self_serve_double_counting(spark: SparkSession, source_dir: str, grace_days: int = P.GRACE_DAYS,
+                               internal_domain: str = P.INTERNAL_DOMAIN) -> DataFrame:
+    """Self-serve MRR counted more than once, per month and cause."""
+    src = Sources(spark, source_dir)
+    return double_counting.self_serve_double_counting(
+        src["invoice_lines"], src["invoices"], src["subscription_history"], src["billing_customers"], src["prices"],
+        src["coupons"], src["crm_subscription_links"], builders.periods_of(src), grace_days, internal_domain)
+
+
 def subscription_status_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Status changes of billing subscriptions per month."""
     return lifecycle.subscription_status_flow(Sources(spark, source_dir)["subscription_history"])
