@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mrrkit.operators import bridge, levels, period_counts, periods, reports, self_serve
+from mrrkit.operators import bridge, levels, period_counts, periods, reports, self_serve, upgrades
 from mrrkit.plans import builders
 from mrrkit.plans import params as P
 from mrrkit.plans.publish import store_for
@@ -123,3 +123,12 @@ def contract_billing_reconciliation(spark: SparkSession, source_dir: str, as_of,
     lines = builders.billing_lines_of(src, internal_domain, builders.periods_of(src), every_total=False)
     billed = self_serve.expand_months(self_serve.with_line_mrr(lines.filter(periods.overlaps_span(grace_days))))
     return bridge.contract_billing_reconciliation(builders.contracted_rows_of(src, as_of, zero_inactive=True), billed, as_of)
+
+
+def contract_upgrade_scores(spark: SparkSession, source_dir: str, as_of, grace_days: int = P.GRACE_DAYS,
+                            internal_domain: str = P.INTERNAL_DOMAIN) -> DataFrame:
+    """Chance that each self-serve account moves to a contract within six months."""
+    src = Sources(spark, source_dir)
+    lines = builders.billing_lines_of(src, internal_domain, builders.periods_of(src), every_total=False)
+    contracted = reports.contracted_by_month(builders.contracted_rows_of(src, as_of))
+    return upgrades.contract_upgrade_scores(upgrades.account_months(lines, contracted, grace_days), as_of)
