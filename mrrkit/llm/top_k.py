@@ -1,10 +1,10 @@
-"""Exact inner-product top-k search over sorted lists, without random access.
+"""Exact inner-product top-k search over sorted lists.
 
 Every vector component is a list of candidates sorted by value. A query reads
-each list from its better end, a step further in all lists at a time. Entries
-read so far bound every candidate's score from below and above; reading stops
-when few candidates outside the best k can still reach them. Only the scores of
-those that can are worked out in full.
+each list from its better end, all lists to the same depth. Entries read so far
+count with their value and unread ones with the value that the list has reached,
+which bounds every candidate's score from above. Reading stops when few
+candidates can still reach the k best scores known; only those are scored in full.
 """
 
 from __future__ import annotations
@@ -17,58 +17,68 @@ from pyspark.sql import functions as F
 
 from mrrkit.llm.tables import corpus_table
 
-# A list's range of values is cut into this many equal steps. Bounds are compared
-# after those of STOPS only, as few queries are settled earlier.
-STEPS = 8
-STOPS = (4, 6, 7, 8)
+# A list's range of values is cut into this many equal steps. Reading starts with
+# several at once, as hardly any query is settled earlier.
+STEPS = 10
+FIRST_STOP = 5
 # Queries that read the lists together.
-QUERIES_AT_ONCE = 64
+QUERIES_AT_ONCE = 256
 RESULT_SCHEMA = "query_id long, vec_id long, score long"
 
 
 class SortedLists:
     """The candidates of a block, sorted by each component.
 
-    An entry's loss is its distance from the list's better end, which is the
-    largest value for positive query components and the smallest for negative ones.
+    Each component gives two lists: its values from the largest down, for positive
+    query components, and its negated values likewise, for negative ones.
     """
 
     def __init__(self, vectors: np.ndarray):
-        order = np.ascontiguousarray(np.argsort(vectors, axis=0, kind="stable").T)
+        self.vectors = vectors
+        order = np.argsort(vectors, axis=0, kind="stable").T
         values = np.take_along_axis(vectors.T, order, axis=1)
-        self.spread = values[:, -1] - values[:, 0]
-        self.from_top = order[:, ::-1], values[:, -1:] - values[:, ::-1]
-        self.from_bottom = order, values - values[:, :1]
-
-    def read(self, side: tuple[np.ndarray, np.ndarray], i: int, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Candidates and losses of list ``i`` between two steps of its range."""
-        who, loss = side[0][i], side[1][i]
-        new = slice(*np.searchsorted(loss * STEPS, (start * self.spread[i], end * self.spread[i])))
-        return who[new], loss[new]
+        self.who = np.vstack([order[:, ::-1], order])
+        self.values = np.vstack([values[:, ::-1], -values])
+        self.stop = FIRST_STOP
+        self._read = {}
+
+    def read(self, stop: int, kind: type) -> tuple[np.ndarray, np.ndarray]:
+        """The value each list has reached after ``stop`` steps, and by how much the
+        entries read until then exceed it (lists in rows, candidates in columns)."""
+        if (stop, kind) not in self._read:
+            first, last = self.values[:, 0], self.values[:, -1]
+            reached = first - (first - last) * stop // STEPS
+            above = np.zeros(self.who.shape, kind)
+            for who, values, end, row in zip(self.who, self.values, reached, above):
+                n = np.searchsorted(-values, -end)
+                row[who[:n]] = values[:n] - end
+            self._read[stop, kind] = reached, above
+        return self._read[stop, kind]
 
     def contenders(self, queries: np.ndarray, excluded: np.ndarray, k: int) -> np.ndarray:
         """For all candidates (rows) and queries (columns): can the candidate be
         among the query's k best? ``excluded`` candidates never are."""
-        n = len(excluded)
-        if n <= k:
+        if len(excluded) <= k:
             return ~excluded
-        whole = np.abs(queries) @ self.spread
-        kind = np.int32 if STEPS * int(whole.max()) < 2**31 - 1 else np.int64
-        spread, never = self.spread.astype(kind), np.iinfo(kind).max
-        sides = [(self.from_top, np.maximum(queries, 0).T.astype(kind)), (self.from_bottom, np.maximum(-queries, 0).T.astype(kind))]
-        lost, unread = np.zeros((n, len(queries)), kind), np.tile(whole.astype(kind), (n, 1))
-        for start, end in zip((0, *STOPS), STOPS):
-            for i in np.flatnonzero(self.spread):
-                for side, weights in sides:
-                    who, loss = self.read(side, i, start, end)
-                    lost[who] += loss.astype(kind)[:, None] * weights[i]
-                    unread[who] -= weights[i] * spread[i]
-            # An unread entry loses at least the share of the range read so far, and at most all of it.
-            most = np.where(excluded, never, STEPS * (lost + unread))
-            able = (STEPS * lost + end * unread <= np.partition(most, k - 1, axis=0)[k - 1]) & ~excluded
-            if able.sum(axis=0).max() <= 4 * k:
+        weights = np.hstack([np.maximum(queries, 0), np.maximum(-queries, 0)])
+        # Sums of whole numbers are exact in floating point up to these sizes.
+        largest = float((weights.astype(float) @ np.abs(self.values).max(axis=1).astype(float)).max())
+        kind = np.float32 if 2 * largest < 2**24 else np.float64
+        slack = 0 if 2 * largest < 2**53 else largest * 1e-12
+        # Queries that read together mostly stop where those before them did.
+        for self.stop in range(self.stop, STEPS + 1):
+            reached, above = self.read(self.stop, kind)
+            most = weights.astype(kind) @ above
+            most += (weights.astype(kind) @ reached.astype(kind))[:, None]
+            most[excluded.T] = -np.inf
+            # The k most promising candidates are scored, and others must reach the least of these scores.
+            likely = np.argpartition(most, -k, axis=1)[:, -k:]
+            known = np.einsum("qkd,qd->qk", self.vectors[likely], queries).astype(float)
+            known[np.take_along_axis(most, likely, axis=1) == -np.inf] = -np.inf
+            able = (most >= (known.min(axis=1) - slack).astype(kind)[:, None]) & (most > -np.inf)
+            if able.sum() <= 8 * k * len(queries):
                 break
-        return able
+        return able.T
 
 
 def search_lists(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
@@ -80,7 +90,7 @@ def search_lists(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     lists = SortedLists(vectors) if len(vectors) else None
     for first in range(0, len(queries) if lists else 0, QUERIES_AT_ONCE):
         some = slice(first, first + QUERIES_AT_ONCE)
-        able = lists.contenders(queries[some], ids[:, None] == query_ids[None, some], k)
+        able = lists.contenders(queries[some], (query_ids[some, None] == ids).T, k)
         for at, column in enumerate(able.T, first):
             who = np.flatnonzero(column)
             score = vectors[who] @ queries[at]
@@ -118,8 +128,8 @@ def top_k(vectors: DataFrame, is_query, k: int = 20, scale: int = 64, query_bloc
         return F.pmod(F.xxhash64("vec_id", F.lit(n)), F.lit(n)).cast("int")
 
     queries = (rows.filter(is_query)
-               .select("length", block(n_queries).alias("q_block"), F.lit(True).alias("is_query"), "vec_id", "v",
-                       F.explode(F.sequence(F.lit(0), F.lit(n_vectors - 1))).alias("v_block")).distinct())
+               .select("length", block(n_queries).alias("q_block"), F.lit(True).alias("is_query"), "vec_id", "v").distinct()
+               .withColumn("v_block", F.explode(F.sequence(F.lit(0), F.lit(n_vectors - 1)))))
     others = (rows.select("length", block(n_vectors).alias("v_block"), F.lit(False).alias("is_query"), "vec_id", "v",
                           F.explode(F.sequence(F.lit(0), F.lit(n_queries - 1))).alias("q_block"))
               .select(queries.columns))
@@ -132,8 +142,10 @@ def top_k(vectors: DataFrame, is_query, k: int = 20, scale: int = 64, query_bloc
         at, who, score = search_lists(flat[asks], ids[asks], flat[~asks], ids[~asks], k)
         return pa.table({"query_id": ids[asks][at], "vec_id": ids[~asks][who], "score": score})
 
-    found = (queries.unionByName(others).groupBy("length", "q_block", "v_block")
-             .applyInArrow(search, RESULT_SCHEMA))
+    # One pair of blocks a task: by hash, some tasks would get several and others none.
+    pair = (F.col("q_block") * n_vectors + F.col("v_block")).cast("int")
+    found = (queries.unionByName(others).withColumn("pair", pair).repartitionById(n_queries * n_vectors, "pair")
+             .groupBy("pair", "length").applyInArrow(search, RESULT_SCHEMA))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

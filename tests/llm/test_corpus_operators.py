@@ -5,6 +5,7 @@ texts are made up."""
 import hashlib
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -99,6 +100,17 @@ def test_lists_settle_clear_searches_early():
     assert list(np.flatnonzero(able[:, 0])) == [0, 1, 2]
 
 
+def test_lists_are_read_for_many_queries_at_once():
+    """Time per query stays far below that of adding up list entries one by one."""
+    vectors = np.random.default_rng(2).integers(-30, 30, (8192, 64))
+    start = time.process_time()
+    at, who, score = top_k.search_lists(vectors[:512], np.arange(512), vectors, np.arange(8192), 20)
+    assert time.process_time() - start < 5
+    exact = vectors[:512] @ vectors.T
+    exact[np.arange(512), np.arange(512)] = exact.min()
+    assert np.array_equal(score.reshape(512, 20), -np.sort(-exact, axis=1)[:, :20])
+
+
 def test_near_pairs_link_everything_within_three_bits(spark):
     rng = random.Random(4)
     seeds = [rng.getrandbits(64) for _ in range(300)]
