@@ -1,7 +1,11 @@
 """Worked cases of contracted periods (one span per billing subscription)."""
 
+import random
+from collections import Counter
+
 from world import D, contract_world, ts
 
+from mrrkit.operators.periods import contract_subscriptions, shortest_contract_terms, subscription_terms
 from mrrkit.plans import builders
 
 
@@ -83,3 +87,37 @@ def test_islands_merge_overlapping_and_touching_terms(spark):
     got = sorted((r["subscription_id"], r["island_start"], r["island_end"])
                  for r in contracted_islands(builders.capped_terms_of(w.sources())).collect())
     assert got == [("s1", D(2024, 1, 1), D(2024, 6, 30)), ("s1", D(2024, 8, 15), D(2024, 9, 30))]
+
+
+def test_terms_of_large_accounts_are_not_paired_with_their_subscriptions(spark):
+    """Made-up contracts, some naming a subscription and some covering whole accounts, against all pairs."""
+    rng = random.Random(3)
+    contracts = [{"contract_id": f"c{i}", "account_id": rng.choice(["acc_1", "acc_1", "acc_2"]),
+                  "subscription_id": rng.choice([None, None, f"s{rng.randrange(70)}"]),
+                  "contract_effective_date": rng.choice([None, *[D(2024, m, 1) for m in range(1, 13)]]),
+                  "contract_term": rng.choice([None, 1.0, 6.0, 12.0, 30.0])} for i in range(150)]
+    links = [("acc_1" if i % 5 else "acc_2", f"s{i}") for i in range(60)] + [("acc_2", "s1"), ("acc_2", "s2"), ("acc_3", "s3")]
+    versions = [{"subscription_id": f"s{i % 40}", "ended_at": rng.choice([None, ts(2024, 5, 5), ts(2025, 3, 3)])} for i in range(50)]
+    w = contract_world(spark, contracts, accounts=("acc_1", "acc_2", "acc_3"), links=links, versions=versions)
+    src = w.sources()
+    crm = [src[t] for t in ("crm_accounts", "contracts", "contract_records", "crm_subscription_links")]
+
+    ends = {}
+    for r in contract_subscriptions(*crm).collect():
+        ends.setdefault((r["subscription_id"], r["effective_date"]), []).append(r["end_date"])
+    terms = {k: min((e for e in v if e), default=None) for k, v in ends.items()}
+    capped = []
+    for (s, start), end in terms.items():
+        for v in [v for v in versions if v["subscription_id"] == s] or [{"ended_at": None}]:
+            capped.append((s, start, end, end and min(end, v["ended_at"].date() if v["ended_at"] else end)))
+    assert Counter(map(tuple, shortest_contract_terms(*crm).collect())) == Counter((*k, e) for k, e in terms.items())
+    assert Counter(map(tuple, builders.capped_terms_of(src).collect())) == Counter(capped)
+    spans = {s: (min((x[1] for x in capped if x[0] == s and x[1]), default=None),
+                 max((x[3] for x in capped if x[0] == s and x[3]), default=None)) for s, *_ in capped}
+    assert periods(w) == spans
+
+    subscriptions, accounts = subscription_terms(*crm)
+    own = {r["subscription_id"]: r["own"] for r in subscriptions.collect()}
+    named = {c["subscription_id"] for c in contracts} - {None}
+    assert {s for s, terms in own.items() if terms} == named | {"s1", "s2", "s3"}
+    assert accounts.count() == 2
