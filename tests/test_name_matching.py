@@ -41,3 +41,21 @@ def test_suggestions(spark):
     assert got == [("c1", "Acme Labs!", 15.0, i + 1, f"a{3 + i}", "ACME labs", 1.0) for i in range(3)]
     alone = crm_link_suggestions(unlinked, customers, accounts.filter("account_id = 'a1'")).collect()
     assert [(r["account_id"], r["similarity"]) for r in alone] == [("a1", pytest.approx(6 / 7))]
+
+
+def test_names_that_are_all_alike_stay_few(spark):
+    """A word in every name makes all pairs alike; only the best of each name leave their block."""
+    rng = random.Random(3)
+    names = sorted({"".join(rng.choices("abcd", k=3)) + " technologies" for _ in range(60)})
+    left = spark.createDataFrame([(n,) for n in names], "name string")
+    ids = {n: f"a{i:02}" for i, n in enumerate(rng.sample(names, len(names)))}
+    right = spark.createDataFrame(list(ids.items()), "name string, first string")
+    assert similar_names(left, right).count() == len(names) ** 2
+    got = similar_names(left, right, most=2, block=20)
+    blocks = -(-len(names) // 20)
+    assert got.count() <= 2 * blocks * len(names)
+    best = {}
+    for a, b, s in sorted(map(tuple, got.collect()), key=lambda r: (r[0], -r[2], ids[r[1]])):
+        best.setdefault(a, []).append(b)
+    share = lambda a, b: len(pieces(a) & pieces(b)) / len(pieces(a) | pieces(b))
+    assert {a: b[:2] for a, b in best.items()} == {a: sorted(names, key=lambda b: (-share(a, b), ids[b]))[:2] for a in names}
