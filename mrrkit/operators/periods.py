contracted_islands: merge terms before they are shuffled

Symptom: contracted_islands shuffled every contract term of every subscription, many times more data than it reads.
Evidence: Over tables ten times sf0.1, 18.2 million terms (171 of 218 MB shuffled) went to the window that merges them, and 68,132 islands came out.
Fix: Terms of a subscription that share a day are merged in the partition where they are listed, and only the 1.7 million spans left are shuffled and sorted. Subscriptions without an account are now dealt over all tasks instead of 32 groups.
Effect: at 1 GB of input CPU 691 -> 448 s, shuffle 2.23 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 740 -> 204 MB; at 6 GB of input CPU 2838 -> 1655 s, shuffle 13.58 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 51 -> 15 s, peak JVM execution memory of a task 3424 -> 840 MB; with hot keys, at 1 GB of input CPU 572 -> 417 s, shuffle 1.62 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 741 -> 172 MB.

@@ -21,6 +21,8 @@ from mrrkit.operators.billing import account_map, current_subscriptions
 ACCEPTED_CONTRACT_STATUSES = ("activated", "expired")
 # Groups that the subscriptions of one account are dealt over.
 SLICES = 32
+# Terms in rows are dealt out by these columns, all of a subscription to one partition.
+DEALT_BY = ("account_id", "slice")
 
 
 def contract_dates(contracts: DataFrame) -> DataFrame:
@@ -118,16 +120,18 @@ def _terms_in_rows(subscriptions: DataFrame, account_terms: DataFrame, *keep: st
     """One row per subscription and start day, with the columns ``keep``.
 
     Nothing is shuffled after the terms are in rows. An account's subscriptions
-    are dealt over ``SLICES`` groups, so a large one doesn't end in one task."""
+    are dealt over ``SLICES`` groups, so a large one doesn't end in one task. Those
+    without an account have no terms to meet and are dealt over all tasks."""
     tasks = int(subscriptions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = (subscriptions.withColumn("slice", F.pmod(F.xxhash64("subscription_id"), F.lit(SLICES)).cast("int"))
-             .repartition(tasks, "account_id", "slice"))
+    slices = F.when(F.col("account_id").isNull(), F.lit(tasks)).otherwise(F.lit(SLICES))
+    dealt = (subscriptions.withColumn("slice", F.pmod(F.xxhash64("subscription_id"), slices).cast("int"))
+             .repartition(tasks, *DEALT_BY))
     sliced = account_terms.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
     both = F.concat(F.transform("own", lambda o: F.struct(F.least(o["end_date"], _shared_end(o)).alias("end_date"),
                                                           o["effective_date"].alias("effective_date"))),
                     _not_own(F.col("shared")))
     terms = F.when(F.col("own").isNull(), F.col("shared")).when(F.col("shared").isNull(), F.col("own")).otherwise(both)
-    return (dealt.join(sliced, ["account_id", "slice"], "left").select("subscription_id", *keep, F.explode(terms).alias("term"))
+    return (dealt.join(sliced, [*DEALT_BY], "left").select("subscription_id", *keep, F.explode(terms).alias("term"))
             .select("subscription_id", "term.effective_date", "term.end_date", *keep))
 
 
@@ -154,12 +158,13 @@ def _capped_end() -> Column:
 
 
 def churn_capped_terms(accounts: DataFrame, contracts: DataFrame, contract_records: DataFrame,
-                       links: DataFrame, subscription_history: DataFrame) -> DataFrame:
+                       links: DataFrame, subscription_history: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cut each of the shortest terms at the UTC date its subscription ended, when
-    earlier. Each term pairs with every current version of its subscription."""
+    earlier. Each term pairs with every current version of its subscription. With
+    ``DEALT_BY`` as ``keep``, later steps can tell that a subscription's terms are together."""
     subscriptions, account_terms = subscription_terms(accounts, contracts, contract_records, links)
-    terms = _terms_in_rows(_with_versions(subscriptions, subscription_history), account_terms, "ended_at")
-    return terms.select("subscription_id", "effective_date", "end_date", _capped_end().alias("capped_end"))
+    terms = _terms_in_rows(_with_versions(subscriptions, subscription_history), account_terms, "ended_at", *keep)
+    return terms.select("subscription_id", "effective_date", "end_date", _capped_end().alias("capped_end"), *keep)
 
 
 def contracted_periods(accounts: DataFrame, contracts: DataFrame, contract_records: DataFrame,
@@ -196,15 +201,24 @@ def contracted_islands(capped_terms: DataFrame) -> DataFrame:
     Terms that overlap or touch (one ends the day before the next starts)
     merge. A running maximum of the end date over the terms sorted by start
     marks where a new island begins.
+
+    Terms that share a day always merge. So that few are left to shuffle and sort,
+    each is first grouped by a day it covers: the last of the year it starts in, or
+    its own last day when that is earlier. Terms that carry ``DEALT_BY`` are grouped
+    where they are.
     """
+    together = ["subscription_id", *[c for c in DEALT_BY if c in capped_terms.columns]]
     intervals = (capped_terms
                  .filter(F.col("effective_date").isNotNull() & F.col("capped_end").isNotNull()
                          & (F.col("capped_end") >= F.col("effective_date")))
-                 .select("subscription_id", F.col("effective_date").alias("s"),
+                 .select(*together, F.col("effective_date").alias("s"),
                          F.col("capped_end").alias("e")))
+    covered_day = F.least("e", F.make_date(F.year("s"), F.lit(12), F.lit(31)))
+    spans = (intervals.groupBy(*together, covered_day.alias("covered_day"))
+             .agg(F.min("s").alias("s"), F.max("e").alias("e")))
     ordered = Window.partitionBy("subscription_id").orderBy("s", "e")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    flagged = intervals.withColumn("reach", F.max("e").over(before)).withColumn(
+    flagged = spans.withColumn("reach", F.max("e").over(before)).withColumn(
         "starts", F.when(F.col("reach").isNull() | (F.col("s") > F.date_add(F.col("reach"), 1)), 1)
         .otherwise(0))
     numbered = flagged.withColumn(

@@ -20,9 +20,9 @@ def periods_of(src: Sources) -> DataFrame:
                                       src["crm_subscription_links"], src["subscription_history"])
 
 
-def capped_terms_of(src: Sources) -> DataFrame:
+def capped_terms_of(src: Sources, keep: tuple[str, ...] = ()) -> DataFrame:
     return periods.churn_capped_terms(src["crm_accounts"], src["contracts"], src["contract_records"],
-                                      src["crm_subscription_links"], src["subscription_history"])
+                                      src["crm_subscription_links"], src["subscription_history"], keep)
 
 
 def billing_lines_of(src: Sources, internal_domain: str = P.INTERNAL_DOMAIN,

@@ -123,7 +123,7 @@ def contracted_periods(spark: SparkSession, source_dir: str, output_root: str |
 
 def contracted_islands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gap-aware contracted periods: one row per merged island of terms."""
-    return periods.contracted_islands(builders.capped_terms_of(Sources(spark, source_dir)))
+    return periods.contracted_islands(builders.capped_terms_of(Sources(spark, source_dir), periods.DEALT_BY))
 
 
 def contracts_without_billing(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Worked cases of contracted periods (one span per billing subscription)."""
 
+import datetime as dt
 import random
 from collections import Counter
 
@@ -89,6 +90,29 @@ def test_islands_merge_overlapping_and_touching_terms(spark):
     assert got == [("s1", D(2024, 1, 1), D(2024, 6, 30)), ("s1", D(2024, 8, 15), D(2024, 9, 30))]
 
 
+def test_islands_cover_exactly_the_days_of_their_terms(spark):
+    """Made-up terms of all lengths, with repeats, NULLs and ends before the start, against sets of days."""
+    from mrrkit.operators.periods import contracted_islands
+
+    rng = random.Random(5)
+    day = lambda n: D(2022, 10, 1) + dt.timedelta(days=n)
+    rows = []
+    for _ in range(300):
+        start, length = rng.randrange(900), rng.choice([-2, 0, 1, 9, 29, 30, 120, 364])
+        rows.append((rng.choice([None, *[f"s{i}" for i in range(25)]]), rng.choice([day(start)] * 9 + [None]), None,
+                     rng.choice([day(start + length)] * 9 + [None])))
+    rows += rows[:40]
+    days = {}
+    for s, start, _, end in rows:
+        if start and end:
+            days.setdefault(s, set()).update(start + dt.timedelta(days=n) for n in range((end - start).days + 1))
+    one = dt.timedelta(days=1)
+    expected = Counter((s, a, min(b for b in found if b >= a and b + one not in found))
+                       for s, found in days.items() for a in found if a - one not in found)
+    terms = spark.createDataFrame(rows, "subscription_id string, effective_date date, end_date date, capped_end date")
+    assert Counter(map(tuple, contracted_islands(terms).collect())) == expected
+
+
 def test_terms_of_large_accounts_are_not_paired_with_their_subscriptions(spark):
     """Made-up contracts, some naming a subscription and some covering whole accounts, against all pairs."""
     rng = random.Random(3)

@@ -35,3 +35,10 @@ def test_line_filters_reach_the_scan(spark, sf001, capsys):
     assert any("PushedFilters" in b and "EqualTo(type,subscription)" in b and "GreaterThan(amount,0)" in b
                for b in scans)
     assert all("description" not in b.split("ReadSchema")[-1] for b in scans)
+
+
+def test_islands_shuffle_terms_only_after_merging_them(spark, sf001, capsys):
+    crm.contracted_islands(spark, sf001).explain()
+    above_terms = capsys.readouterr().out.split("Generate explode")[0]
+    assert above_terms.count("Exchange") == 1
+    assert "HashAggregate" in above_terms.split("Exchange")[1]
