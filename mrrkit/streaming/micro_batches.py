self_serve_mrr_stream: read the first batch of lines once

Symptom: self_serve_mrr_stream read the batch of invoice lines that begins its table four times and its stored copy three times, besides counting it.
Evidence: Over tables ten times sf0.1, with 1.4 million lines, it read 15.9 million rows. Each pass looked for earlier lines and months that a new table can't have.
Fix: The first batch is written straight to its buckets, and the stored lines are used as they are, without matching them with the batch again. Later batches and restarts work as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 994 -> 848 s, shuffle 1.77 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 1.76 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 841 -> 657 MB; at 6 GB of input CPU 3921 -> 3005 s, shuffle 12.34 -> 9.44 GB, spill 0.57 -> 0.57 GB, read 23.25 -> 10.31 GB, longest task 58 -> 66 s, peak JVM execution memory of a task 1822 -> 1822 MB; with hot keys, at 1 GB of input CPU 1177 -> 864 s, shuffle 1.69 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 1.73 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 807 -> 623 MB.

@@ -44,11 +44,17 @@ def merge_buckets(store: TableStore, table: str, batch: DataFrame, batch_id: int
     ``merge(previous, batch)`` gives the new content of the buckets that the batch
     touches; ``previous`` is their old content, or None. Only those buckets are read
     and written. A batch that was merged before is left alone. Returns the touched
-    buckets. A table keeps the number of buckets it was begun with."""
+    buckets. A table keeps the number of buckets it was begun with.
+
+    The batch that begins a table is often all there is so far. It is read once:
+    its buckets are those that were written."""
     commit = store.latest_commit(table)
     if commit is not None:
         buckets = json.loads(commit["params"])["buckets"]
     placed = batch.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    if commit is None:
+        store.publish_parts(table, merge(None, placed), "bucket", [], {"batch_id": batch_id, "buckets": buckets})
+        return [int(bucket) for bucket in store.latest_commit(table)["parts"]]
     touched = [r[0] for r in placed.select("bucket").distinct().collect()]
     if batch_id > committed_batch(store, table):
         store.publish_parts(table, merge(store.read_parts(table, touched), placed), "bucket", touched,

@@ -46,15 +46,22 @@ def merge_micro_batch(store: TableStore, src: Sources, batch: DataFrame, batch_i
     line. The touched invoices' lines (all received so far) name the months
     their rows can live in; only those partitions are read, stripped of the
     touched invoices, topped up with the recomputed rows and committed, so a
-    batch of recent lines rewrites a few recent months, not the table."""
+    batch of recent lines rewrites a few recent months, not the table.
+
+    The first batch has no earlier lines or rows to look for: all that is stored
+    after it was received with it."""
     if batch_id <= committed_batch(store, RESULT_TABLE):
         return
+    first = not store.exists(ARRIVED_TABLE) and not store.exists(RESULT_TABLE)
     batch = batch.filter(F.col("invoice_id").isNotNull())
     touched = batch.select("invoice_id").distinct()
     in_buckets = merge_buckets(store, ARRIVED_TABLE, batch, batch_id, "invoice_id", _with_earlier, buckets)
-    lines = store.read_parts(ARRIVED_TABLE, in_buckets).join(touched, "invoice_id", "left_semi").drop("bucket")
+    lines = store.read_parts(ARRIVED_TABLE, in_buckets).drop("bucket")
     line_month = month_start(utc_date(F.col("period_start")))
-    months = [str(r[0]) for r in lines.select(line_month).distinct().collect() if r[0] is not None]
+    months = []
+    if not first:
+        lines = lines.join(touched, "invoice_id", "left_semi")
+        months = [str(r[0]) for r in lines.select(line_month).distinct().collect() if r[0] is not None]
     line_mrr = builders.line_mrr_of(src.with_tables(invoice_lines=lines), grace_days, internal_domain)
     fresh = expand_months(line_mrr.withColumn(PART_COLUMN, line_month), keep=("invoice_id", PART_COLUMN))
     previous = store.read_parts(RESULT_TABLE, months)

@@ -6,11 +6,14 @@ import random
 import shutil
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from mrrkit.operators.quality import latest_delivery
 from mrrkit.plans import builders
+from mrrkit.sources.store import TableStore
 from mrrkit.sources.tables import Sources, table_path
-from mrrkit.streaming.self_serve_stream import self_serve_mrr_stream
+from mrrkit.streaming.micro_batches import merge_buckets
+from mrrkit.streaming.self_serve_stream import ARRIVED_TABLE, RESULT_TABLE, merge_micro_batch, self_serve_mrr_stream
 from mrrkit.streaming.subscription_snapshot import current_subscriptions_stream
 
 
@@ -53,6 +56,30 @@ def test_stream_equals_batch_across_restart(spark, sf001, scratch_dir):
     assert same_bag(again, expected)
 
 
+def test_first_batch_is_read_once(spark, scratch_dir):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    src, store = Sources(spark, source), TableStore(spark, scratch_dir)
+    lines = src["invoice_lines"]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    # Made-up deliveries: some lines come again and some name no invoice.
+    rows = lines.unionByName(lines.limit(50)).unionByName(lines.limit(20).withColumn("invoice_id", F.lit(None).cast("string"))).collect()
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3).map(counted), lines.schema, verifySchema=False)
+    merge_micro_batch(store, src, batch, 0)
+    assert read.value == len(rows)
+    expected = builders.self_serve_rows_of(src.with_tables(invoice_lines=spark.createDataFrame(rows, lines.schema)))
+    assert same_bag(store.read(RESULT_TABLE).select(*expected.columns), expected)
+    # A batch whose lines were stored before a stop, but not its result, is taken up again.
+    half, replayed = TableStore(spark, os.path.join(scratch_dir, "half")), spark.createDataFrame(rows, lines.schema)
+    merge_buckets(half, ARRIVED_TABLE, replayed.filter("invoice_id is not null"), 0, "invoice_id", lambda _, new: new, 4)
+    merge_micro_batch(half, src, replayed, 0)
+    assert same_bag(half.read(RESULT_TABLE).select(*expected.columns), expected)
+
+
 def test_streams_read_only_their_own_table(spark, sf001, scratch_dir):
     # A neighbour whose name begins alike, made up of the same rows.
     source = os.path.join(scratch_dir, "source")
@@ -78,7 +105,6 @@ def test_snapshot_stream_keeps_latest_version(spark, sf001, scratch_dir):
 
 def test_refresh_publishes_every_table_and_reruns_identically(spark, sf001, scratch_dir):
     from mrrkit.plans.refresh import REFRESH_ORDER, revenue_refresh
-    from mrrkit.sources.store import TableStore
 
     first = {r["table_name"]: r["row_count"] for r in revenue_refresh(spark, sf001, "2024-12-31", output_root=scratch_dir).collect()}
     store = TableStore(spark, scratch_dir)
