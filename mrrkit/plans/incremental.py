@@ -40,11 +40,11 @@ SUBSCRIPTIONS_PER_BUCKET = 2_000
 BUCKET_COLUMN = "subscription_bucket"
 
 
-def context_digests(src: Sources, internal_domain: str = P.INTERNAL_DOMAIN) -> DataFrame:
+def context_digests(src: Sources, periods: DataFrame, internal_domain: str = P.INTERNAL_DOMAIN) -> DataFrame:
     """One row per billed subscription: a digest of all that its MRR depends on
-    besides the lines and their prices."""
+    besides the lines and their prices. ``periods`` are the contracted periods of ``src``."""
     context = invoice_context(src["invoices"], src["subscription_history"], src["billing_customers"], src["coupons"],
-                              src["crm_subscription_links"], internal_domain, builders.periods_of(src))
+                              src["crm_subscription_links"], internal_domain, periods)
     # JSON keeps the column names, so a value can't pass for another column's.
     row = F.xxhash64(F.to_json(F.struct(*context.columns)))
     return context.groupBy("subscription_id").agg(F.sum(row.cast("decimal(20,0)")).alias("digest"), F.count(F.lit(1)).alias("context_rows"))
@@ -64,10 +64,11 @@ def affected_subscriptions(src: Sources, contexts: DataFrame, old_contexts: Data
     lines, prices = src["invoice_lines"], src["prices"]
     arrived = F.col("synced_at").isNull()
     arrived = arrived | (F.col("synced_at") > F.timestamp_micros(F.lit(newest_line)) if newest_line is not None else F.lit(True))
-    touched = lines.filter(arrived).select("invoice_id")
     repriced = prices.exceptAll(old_prices).unionByName(old_prices.exceptAll(prices)).select("price_id").distinct()
     if not repriced.isEmpty():
-        touched = touched.unionByName(lines.join(repriced, "price_id", "left_semi").select("invoice_id"))
+        lines = lines.join(repriced.withColumn("repriced", F.lit(True)), "price_id", "left")
+        arrived = arrived | F.col("repriced").isNotNull()
+    touched = lines.filter(arrived).select("invoice_id")
     billed = src["invoices"].join(touched.distinct(), "invoice_id", "left_semi").select("subscription_id")
     return changed_contexts(contexts, old_contexts).unionByName(billed).filter(F.col("subscription_id").isNotNull()).distinct()
 
@@ -89,7 +90,9 @@ def bring_up_to_date(store: TableStore, src: Sources, grace_days: int = P.GRACE_
     # What the next run compares with is read before the rows are computed: a
     # source that changes in between is then seen as changed again.
     newest_line = src["invoice_lines"].agg(F.max(F.unix_micros("synced_at"))).collect()[0][0]
-    contexts = store.publish(CONTEXT_TABLE, context_digests(src, internal_domain))
+    # The digests and the rows below both need the contracted periods.
+    periods = store.publish(f"{INCREMENTAL_TABLE}_periods", builders.periods_of(src))
+    contexts = store.publish(CONTEXT_TABLE, context_digests(src, periods, internal_domain))
     store.publish(PRICES_TABLE, src["prices"])
     stored = store.latest_commit(CONTEXT_TABLE)
     state = {"newest_line": newest_line, "contexts": stored["version_path"],
@@ -97,7 +100,7 @@ def bring_up_to_date(store: TableStore, src: Sources, grace_days: int = P.GRACE_
     wanted = stored["row_count"] // SUBSCRIPTIONS_PER_BUCKET + 1
     buckets = last.get("buckets", wanted)
     if "contexts" not in last or any(last[k] != v for k, v in rules.items()) or wanted > 4 * buckets:
-        rows = builders.self_serve_rows_of(src, grace_days, internal_domain)
+        rows = builders.self_serve_rows_of(src, grace_days, internal_domain, periods_df=periods)
         touched, buckets = list(commit["parts"]) if commit else [], wanted
     else:
         read = store.spark.read
@@ -106,8 +109,11 @@ def bring_up_to_date(store: TableStore, src: Sources, grace_days: int = P.GRACE_
             read.schema(src["prices"].schema).parquet(last["prices"]), last["newest_line"]))
         touched = [r[0] for r in affected.select(subscription_bucket(buckets)).distinct().collect()]
         invoices = src["invoices"].join(affected, "subscription_id", "left_semi")
-        lines = src["invoice_lines"].join(invoices.select("invoice_id"), "invoice_id", "left_semi")
-        fresh = builders.self_serve_rows_of(src.with_tables(invoices=invoices, invoice_lines=lines), grace_days, internal_domain)
+        # Stored, the ids have a known size: when few, Spark finds their lines without a shuffle of all lines.
+        billed = store.publish(f"{INCREMENTAL_TABLE}_invoices", invoices.select("invoice_id"))
+        lines = src["invoice_lines"].join(billed, "invoice_id", "left_semi")
+        fresh = builders.self_serve_rows_of(src.with_tables(invoices=invoices, invoice_lines=lines), grace_days, internal_domain,
+                                            periods_df=periods)
         rows = (store.read_parts(INCREMENTAL_TABLE, touched).join(affected, "subscription_id", "left_anti")
                 .select(*SELF_SERVE_MRR_COLUMNS).unionByName(fresh.select(*SELF_SERVE_MRR_COLUMNS)))
     merged = store.publish_parts(INCREMENTAL_TABLE, rows.withColumn(BUCKET_COLUMN, subscription_bucket(buckets)), BUCKET_COLUMN,

@@ -53,6 +53,37 @@ def test_equals_full_run_after_change(spark, src, scratch_dir, case):
     assert same_bag(bring_up_to_date(store, src), full), name
 
 
+def test_few_new_lines_are_found_without_shuffling_all_lines(spark, src, scratch_dir, capsys, monkeypatch):
+    store, lines = TableStore(spark, scratch_dir), src["invoice_lines"]
+    newest = lines.agg(F.max("synced_at")).collect()[0][0]
+    bring_up_to_date(store, src.with_tables(invoice_lines=lines.filter(F.col("synced_at") < F.lit(newest))))
+    plans, asked, rows_of, periods_of = [], [], builders.self_serve_rows_of, builders.periods_of
+
+    def explained(changed, *args, **kwargs):
+        changed["invoice_lines"].explain()
+        plans.append(capsys.readouterr().out)
+        return rows_of(changed, *args, **kwargs)
+
+    monkeypatch.setattr(builders, "self_serve_rows_of", explained)
+    monkeypatch.setattr(builders, "periods_of", lambda s: asked.append(s) or periods_of(s))
+    got = bring_up_to_date(store, src)
+    assert len(asked) == 1
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "Exchange hashpartitioning" not in plans[0]
+    assert same_bag(got, rows_of(src))
+
+
+def test_prices_that_changed_or_are_missing_mark_their_lines_once(spark, src, scratch_dir):
+    """Made-up repeats and gaps: lines that came twice or name no price, and prices listed twice."""
+    lines, prices = src["invoice_lines"], src["prices"]
+    lines = lines.unionByName(lines.filter(some("line_id", 9))).withColumn(
+        "price_id", F.when(~some("line_id", 7), F.col("price_id")))
+    now = src.with_tables(invoice_lines=lines, prices=prices.unionByName(prices.filter(some("price_id", 6))))
+    before = now.with_tables(prices=prices.withColumn("unit_amount", F.when(~some("price_id", 3), F.col("unit_amount"))))
+    store = TableStore(spark, scratch_dir)
+    bring_up_to_date(store, before)
+    assert same_bag(bring_up_to_date(store, now), builders.self_serve_rows_of(now))
+
+
 def test_streams_read_tables_written_as_folders(spark, src, scratch_dir):
     for table in ("invoice_lines", "subscription_history"):
         src[table].repartition(3).write.parquet(f"{scratch_dir}/landing/{table}.parquet")
